@@ -1,0 +1,21 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only when a count proves it is at most this many rows.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large side to a lookup table, broadcasting the lookup only when it is small.
+
+    The row count is taken first, so the broadcast rests on a measured size; a larger
+    lookup falls back to a shuffle join, where adaptive execution can still split skew.
+    """
+    if small.count() <= limit:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
