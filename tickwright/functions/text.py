@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits, optionally a point followed by digits.
-DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A whole number with an optional fraction that is dropped, after trimming blanks.
-WHOLE_NUMERAL = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+WHOLE_NUMERAL = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # An ISO calendar date written yyyy-mm-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_decimal(text: Column) -> Column:

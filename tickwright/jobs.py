@@ -7,9 +7,16 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.time import utc_date
+from tickwright.operators import analytics as an
+from tickwright.operators import audits as au
+from tickwright.operators import quality as qa
+
 from tickwright.operators import payloads as pl
 from tickwright.operators.bars import enrich, with_bar_metrics, with_keys, with_windows
 from tickwright.operators.calendar import calendar as build_calendar
@@ -18,11 +25,12 @@ from tickwright.operators.loads import new_dimension_rows, new_fact_rows, new_st
 from tickwright.operators.profiles import profile_blend as blend_profiles
 from tickwright.operators.profiles import reject_profiles as profile_rejects
 from tickwright.operators.quality import reject_responses as response_rejects
-from tickwright.plans.refresh import RefreshInputs, new_store, run_refresh
+from tickwright.plans.refresh import RefreshInputs, new_store, refresh_frames, run_refresh
 from tickwright.plans.state import TableStore
-from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, parse_rejects
+from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects
 from tickwright.schemas import BAR_COLUMNS, FACT_COLUMNS
 from tickwright.session import new_run_dir
+from tickwright.sources import vendor
 from tickwright.sources.tables import read_table
 
 
@@ -200,3 +208,254 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run; returns the facts after it, with symbol."""
     inputs = RefreshInputs.read(spark, data_dir)
     return run_refresh(new_store(spark, inputs, "daily-refresh"), inputs)
+
+
+# --- the star and its reports ---------------------------------------------------------------
+
+def _refreshed(spark: SparkSession, data_dir: str):
+    """Facts and dimensions as a daily refresh over everything leaves them (no writes)."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    run_time = inputs.last_fetch()
+    return refresh_frames(inputs.until(run_time), run_time)
+
+
+def _star(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = _refreshed(spark, data_dir)
+    return an.star_view(frames.facts, frames.warehouse_dimension, build_calendar(spark))
+
+
+def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts after the daily refresh joined to stock and calendar attributes."""
+    return _star(spark, data_dir)
+
+
+def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price trend per stock and ISO week."""
+    return an.price_trends(_star(spark, data_dir), "week")
+
+
+def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price trend per stock and month."""
+    return an.price_trends(_star(spark, data_dir), "month")
+
+
+def quarterly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price trend per stock and quarter."""
+    return an.price_trends(_star(spark, data_dir), "quarter")
+
+
+def stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock: return, bullish and bearish days, rank within sector."""
+    return an.stock_performance(_star(spark, data_dir))
+
+
+def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 most volatile stocks by mean intraday range."""
+    return an.volatility_ranking(_star(spark, data_dir))
+
+
+def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock and year: first-to-last close return."""
+    return an.yearly_returns(_star(spark, data_dir))
+
+
+def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector: stocks, bars, mean return, bullish share, volume."""
+    return an.sector_performance(_star(spark, data_dir))
+
+
+def sector_daily_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and sector: advancers, decliners, unchanged, mean move."""
+    return an.sector_daily_breadth(_star(spark, data_dir))
+
+
+def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trading day across all stocks."""
+    return an.daily_market_summary(_star(spark, data_dir))
+
+
+def exchange_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and month: stocks, volume, mean range."""
+    return an.exchange_monthly_summary(_star(spark, data_dir))
+
+
+def top_daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the 5 largest intraday percentage gains."""
+    return an.top_daily_movers(_star(spark, data_dir))
+
+
+def bullish_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock, the longest run of bullish days."""
+    return an.bullish_streaks(_star(spark, data_dir))
+
+
+def volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the 10 stocks with the most volume."""
+    return an.volume_leaders(_star(spark, data_dir))
+
+
+def weekday_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return and bullish share per day of week."""
+    return an.weekday_returns(_star(spark, data_dir))
+
+
+def approx_volatility_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of the intraday range per sector."""
+    return an.approx_volatility_quantiles(_star(spark, data_dir))
+
+
+def sector_monthly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and month: mean and maximum range, spread of returns."""
+    return an.sector_monthly_volatility(_star(spark, data_dir))
+
+
+def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct symbols with bars per month."""
+    return an.approx_active_symbols(_latest(spark, data_dir))
+
+
+# --- integrity over the tables a refresh leaves ---------------------------------------------
+
+def _audited(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Dimension, facts and landing as written by a daily refresh."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    store = new_store(spark, inputs, "audit")
+    run_refresh(store, inputs)
+    return store.read("dimension"), store.read("facts"), store.read_whole("landing")
+
+
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation count per warehouse rule and table."""
+    dim, facts, landing = _audited(spark, data_dir)
+    return qa.integrity_counts(dim, facts, landing, build_calendar(spark))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values occurring more than once in the warehouse tables."""
+    dim, facts, landing = _audited(spark, data_dir)
+    parts = [qa.duplicate_keys(dim, "dimension", "stock_id", ["stock_id"]),
+             qa.duplicate_keys(dim, "dimension", "symbol", ["symbol"])]
+    for name, df in (("facts", facts), ("landing", landing)):
+        parts.append(qa.duplicate_keys(df, name, "stock_price_id", ["stock_price_id"]))
+        parts.append(qa.duplicate_keys(df, name, "stock_id|date_id", ["stock_id", "date_id"]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required key columns holding NULLs, per warehouse table."""
+    dim, facts, landing = _audited(spark, data_dir)
+    keys = ["stock_price_id", "stock_id", "date_id"]
+    return (qa.null_counts(dim, "dimension", ["stock_id", "symbol"])
+            .unionByName(qa.null_counts(facts, "facts", keys))
+            .unionByName(qa.null_counts(landing, "landing", keys)))
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose stock or date key resolves to nothing."""
+    return qa.orphans(read_table(spark, data_dir, "fact_prices"), read_table(spark, data_dir, "stock_dim"),
+                      build_calendar(spark))
+
+
+def _staged_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = RefreshInputs.read(spark, data_dir)
+    run_time = inputs.last_fetch()
+    blended = blend_profiles(inputs.overview, inputs.profile)
+    return inputs.stock_dim.unionByName(new_stocks(blended, inputs.stock_dim, run_time))
+
+
+def text_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile values longer than the warehouse limits."""
+    return qa.length_violations(_staged_dimension(spark, data_dir))
+
+
+def ohlc_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest bars with missing or inconsistent prices, one row per broken rule."""
+    return qa.ohlc_anomalies(_latest(spark, data_dir))
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject counts per stage and reason."""
+    price = _price(spark, data_dir)
+    overview, profile = _companies(spark, data_dir)
+    responses = response_rejects(price, overview, profile).select(
+        F.lit("response").alias("stage"),
+        F.concat(F.col("endpoint"), F.lit(":"),
+                 F.coalesce(F.col("http_status").cast("string"), F.lit("timeout"))).alias("reason"))
+    payloads = pl.reject_payloads(price).select(F.lit("payload").alias("stage"), "reason")
+    profiles = profile_rejects(overview, profile).select(F.lit("profile").alias("stage"), "reason")
+    bars = rejected_bars(spark, data_dir).select(F.lit("bar").alias("stage"), "reason")
+    return (responses.unionByName(payloads).unionByName(profiles).unionByName(bars)
+            .groupBy("stage", "reason").agg(F.count("*").alias("row_count")))
+
+
+# --- audits of the deliveries ------------------------------------------------------------------
+
+def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-days whose values changed between deliveries."""
+    return au.restatement_audit(_price(spark, data_dir))
+
+
+def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars first delivered after a later date of the symbol had arrived."""
+    return au.late_bars(_price(spark, data_dir))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays missing inside each symbol's bar series."""
+    return au.series_gaps(_latest(spark, data_dir))
+
+
+def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: bar range and count, responses and contents carrying it."""
+    price = _price(spark, data_dir)
+    return au.symbol_coverage(price, pl.parse_bars(price), pl.latest_bars(price))
+
+
+def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested symbol and day: calls, successes, calls with bars, contents."""
+    price = _price(spark, data_dir)
+    return au.delivery_stats(price, pl.parse_bars(price))
+
+
+def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols whose newest bar lags the run date by more than 3 weekdays."""
+    price = _price(spark, data_dir)
+    as_of = price.agg(utc_date(F.max("fetched_at"))).first()[0]
+    return au.stale_symbols(pl.latest_bars(price), as_of)
+
+
+def unknown_watchlist_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked symbols the vendor never served a price series for."""
+    price = _price(spark, data_dir)
+    return au.unknown_watchlist_symbols(read_table(spark, data_dir, "watchlist"), price, pl.parse_bars(price))
+
+
+def symbol_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses whose header symbol differs from the requested one."""
+    price = _price(spark, data_dir)
+    return au.symbol_mismatch(pl.payload_headers(price), price)
+
+
+def orphan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar symbols with no stock in the staged dimension."""
+    overview, _ = _companies(spark, data_dir)
+    return au.orphan_symbols(_latest(spark, data_dir), _staged_dimension(spark, data_dir), overview)
+
+
+def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blended profiles that disagree with the frozen dimension row."""
+    return au.profile_drift(blend_profiles(*_companies(spark, data_dir)), _staged_dimension(spark, data_dir))
+
+
+def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded facts that differ from the latest payloads."""
+    dim = read_table(spark, data_dir, "stock_dim")
+    price = _price(spark, data_dir)
+    landing = landing_rows(keyed_bars(latest_staged_bars(
+        new_staged_payloads(pl.first_deliveries(price), None)), dim))
+    return au.fact_drift(read_table(spark, data_dir, "fact_prices"), landing, dim)
+
+
+def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vendor request per tracked symbol and endpoint."""
+    return vendor.fetch_requests(read_table(spark, data_dir, "watchlist"))

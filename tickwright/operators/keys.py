@@ -25,8 +25,9 @@ def dense_sequence(df: DataFrame, order_by: list[str], start: int, out: str, par
     for part, n in counts:
         offsets.append((part, running))
         running += n
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0, start)], "_part int, _offset bigint")
+    pairs = F.array(*[F.struct(F.lit(p).cast("int").alias("_part"), F.lit(o).cast("bigint").alias("_offset"))
+                      for p, o in (offsets or [(0, start)])])
+    offset_df = df.sparkSession.range(1).select(F.inline(pairs))
     numbered = ranged.join(F.broadcast(offset_df), "_part")
     within = Window.partitionBy("_part").orderBy(*order_by)
     return (numbered.withColumn(out, F.col("_offset") + F.row_number().over(within) - 1)

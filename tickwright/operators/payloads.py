@@ -90,13 +90,14 @@ def explode_entries(df: DataFrame, body: str = "body", json_flag: str | None = N
     else:
         with last_wins_members(df.sparkSession):
             objects = df.where(is_json_object(F.col(body)))
-    parsed = objects.withColumn("_p", _parsed(F.col(body)))
     keep = [c for c in df.columns if c not in (body, json_flag)]
-    exploded = parsed.select(
+    # The header symbol is taken before exploding, so the exploded rows need only the
+    # series map's entries and never carry the whole parsed document along.
+    parsed = objects.select(*keep, _parsed(F.col(body)).alias("_p")).select(
         *keep,
         F.col("_p").getField(META).getField("2. Symbol").alias("symbol"),
-        F.posexplode(F.col("_p").getField(SERIES)).alias("_pos", "date_text", "_entry"),
-    )
+        F.col("_p").getField(SERIES).alias("_series"))
+    exploded = parsed.select(*keep, "symbol", F.posexplode("_series").alias("_pos", "date_text", "_entry"))
     bar = F.from_json(F.col("_entry"), BAR_SCHEMA)
     return exploded.select(
         *keep,
