@@ -26,6 +26,7 @@ from tickwright.operators.profiles import profile_blend as blend_profiles
 from tickwright.operators.profiles import reject_profiles as profile_rejects
 from tickwright.operators.quality import reject_responses as response_rejects
 from tickwright.plans.refresh import RefreshInputs, new_store, refresh_frames, run_refresh
+from tickwright.plans import variants as rv
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects
 from tickwright.schemas import BAR_COLUMNS, FACT_COLUMNS
@@ -459,3 +460,42 @@ def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vendor request per tracked symbol and endpoint."""
     return vendor.fetch_requests(read_table(spark, data_dir, "watchlist"))
+
+
+# --- refresh variants ------------------------------------------------------------------------
+
+def extract_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the run's payloads and profiles; returns the staged payload table."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    return rv.extract_and_stage(new_store(spark, inputs, "extract-stage"), inputs)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load step after staging and transform; returns the facts with symbol."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    return rv.warehouse_load_job(new_store(spark, inputs, "warehouse-load"), inputs)
+
+
+def rerun_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily refresh twice on the same inputs; the second run must change nothing."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    return rv.rerun_refresh(new_store(spark, inputs, "rerun"), inputs)
+
+
+def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the facts so every stock-day carries its latest delivered values."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    return rv.full_rebuild(new_store(spark, inputs, "rebuild"), inputs)
+
+
+def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing built up to the middle of the fetch history, then merged with the rest."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    span = inputs.price.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    cut = span[0] + (span[1] - span[0]) / 2
+    return rv.landing_merge(new_store(spark, inputs, "landing-merge"), inputs, cut)
+
+
+def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts after replaying one daily run per UTC day over the whole fetch history."""
+    return rv.replay_daily_runs(RefreshInputs.read(spark, data_dir))

@@ -1,0 +1,73 @@
+"""Replaying the daily runs as one job.
+
+A daily run loads a stock-day the first time it appears in landing, with the values that
+run computed; later runs never change it. So the replay's outcome for a stock-day k of
+symbol s is decided by one run: D*(k), the later of the day its bar was first delivered
+and the day s entered the dimension. Its values are those of landing on D*: the bar's
+version as of the end of D*, and windows over the bars delivered by then.
+
+Spark reduces the deliveries to at most one version per (symbol, date, delivery day),
+then hands each symbol's versions to ``replay_symbol``, which steps through that symbol's
+load days in order. A group holds one symbol's days, bounded by its calendar span.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+REPLAY_SCHEMA = ("symbol string, stock_id bigint, date date, open_price double, high_price double, "
+                 "low_price double, close_price double, trade_volume bigint, moving_avg double, "
+                 "prev_close double, load_day date")
+
+OUT_COLUMNS = ["symbol", "stock_id", "date", "open_price", "high_price", "low_price", "close_price",
+               "trade_volume", "moving_avg", "prev_close", "load_day"]
+
+
+def replay_symbol(pdf: pd.DataFrame, window: int, start: pd.Timestamp, end: pd.Timestamp) -> pd.DataFrame:
+    """Stock-days of one symbol loaded by the replay, with values as of their load day.
+
+    Input rows: kind 'v' (a version: date, day, prices, volume) or 'f' (a date already in
+    the facts), plus the symbol's stock_id, join_day (first run with the symbol in the
+    dimension; NULL if never) and the last run day.
+    """
+    symbol = pdf["symbol"].iat[0]
+    stock_id = pdf["stock_id"].iat[0]
+    join_day = pdf["join_day"].iat[0]
+    last_day = pdf["last_day"].iat[0]
+    if pd.isna(stock_id) or pd.isna(join_day):
+        return pd.DataFrame(columns=OUT_COLUMNS)
+    versions = pdf[pdf["kind"] == "v"].sort_values(["date", "day"])
+    loaded = set(pdf.loc[pdf["kind"] == "f", "date"])
+    first_seen = versions.groupby("date")["day"].min()
+    keys = first_seen[(first_seen.index >= start) & (first_seen.index <= end)
+                      & ~first_seen.index.isin(list(loaded))]
+    load_day = keys.where(keys > join_day, join_day)
+    load_day = load_day[load_day <= last_day]
+    out = []
+    for day in sorted(load_day.unique()):
+        state = versions[versions["day"] <= day].groupby("date", sort=True).tail(1).sort_values("date")
+        closes = state["close_price"].to_numpy(dtype="float64")
+        avg = np.full(len(closes), np.nan)
+        for i in range(len(closes)):
+            frame = [c for c in closes[max(0, i - window + 1): i + 1] if not np.isnan(c)]
+            if frame:
+                total = 0.0
+                for c in frame:
+                    total += c
+                avg[i] = total / len(frame)
+        prev = np.concatenate([[np.nan], closes[:-1]])
+        todo = set(load_day[load_day == day].index)
+        mask = state["date"].isin(todo).to_numpy()
+        chunk = state.loc[mask, ["date", "open_price", "high_price", "low_price", "close_price",
+                                 "trade_volume"]].copy()
+        chunk["moving_avg"] = avg[mask]
+        chunk["prev_close"] = prev[mask]
+        chunk["load_day"] = day
+        out.append(chunk)
+    if not out:
+        return pd.DataFrame(columns=OUT_COLUMNS)
+    res = pd.concat(out)
+    res.insert(0, "symbol", symbol)
+    res.insert(1, "stock_id", stock_id)
+    return res[OUT_COLUMNS]
