@@ -31,7 +31,8 @@ from tickwright.plans.state import TableStore
 from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects
 from tickwright.schemas import BAR_COLUMNS, FACT_COLUMNS
 from tickwright.session import new_run_dir
-from tickwright.sources import vendor
+from tickwright.sources import jdbc, vendor
+from tickwright.streaming import run as streams
 from tickwright.sources.tables import read_table
 
 
@@ -499,3 +500,49 @@ def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts after replaying one daily run per UTC day over the whole fetch history."""
     return rv.replay_daily_runs(RefreshInputs.read(spark, data_dir))
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def streaming_stage_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage daily-price responses from the response table read as a stream."""
+    store = TableStore(spark, new_run_dir(spark, "stream-stage"))
+    return streams.stage_payloads_stream(spark, data_dir, store)
+
+
+def streaming_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest bar per symbol and day, maintained while responses stream in."""
+    store = TableStore(spark, new_run_dir(spark, "stream-latest"))
+    return streams.latest_bars_stream(spark, data_dir, store)
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily refresh run continuously over the three response streams; returns landing."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    return streams.refresh_stream(spark, data_dir, new_store(spark, inputs, "stream-refresh"))
+
+
+# --- database round trip ---------------------------------------------------------------------
+
+DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse tables to a database and read them back in parallel key ranges.
+
+    Uses an embedded in-memory Derby database, which lives inside this JVM (a local
+    session's executors share it); on a cluster pass a real database URL to
+    ``sources.jdbc`` instead.
+    """
+    import uuid
+
+    url = f"jdbc:derby:memory:tickwright_{uuid.uuid4().hex[:12]};create=true"
+    dim = read_table(spark, data_dir, "stock_dim")
+    facts = read_table(spark, data_dir, "fact_prices")
+    jdbc.write_table(dim, url, "STOCK_DIM", DERBY_DRIVER)
+    jdbc.write_table(facts, url, "FACT_PRICES", DERBY_DRIVER)
+    back_dim = jdbc.restore_types(jdbc.read_table(spark, url, "STOCK_DIM", DERBY_DRIVER, "stock_id"), dim)
+    back_facts = jdbc.restore_types(jdbc.read_table(spark, url, "FACT_PRICES", DERBY_DRIVER, "stock_price_id"),
+                                    facts)
+    return back_facts.join(back_dim.select("stock_id", "symbol"), "stock_id", "left").select(
+        "symbol", *FACT_COLUMNS)

@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -36,30 +37,40 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def appended(self, name: str, columns: list[str] | None = None) -> DataFrame | None:
-        """Rows appended to a table by earlier writes, or None if there are none."""
+    def appended(self, name: str, columns: list[str] | None = None, exclude: str | None = None) -> DataFrame | None:
+        """Rows appended to a table by earlier writes (all units but ``exclude``), or None."""
         try:
-            df = self.spark.read.parquet(self.path(name)).drop("unit")
+            df = self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return None
+        if exclude is not None:
+            df = df.where(F.col("unit") != exclude)
+        df = df.drop("unit")
         return df.select(*columns) if columns else df
 
-    def read(self, name: str) -> DataFrame | None:
-        """The table: its base (if any) plus every appended unit."""
+    def read(self, name: str, exclude: str | None = None) -> DataFrame | None:
+        """The table: its base (if any) plus every appended unit except ``exclude``."""
         base = self.bases.get(name)
-        extra = self.appended(name, base.columns if base is not None else None)
+        extra = self.appended(name, base.columns if base is not None else None, exclude)
         if base is None:
             return extra
         if extra is None:
             return base
         return base.unionByName(extra)
 
-    def append(self, name: str, rows: DataFrame) -> str:
-        """Append rows as a new unit; returns the unit label."""
-        label = unit_label()
+    def append(self, name: str, rows: DataFrame, label: str | None = None) -> str:
+        """Append rows as a unit; returns its label.
+
+        A fixed ``label`` (such as a streaming batch id) makes the write repeatable: writing
+        the same unit again replaces it, so a retried batch cannot leave duplicates.
+        """
+        label = label or unit_label()
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/unit={label}")
         return label
 
+    def read_unit(self, name: str, label: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(name)}/unit={label}")
+
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a whole table (the landing table)."""
         rows.write.mode("overwrite").parquet(self.path(name))
