@@ -23,6 +23,17 @@ from tickwright.functions.text import parse_decimal, parse_iso_date, parse_whole
 from tickwright.schemas import BAR_SCHEMA, META, PAYLOAD_SCHEMA, SERIES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the scan gives fewer partitions.
+
+    Parsing and hashing bodies is CPU-bound; a few large files (or one) would otherwise
+    parse in a few tasks. A scan that already has enough partitions is left as it is, so
+    on a large table this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; replayed copies carry identical values."""
     return responses.dropDuplicates(["response_id"])
@@ -59,7 +70,7 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
     are (fetched_at, response_id) picks the first delivery; partial aggregation keeps only
     one copy of each content per map task before the shuffle.
     """
-    hashed = with_content_hash(responses.where(F.col("body").isNotNull()))
+    hashed = with_content_hash(spread(responses.where(F.col("body").isNotNull())))
     first = (hashed.groupBy("data_hash")
              .agg(F.min(F.struct("fetched_at", "response_id", "request_symbol", "body", "is_json")).alias("d")))
     return first.select("data_hash", "d.response_id", "d.request_symbol", "d.fetched_at", "d.body", "d.is_json")

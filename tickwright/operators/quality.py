@@ -122,3 +122,28 @@ def ohlc_anomalies(bars: DataFrame) -> DataFrame:
     rules = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
     return (bars.select("symbol", "date", F.explode(rules).alias("rule"))
             .where(F.col("rule").isNotNull()))
+
+
+# DuckDB statement listing non-200 vendor calls, for checking ``reject_responses``.
+REJECT_RESPONSES_SQL = """
+SELECT DISTINCT 'price' AS endpoint, response_id, request_symbol, fetched_at, http_status
+FROM price_responses WHERE http_status IS NULL OR http_status <> 200
+UNION ALL
+SELECT 'overview', response_id, request_symbol, fetched_at, http_status
+FROM overview_responses WHERE http_status IS NULL OR http_status <> 200
+UNION ALL
+SELECT 'profile', response_id, request_symbol, fetched_at, http_status
+FROM profile_responses WHERE http_status IS NULL OR http_status <> 200
+"""
+
+# DuckDB statement listing fact rows whose keys resolve to nothing, for checking ``orphans``.
+ORPHAN_FACTS_SQL = """
+WITH cal AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id
+  FROM generate_series(DATE '2010-01-01', DATE '2030-12-31', INTERVAL 1 DAY) AS t(d))
+SELECT f.stock_price_id, f.stock_id, f.date_id, 'fk_stock' AS rule FROM fact_prices f
+WHERE NOT EXISTS (SELECT 1 FROM stock_dim s WHERE s.stock_id = f.stock_id)
+UNION ALL
+SELECT f.stock_price_id, f.stock_id, f.date_id, 'fk_date' AS rule FROM fact_prices f
+WHERE NOT EXISTS (SELECT 1 FROM cal c WHERE c.date_id = f.date_id)
+"""

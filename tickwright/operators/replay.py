@@ -48,21 +48,22 @@ def replay_symbol(pdf: pd.DataFrame, window: int, start: pd.Timestamp, end: pd.T
     for day in sorted(load_day.unique()):
         state = versions[versions["day"] <= day].groupby("date", sort=True).tail(1).sort_values("date")
         closes = state["close_price"].to_numpy(dtype="float64")
-        avg = np.full(len(closes), np.nan)
-        for i in range(len(closes)):
-            frame = [c for c in closes[max(0, i - window + 1): i + 1] if not np.isnan(c)]
-            if frame:
-                total = 0.0
-                for c in frame:
+        todo = load_day[load_day == day].index
+        positions = np.searchsorted(state["date"].to_numpy(), np.array(sorted(todo), dtype=object))
+        chunk = state.iloc[positions][["date", "open_price", "high_price", "low_price", "close_price",
+                                       "trade_volume"]].copy()
+        averages, previous = [], []
+        for i in positions:
+            # summed oldest first, like the window frame, so the values agree to the last bit
+            total, n = 0.0, 0
+            for c in closes[max(0, i - window + 1): i + 1]:
+                if not np.isnan(c):
                     total += c
-                avg[i] = total / len(frame)
-        prev = np.concatenate([[np.nan], closes[:-1]])
-        todo = set(load_day[load_day == day].index)
-        mask = state["date"].isin(todo).to_numpy()
-        chunk = state.loc[mask, ["date", "open_price", "high_price", "low_price", "close_price",
-                                 "trade_volume"]].copy()
-        chunk["moving_avg"] = avg[mask]
-        chunk["prev_close"] = prev[mask]
+                    n += 1
+            averages.append(total / n if n else np.nan)
+            previous.append(closes[i - 1] if i > 0 else np.nan)
+        chunk["moving_avg"] = averages
+        chunk["prev_close"] = previous
         chunk["load_day"] = day
         out.append(chunk)
     if not out:

@@ -60,3 +60,12 @@ def fetch_responses(requests: DataFrame, transport, partitions: int = 8) -> Data
             yield pd.DataFrame(rows, columns=["symbol", "endpoint", "http_status", "fetched_at", "body"])
 
     return requests.repartition(partitions, "symbol").mapInPandas(call, RESPONSE_SCHEMA)
+
+
+# DuckDB statement fanning the watchlist out into requests, for checking ``fetch_requests``.
+FETCH_REQUESTS_SQL = """
+WITH w AS (SELECT upper(trim(symbol, ' ' || chr(9))) AS symbol, active FROM watchlist),
+tracked AS (SELECT symbol FROM w WHERE symbol <> '' GROUP BY symbol HAVING bool_or(coalesce(active, true)))
+SELECT symbol, endpoint FROM tracked
+CROSS JOIN (VALUES ('overview'), ('profile'), ('daily_prices')) AS e(endpoint)
+"""
