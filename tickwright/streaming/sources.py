@@ -6,17 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def response_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one response table found in ``folder``.
+    """Stream one response table of ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` are read; new files that land in
-    the folder later are picked up by later micro-batches.
+    ``<name>.parquet`` may be a folder of files (each new file is picked up by a later
+    micro-batch) or a single file, in which case files named ``<name>*.parquet`` directly
+    in ``folder`` are streamed.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(table).schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if _is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 COMPANY_COLUMNS = ("response_id", "request_symbol", "http_status", "fetched_at", "body")
