@@ -196,3 +196,64 @@ def close_enough(a, b, rel=1e-9):
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return a == b or abs(a - b) <= rel * max(abs(a), abs(b))
     return a == b
+
+
+def utc_day(ts):
+    return ts.astimezone(dt.timezone.utc).date() if ts.tzinfo else ts.date()
+
+
+def profile_blend(overview_rows, profile_rows):
+    """overview_response_id -> blended tuple, for valid pairs."""
+    latest = {}
+    for p in profile_rows:
+        k = (p["request_symbol"], utc_day(p["fetched_at"]))
+        cand = (p["fetched_at"], p["response_id"])
+        if k not in latest or cand > latest[k][0]:
+            latest[k] = (cand, p)
+    out = {}
+    for o in overview_rows:
+        if o["http_status"] != 200:
+            continue
+        try:
+            ov = json.loads(o["body"]) if o["body"] is not None else None
+        except ValueError:
+            ov = None
+        if not isinstance(ov, dict) or not isinstance(ov.get("Symbol"), str) or ov["Symbol"] == "":
+            continue
+        pair = latest.get((o["request_symbol"], utc_day(o["fetched_at"])))
+        if pair is None or pair[1]["http_status"] != 200:
+            continue
+        try:
+            pv = json.loads(pair[1]["body"]) if pair[1]["body"] is not None else None
+        except ValueError:
+            pv = None
+        if not isinstance(pv, list) or not pv or not isinstance(pv[0], dict):
+            continue
+        first = pv[0]
+
+        def text(v):
+            return v if v is None or isinstance(v, str) else json.dumps(v)
+
+        active = first.get("isActivelyTrading")
+        out[o["response_id"]] = (ov["Symbol"], text(ov.get("Name")), text(ov.get("Sector")),
+                                 text(ov.get("Industry")), text(ov.get("Exchange")), text(first.get("ipoDate")),
+                                 active if isinstance(active, bool) else None)
+    return out
+
+
+def payload_version_rows(rows):
+    """(symbol, date) -> list of (payload_time, payload_id, version) from first-delivery bodies."""
+    out = {}
+    for fetched_at, rid, body in first_deliveries(rows).values():
+        parsed = entries(body)
+        if parsed is None or parsed[0] is None:
+            continue
+        symbol, items = parsed
+        last = {}
+        for pos, key, v in items:
+            d = iso_date(key)
+            if d is not None:
+                last[d] = bar_values(v)
+        for d, version in last.items():
+            out.setdefault((symbol, d), []).append((fetched_at, rid, version))
+    return out

@@ -6,10 +6,11 @@ VARIANT type gives exactly that canonical text: ``parse_json`` stores object mem
 sorted by name and ``to_json`` prints them without white space, with escapes decoded.
 
 A member name repeated in one object is read the way common JSON parsers read it: the
-last occurrence wins. Spark applies that only with
-``spark.sql.variant.allowDuplicateKeys``; the setting is read when a DataFrame that
-parses JSON is analysed, so ``last_wins_members`` switches it on only around the
-construction of such DataFrames and restores the previous value afterwards.
+last occurrence wins. Spark applies that only with ``spark.sql.variant.allowDuplicateKeys``.
+The setting is read whenever a plan that parses JSON is analysed, and Spark re-analyses
+parts of a plan later (a DataFrame joined with itself, for one), so the library switches
+it on for the whole session and leaves it on: every branch of every plan then reads a
+body the same way and gets the same hash.
 """
 
 from __future__ import annotations
@@ -22,15 +23,17 @@ from pyspark.sql import functions as F
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
+def use_last_wins_members(spark: SparkSession) -> None:
+    """Read repeated member names last-wins in this session (the setting stays on)."""
+    if spark.conf.get(DUPLICATE_KEYS_CONF) != "true":
+        spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+
+
 @contextmanager
 def last_wins_members(spark: SparkSession):
-    """Analyse DataFrames built inside this block with last-wins duplicate members."""
-    previous = spark.conf.get(DUPLICATE_KEYS_CONF)
-    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(DUPLICATE_KEYS_CONF, previous)
+    """Build JSON-parsing DataFrames with last-wins members; the setting is left on afterwards."""
+    use_last_wins_members(spark)
+    yield
 
 
 def looks_like_object(text: Column) -> Column:
@@ -41,7 +44,7 @@ def looks_like_object(text: Column) -> Column:
 def canonical_json(text: Column) -> Column:
     """Canonical text of a JSON body (sorted members, no white space), NULL if it does not parse.
 
-    Build DataFrames that use it inside ``last_wins_members``.
+    Sessions that use it must read members last-wins (``use_last_wins_members``).
     """
     return F.to_json(F.try_parse_json(text))
 

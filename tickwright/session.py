@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # JSON objects with a repeated member name are read last-wins (see functions.json).
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.functions.json import use_last_wins_members
+
 TABLES = ("price_responses", "overview_responses", "profile_responses", "stock_dim", "fact_prices",
           "watchlist")
 
@@ -18,5 +20,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table by name."""
+    """Read one landed table by name (and make the session read JSON members last-wins)."""
+    use_last_wins_members(spark)
     return spark.read.parquet(table_path(data_dir, name))
