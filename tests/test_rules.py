@@ -144,3 +144,11 @@ def test_profile_blend_edges(spark):
     reasons = {r.overview_response_id: r.reason for r in reject_profiles(overview, profile).collect()}
     assert reasons == {2: "profile_empty", 3: "overview_status", 4: "overview_invalid", 5: "profile_status",
                        6: "profile_missing"}
+
+
+def test_column_defaults_apply_only_to_missing_columns(spark):
+    from tickwright.operators.loads import with_column_defaults
+
+    df = spark.createDataFrame([("A", None)], "symbol string, is_active boolean")
+    assert with_column_defaults(df, {"is_active": True}).first().is_active is None
+    assert with_column_defaults(df.drop("is_active"), {"is_active": True}).first().is_active is True

@@ -34,6 +34,16 @@ def new_staged_payloads(first: DataFrame, staged: DataFrame | None) -> DataFrame
     return rows.select(*STAGED_PAYLOAD_COLUMNS)
 
 
+def with_column_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add a column with its default only when the input lacks it, as a table default does.
+
+    A column that is present keeps its values, NULLs included (an explicit NULL is_active
+    stays NULL).
+    """
+    missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
 def earliest_profiles(blended: DataFrame) -> DataFrame:
     """Each symbol's earliest blended profile (earliest overview time, then smallest id)."""
     first = (blended.groupBy("symbol")
@@ -48,6 +58,7 @@ def new_stocks(blended: DataFrame, dimension: DataFrame, run_time) -> DataFrame:
     New stock ids follow the largest existing one, numbered in symbol order, so they are
     unique, unused and repeatable for equal inputs.
     """
+    blended = with_column_defaults(blended, {"is_active": True})
     unseen = absent_from(earliest_profiles(blended), dimension, ["symbol"])
     top = dimension.agg(F.max("stock_id")).first()[0] or 0
     numbered = dense_sequence(unseen, ["symbol"], int(top) + 1, "stock_id")
@@ -66,6 +77,20 @@ def new_dimension_rows(target: DataFrame, batch: DataFrame, load_time) -> DataFr
             .select(*DIMENSION_COLUMNS))
 
 
+def ids_can_clash(target: DataFrame) -> bool:
+    """Whether a new landing id could equal an existing fact's id.
+
+    Landing ids are stock_id * 10^8 + yyyymmdd: at least 10,000,101 for a non-negative
+    stock id, negative otherwise. An existing id of that form for its own key, or between 0
+    and 10,000,100, can never equal the id of a key not yet loaded. One aggregate over the
+    target's key columns decides it, without computing the batch.
+    """
+    sid = F.col("stock_price_id")
+    formula = F.coalesce(sid == landing_key(F.col("stock_id"), F.col("date_id")), F.lit(False))
+    in_range = (sid >= 10_000_101) | (sid < 0)
+    return bool(target.agg(F.count_if(in_range & ~formula)).first()[0])
+
+
 def new_fact_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Fact rows to append: batch rows whose (stock_id, date_id) is not loaded yet.
 
@@ -73,6 +98,8 @@ def new_fact_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     value for another key; such rows get the next ids above the target's largest.
     """
     rows = absent_from(batch.select(*FACT_COLUMNS), target, ["stock_id", "date_id"])
+    if not ids_can_clash(target):
+        return rows
     taken = target.select("stock_price_id")
     clash = rows.join(taken, "stock_price_id", "left_semi")
     if clash.isEmpty():
