@@ -116,3 +116,20 @@ def test_active_symbol_estimate_is_exact_for_small_counts(spark, any_dir):
         assert bars == n
         exact = len(syms)
         assert est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
+
+
+def test_delivery_latency_matches_model(spark, any_dir):
+    versions = model.payload_version_rows(_read(any_dir, "price_responses"))
+    per_symbol = {}
+    for (s, d), vs in versions.items():
+        first = min(t for t, _, _ in vs)
+        per_symbol.setdefault(s, []).append((model.utc_day(first) - d).days)
+    got = {r.symbol: r for r in jobs.delivery_latency(spark, any_dir).collect()}
+    assert got.keys() == per_symbol.keys()
+    for s, lags in per_symbol.items():
+        r = got[s]
+        assert r.bar_count == len(lags) and r.max_latency_days == max(lags)
+        assert abs(r.avg_latency_days - sum(lags) / len(lags)) < 1e-9
+        assert abs(r.late_share - sum(x > 5 for x in lags) / len(lags)) < 1e-12
+        ordered = sorted(lags)
+        assert r.median_latency_days in ordered

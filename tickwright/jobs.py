@@ -541,8 +541,19 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = read_table(spark, data_dir, "fact_prices")
     jdbc.write_table(dim, url, "STOCK_DIM", DERBY_DRIVER)
     jdbc.write_table(facts, url, "FACT_PRICES", DERBY_DRIVER)
+    # The landing table is reloaded by truncation: its definition survives the reload.
+    jdbc.write_table(facts, url, "LANDING_STOCK_PRICES", DERBY_DRIVER)
+    jdbc.write_table(facts, url, "LANDING_STOCK_PRICES", DERBY_DRIVER, truncate=True)
+    landing_rows_back = jdbc.read_table(spark, url, "LANDING_STOCK_PRICES", DERBY_DRIVER, "stock_price_id").count()
+    if landing_rows_back != facts.count():
+        raise RuntimeError("landing reload by truncation did not replace the rows")
     back_dim = jdbc.restore_types(jdbc.read_table(spark, url, "STOCK_DIM", DERBY_DRIVER, "stock_id"), dim)
     back_facts = jdbc.restore_types(jdbc.read_table(spark, url, "FACT_PRICES", DERBY_DRIVER, "stock_price_id"),
                                     facts)
     return back_facts.join(back_dim.select("stock_id", "symbol"), "stock_id", "left").select(
         "symbol", *FACT_COLUMNS)
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, days between each bar's date and its first delivery."""
+    return au.delivery_latency(_price(spark, data_dir))

@@ -217,3 +217,21 @@ def fact_drift(facts: DataFrame, landing: DataFrame, dimension: DataFrame) -> Da
     return (rows.join(dimension.select("stock_id", "symbol"), "stock_id", "left")
             .select("symbol", "stock_id", "date_id", "changed_fields", F.col("close_price").alias("fact_close"),
                     F.col("new_close_price").alias("latest_close")))
+
+
+def delivery_latency(responses: DataFrame, late_after_days: int = 5) -> DataFrame:
+    """Per symbol: how many days after its trading date each bar was first delivered.
+
+    Uses the first-delivery time of the earliest payload holding each (symbol, date).
+    Reports bar count, mean, approximate median and maximum latency in days, and the share
+    of bars first delivered more than ``late_after_days`` days late (backfills, outages).
+    """
+    bars = payload_bars(first_deliveries(responses))
+    seen = bars.groupBy("symbol", "date").agg(F.min("payload_time").alias("first_seen"))
+    lag = F.datediff(utc_date(F.col("first_seen")), F.col("date"))
+    return (seen.withColumn("lag", lag).groupBy("symbol")
+            .agg(F.count("*").alias("bar_count"),
+                 F.avg("lag").alias("avg_latency_days"),
+                 F.percentile_approx("lag", 0.5, 10_000).cast("int").alias("median_latency_days"),
+                 F.max("lag").cast("int").alias("max_latency_days"),
+                 (F.count_if(F.col("lag") > late_after_days) / F.count("*")).alias("late_share")))

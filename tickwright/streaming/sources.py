@@ -21,11 +21,12 @@ def response_stream(spark: SparkSession, folder: str, name: str, files_per_batch
     in ``folder`` are streamed.
     """
     table = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(table).schema
+    as_folder = _is_folder(spark, table)
+    schema = spark.read.parquet(table if as_folder else f"{folder.rstrip('/')}/{name}*.parquet").schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_folder(spark, table):
+    if as_folder:
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
