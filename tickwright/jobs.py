@@ -18,7 +18,7 @@ from tickwright.operators import audits as au
 from tickwright.operators import quality as qa
 
 from tickwright.operators import payloads as pl
-from tickwright.operators.bars import enrich, with_bar_metrics, with_keys, with_windows
+from tickwright.operators.bars import with_bar_metrics, with_keys, with_windows
 from tickwright.operators.calendar import calendar as build_calendar
 from tickwright.operators.calendar import missing_calendar_keys
 from tickwright.operators.loads import new_dimension_rows, new_fact_rows, new_staged_payloads, new_stocks
@@ -26,6 +26,7 @@ from tickwright.operators.profiles import profile_blend as blend_profiles
 from tickwright.operators.profiles import reject_profiles as profile_rejects
 from tickwright.operators.quality import reject_responses as response_rejects
 from tickwright.plans.refresh import RefreshInputs, new_store, refresh_frames, run_refresh
+from tickwright.plans.refresh import transform as run_transform
 from tickwright.plans import variants as rv
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects
@@ -184,8 +185,7 @@ def _transform_to_store(spark: SparkSession, data_dir: str, label: str) -> tuple
     inputs = RefreshInputs.read(spark, data_dir)
     store = new_store(spark, inputs, label)
     store.append("staged_payloads", new_staged_payloads(pl.first_deliveries(inputs.price), None))
-    from tickwright.plans.refresh import transform
-    return store, transform(store)
+    return store, run_transform(store)
 
 
 def transform_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tickwright.operators.loads import absent_from, landing_key, new_fact_rows,
 from tickwright.operators.profiles import profile_blend
 from tickwright.operators.replay import REPLAY_SCHEMA, replay_symbol
 from tickwright.plans.refresh import (RefreshInputs, facts_with_symbol, landing_ready, run_refresh, stage,
-                                      transform)
+                                      transform, warehouse_load)
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import keyed_bars, landing_with_symbol, latest_staged_bars
 from tickwright.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, MOVING_AVERAGE_BARS
@@ -170,6 +170,5 @@ def warehouse_load_job(store: TableStore, inputs: RefreshInputs, run_time=None)
     n, ready = landing_ready(store)
     if not ready:
         raise RuntimeError("landing table is empty; warehouse load skipped")
-    from tickwright.plans.refresh import warehouse_load
     return warehouse_load(store, run_time)
 

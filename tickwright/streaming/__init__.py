@@ -1 +1 @@
-"""Structured Streaming drivers: the staging, latest-bar and refresh jobs over response streams."""
+"""Structured Streaming jobs: the staging, latest-bar and refresh jobs over response streams."""
