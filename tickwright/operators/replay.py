@@ -13,6 +13,8 @@ load days in order. A group holds one symbol's days, bounded by its calendar spa
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pandas as pd
 
@@ -24,12 +26,13 @@ OUT_COLUMNS = ["symbol", "stock_id", "date", "open_price", "high_price", "low_pr
                "trade_volume", "moving_avg", "prev_close", "load_day"]
 
 
-def replay_symbol(pdf: pd.DataFrame, window: int, start: pd.Timestamp, end: pd.Timestamp) -> pd.DataFrame:
+def replay_symbol(pdf: pd.DataFrame, window: int, start, end) -> pd.DataFrame:
     """Stock-days of one symbol loaded by the replay, with values as of their load day.
 
     Input rows: kind 'v' (a version: date, day, prices, volume) or 'f' (a date already in
     the facts), plus the symbol's stock_id, join_day (first run with the symbol in the
-    dimension; NULL if never) and the last run day.
+    dimension; NULL if never) and the last run day. Versions are applied in delivery-day
+    order to a sorted state of one bar per date, so each load day costs only its own keys.
     """
     symbol = pdf["symbol"].iat[0]
     stock_id = pdf["stock_id"].iat[0]
@@ -37,38 +40,39 @@ def replay_symbol(pdf: pd.DataFrame, window: int, start: pd.Timestamp, end: pd.T
     last_day = pdf["last_day"].iat[0]
     if pd.isna(stock_id) or pd.isna(join_day):
         return pd.DataFrame(columns=OUT_COLUMNS)
-    versions = pdf[pdf["kind"] == "v"].sort_values(["date", "day"])
+    versions = pdf[pdf["kind"] == "v"].sort_values(["day", "date"])
     loaded = set(pdf.loc[pdf["kind"] == "f", "date"])
     first_seen = versions.groupby("date")["day"].min()
     keys = first_seen[(first_seen.index >= start) & (first_seen.index <= end)
                       & ~first_seen.index.isin(list(loaded))]
     load_day = keys.where(keys > join_day, join_day)
     load_day = load_day[load_day <= last_day]
-    out = []
-    for day in sorted(load_day.unique()):
-        state = versions[versions["day"] <= day].groupby("date", sort=True).tail(1).sort_values("date")
-        closes = state["close_price"].to_numpy(dtype="float64")
-        todo = load_day[load_day == day].index
-        positions = np.searchsorted(state["date"].to_numpy(), np.array(sorted(todo), dtype=object))
-        chunk = state.iloc[positions][["date", "open_price", "high_price", "low_price", "close_price",
-                                       "trade_volume"]].copy()
-        averages, previous = [], []
-        for i in positions:
+    todo_by_day: dict = {}
+    for d, day in load_day.items():
+        todo_by_day.setdefault(day, []).append(d)
+
+    days = versions["day"].tolist()
+    rows = list(zip(versions["date"], versions["open_price"], versions["high_price"], versions["low_price"],
+                    versions["close_price"], versions["trade_volume"]))
+    state: dict = {}
+    ordered: list = []
+    ptr, out = 0, []
+    for day in sorted(todo_by_day):
+        while ptr < len(rows) and days[ptr] <= day:
+            bar = rows[ptr]
+            if bar[0] not in state:
+                bisect.insort(ordered, bar[0])
+            state[bar[0]] = bar
+            ptr += 1
+        for d in sorted(todo_by_day[day]):
+            i = bisect.bisect_left(ordered, d)
             # summed oldest first, like the window frame, so the values agree to the last bit
             total, n = 0.0, 0
-            for c in closes[max(0, i - window + 1): i + 1]:
-                if not np.isnan(c):
+            for j in range(max(0, i - window + 1), i + 1):
+                c = state[ordered[j]][4]
+                if c is not None and not np.isnan(c):
                     total += c
                     n += 1
-            averages.append(total / n if n else np.nan)
-            previous.append(closes[i - 1] if i > 0 else np.nan)
-        chunk["moving_avg"] = averages
-        chunk["prev_close"] = previous
-        chunk["load_day"] = day
-        out.append(chunk)
-    if not out:
-        return pd.DataFrame(columns=OUT_COLUMNS)
-    res = pd.concat(out)
-    res.insert(0, "symbol", symbol)
-    res.insert(1, "stock_id", stock_id)
-    return res[OUT_COLUMNS]
+            prev = state[ordered[i - 1]][4] if i > 0 else None
+            out.append((symbol, stock_id) + state[d] + (total / n if n else None, prev, day))
+    return pd.DataFrame(out, columns=OUT_COLUMNS)
