@@ -133,3 +133,106 @@ def test_delivery_latency_matches_model(spark, any_dir):
         assert abs(r.late_share - sum(x > 5 for x in lags) / len(lags)) < 1e-12
         ordered = sorted(lags)
         assert r.median_latency_days in ordered
+
+
+def _weekdays_between(a, b):
+    n, d = 0, a + dt.timedelta(days=1)
+    while d < b:
+        n += d.weekday() < 5
+        d += dt.timedelta(days=1)
+    return n
+
+
+def test_stale_symbols_match_model(spark, any_dir):
+    rows = _read(any_dir, "price_responses")
+    as_of = max(model.utc_day(r["fetched_at"]) for r in rows)
+    last = {}
+    for s, d in model.latest_bars(rows):
+        if d < as_of:
+            last[s] = max(last.get(s, d), d)
+    want = [(s, d, _weekdays_between(d, as_of)) for s, d in last.items() if _weekdays_between(d, as_of) > 3]
+    got = [tuple(r) for r in jobs.stale_symbols(spark, any_dir).collect()]
+    assert_same_rows(got, want, 1)
+
+
+def _norm_symbol(s):
+    return s.strip(" \t").upper()
+
+
+def test_unknown_watchlist_symbols_match_model(spark, any_dir):
+    tracked = {}
+    for r in _read(any_dir, "watchlist"):
+        s = _norm_symbol(r["symbol"])
+        if s:
+            tracked[s] = tracked.get(s, False) or r["active"] is None or r["active"] is True
+    rows = model.distinct_by_id(_read(any_dir, "price_responses"))
+    with_bars = {t[0] for t in model.parse_bars(rows)}
+    calls = {}
+    for r in rows:
+        calls.setdefault(_norm_symbol(r["request_symbol"]), []).append(r)
+    want = []
+    for s, ok in tracked.items():
+        if not ok or any(r["response_id"] in with_bars for r in calls.get(s, [])):
+            continue
+        mine = calls.get(s, [])
+        want.append((s, len(mine), _utc(max(r["fetched_at"] for r in mine)) if mine else None))
+    got = [tuple(r) for r in jobs.unknown_watchlist_symbols(spark, any_dir).collect()]
+    assert_same_rows(got, want, 1)
+
+
+def test_ohlc_anomalies_match_model(spark, any_dir):
+    want = []
+    for (s, d), (o, h, low, c, v, _) in model.latest_bars(_read(any_dir, "price_responses")).items():
+        rules = []
+        if None in (o, h, low, c):
+            rules.append("missing_price")
+        if v is None:
+            rules.append("missing_volume")
+        if o == 0:
+            rules.append("zero_open")
+        if h is not None and low is not None and h < low:
+            rules.append("high_below_low")
+        if None not in (o, h, low) and (o < low or o > h):
+            rules.append("open_out_of_range")
+        if None not in (c, h, low) and (c < low or c > h):
+            rules.append("close_out_of_range")
+        if any(x is not None and x < 0 for x in (o, h, low, c)):
+            rules.append("negative")
+        want += [(s, d, r) for r in rules]
+    got = [tuple(r) for r in jobs.ohlc_anomalies(spark, any_dir).collect()]
+    assert_same_rows(got, want, 3)
+
+
+def test_symbol_mismatch_matches_model(spark, any_dir):
+    want = []
+    for r in model.distinct_by_id(_read(any_dir, "price_responses")):
+        obj = model.object_body(r["body"])
+        if obj is None or not isinstance(obj.get("Meta Data"), model.Pairs):
+            continue
+        header = model.as_text(obj.get("Meta Data").get("2. Symbol"))
+        if header != r["request_symbol"]:
+            case_only = header is not None and header.upper() == r["request_symbol"].upper()
+            want.append((r["response_id"], r["request_symbol"], header, case_only))
+    got = [tuple(r) for r in jobs.symbol_mismatch(spark, any_dir).collect()]
+    assert_same_rows(got, want, 1)
+
+
+def test_symbol_coverage_matches_model(spark, any_dir):
+    rows = model.distinct_by_id(_read(any_dir, "price_responses"))
+    latest = model.latest_bars(rows)
+    spans = {}
+    for s, d in latest:
+        lo, hi, n = spans.get(s, (d, d, 0))
+        spans[s] = (min(lo, d), max(hi, d), n + 1)
+    carriers = {}
+    for t in model.parse_bars(rows):
+        if t[1] is not None and t[3] is not None:
+            carriers.setdefault(t[1], set()).add(t[0])
+    bodies = {r["response_id"]: r["body"] for r in rows}
+    want = []
+    for s, (lo, hi, n) in spans.items():
+        ids = carriers.get(s, set())
+        contents = {model.canonical(bodies[i]) for i in ids}
+        want.append((s, lo, hi, n, len(ids), len(contents)))
+    got = [tuple(r) for r in jobs.symbol_coverage(spark, any_dir).collect()]
+    assert_same_rows(got, want, 1)
