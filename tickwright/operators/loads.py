@@ -91,13 +91,19 @@ def ids_can_clash(target: DataFrame) -> bool:
     return bool(target.agg(F.count_if(in_range & ~formula)).first()[0])
 
 
-def new_fact_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
+def new_fact_rows(target: DataFrame, batch: DataFrame, day_range: tuple[int, int] | None = None) -> DataFrame:
     """Fact rows to append: batch rows whose (stock_id, date_id) is not loaded yet.
 
     The landing id stock_id * 10^8 + date_id is kept unless the target already uses that
     value for another key; such rows get the next ids above the target's largest.
+    ``day_range`` (the batch's least and greatest date_id, when known) bounds the target's
+    key scan: the filter reaches the Parquet reader, whose statistics skip row groups of
+    other days.
     """
-    rows = absent_from(batch.select(*FACT_COLUMNS), target, ["stock_id", "date_id"])
+    keys = target
+    if day_range is not None:
+        keys = target.where(F.col("date_id").between(day_range[0], day_range[1]))
+    rows = absent_from(batch.select(*FACT_COLUMNS), keys, ["stock_id", "date_id"])
     if not ids_can_clash(target):
         return rows
     taken = target.select("stock_price_id")

@@ -155,7 +155,9 @@ def warehouse_load(store: TableStore, load_time) -> DataFrame:
     target = store.read("dimension")
     store.append("dimension", new_dimension_rows(target, store.read("staging_dimension"), load_time))
     facts = store.read("facts")
-    store.append("facts", new_fact_rows(facts, store.read_whole("landing")))
+    landing = store.read_whole("landing")
+    span = landing.agg(F.min("date_id"), F.max("date_id")).first()
+    store.append("facts", new_fact_rows(facts, landing, (span[0], span[1])))
     return facts_with_symbol(store.read("facts"), store.read("dimension"))
 
 

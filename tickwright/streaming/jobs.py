@@ -112,7 +112,10 @@ def refresh_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
     store.append("landing_log", landing.withColumn("batch", F.lit(epoch_id).cast("bigint")), label)
 
     fresh = store.read_unit("landing_log", label).drop("unit", "batch", "symbol")
-    store.append("facts", new_fact_rows(store.read("facts", exclude=label), fresh.select(*FACT_COLUMNS)), label)
+    span = fresh.agg(F.min("date_id"), F.max("date_id")).first()
+    day_range = None if span[0] is None else (span[0], span[1])
+    store.append("facts", new_fact_rows(store.read("facts", exclude=label), fresh.select(*FACT_COLUMNS),
+                                        day_range), label)
 
 
 def landing_view(store: TableStore) -> DataFrame:
