@@ -16,7 +16,7 @@ Tables kept:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators import payloads as pl
@@ -67,10 +67,14 @@ def touched_symbols(staged_rows: DataFrame) -> DataFrame:
 
 
 def symbol_latest(log: DataFrame) -> DataFrame:
-    """Rows of the newest batch per symbol."""
-    newest = Window.partitionBy("symbol")
-    return (log.withColumn("_max", F.max("batch").over(newest))
-            .where(F.col("batch") == F.col("_max")).drop("_max", "batch"))
+    """Rows of the newest batch per symbol.
+
+    The newest batch per symbol is an aggregate (partial per task, one row per symbol),
+    then a semi-join keeps the matching rows; a symbol that every batch touches never
+    gathers its whole log in one task.
+    """
+    newest = log.groupBy("symbol").agg(F.max("batch").alias("batch"))
+    return log.join(newest, ["symbol", "batch"], "left_semi").drop("batch")
 
 
 def latest_batch(store: TableStore, price: DataFrame, epoch_id: int) -> None:
