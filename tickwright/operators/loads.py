@@ -17,7 +17,7 @@ from tickwright.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, STAGED_PAYLOAD_C
 
 def absent_from(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose key is not in the target."""
-    return batch.join(target.select(*keys), keys, "left_anti")
+    return batch.join(target.select(*keys), keys, "left_anti").select(*batch.columns)
 
 
 def new_staged_payloads(first: DataFrame, staged: DataFrame | None) -> DataFrame:

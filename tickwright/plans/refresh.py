@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tickwright.operators.joins import lookup_join
 from tickwright.operators.keys import assert_unique
-from tickwright.operators.loads import new_dimension_rows, new_fact_rows, new_staged_payloads, new_stocks
+from tickwright.operators.loads import absent_from, new_dimension_rows, new_fact_rows, new_staged_payloads, new_stocks
 from tickwright.operators.payloads import first_deliveries, parse_bars, reject_payloads
 from tickwright.operators.profiles import profile_blend, reject_profiles
 from tickwright.operators.quality import reject_responses
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects
-from tickwright.schemas import FACT_COLUMNS, MOVING_AVERAGE_BARS
+from tickwright.schemas import FACT_COLUMNS, META, MOVING_AVERAGE_BARS, PAYLOAD_SCHEMA
 from tickwright.session import new_run_dir
 from tickwright.sources.tables import read_table
 
@@ -110,33 +110,80 @@ def refresh_frames(inputs: RefreshInputs, run_time, window: int = MOVING_AVERAGE
     return RefreshFrames(staged_new, staged_new, dimension, keyed, landing, warehouse_dimension, facts)
 
 
-def stage(store: TableStore, inputs: RefreshInputs, run_time) -> None:
-    """Extract and stage: new payload contents, new stocks, and the rejects of the responses."""
+@dataclass(frozen=True)
+class Staged:
+    """Labels of the units one staging step appended."""
+
+    payloads: str
+    stocks: str
+
+
+def payload_symbols(staged_rows: DataFrame) -> DataFrame:
+    """Header symbol of each staged payload (NULL when the body has none)."""
+    header = F.from_json(F.col("raw_json"), PAYLOAD_SCHEMA).getField(META).getField("2. Symbol")
+    return staged_rows.select("data_hash", header.alias("symbol"))
+
+
+def stage(store: TableStore, inputs: RefreshInputs, run_time) -> Staged:
+    """Extract and stage: new payload contents, new stocks, and the rejects of the responses.
+
+    Only responses no earlier run has staged are hashed: the run's new responses are
+    written once (cutting the lineage), staged, and marked as seen only after staging, so
+    a failed run is simply repeated. Contents already staged are skipped by hash.
+    """
+    seen = store.read("seen_responses")
+    fresh = inputs.price if seen is None else inputs.price.join(seen, "response_id", "left_anti")
+    fresh = store.read_unit("run_input", store.append("run_input", fresh))
     staged_before = store.read("staged_payloads")
-    staged_new = new_staged_payloads(first_deliveries(inputs.price), staged_before)
-    store.append("staged_payloads", staged_new)
-    store.append("rejects/responses", reject_responses(*inputs.responses()))
-    store.append("rejects/payloads", reject_payloads(inputs.price))
-    store.append("rejects/profiles", reject_profiles(inputs.overview, inputs.profile))
+    payload_unit = store.append("staged_payloads", new_staged_payloads(first_deliveries(fresh), staged_before))
+    store.append("payload_symbols", payload_symbols(store.read_unit("staged_payloads", payload_unit)), payload_unit)
+    store.append("rejects/payloads", reject_payloads(fresh))
+    for table, rows, keys in (
+            ("rejects/responses", reject_responses(fresh, inputs.overview, inputs.profile), ["endpoint", "response_id"]),
+            ("rejects/profiles", reject_profiles(inputs.overview, inputs.profile), ["overview_response_id"])):
+        earlier = store.read(table)
+        store.append(table, rows if earlier is None else absent_from(rows, earlier, keys))
     dimension = store.read("staging_dimension")
     blended = profile_blend(inputs.overview, inputs.profile)
-    store.append("staging_dimension", new_stocks(blended, dimension, run_time))
+    stock_unit = store.append("staging_dimension", new_stocks(blended, dimension, run_time))
+    store.append("seen_responses", fresh.select("response_id").distinct())
+    return Staged(payload_unit, stock_unit)
 
 
-def transform(store: TableStore, window: int = MOVING_AVERAGE_BARS) -> DataFrame:
-    """Overwrite the landing table from all staged payloads; write the bar rejects.
+def transform(store: TableStore, window: int = MOVING_AVERAGE_BARS, staged_now: Staged | None = None) -> DataFrame:
+    """Replace the landing table from the staged payloads; write the bar rejects.
 
     The dimension's keys are checked first: with unique symbols and ids, the landing key
     (stock_id, date_id) is unique by construction, since bars are unique per symbol and day.
+
+    Given the units this run staged, only *touched* symbols (new payloads or new dimension
+    rows) are recomputed, over their full history; every other symbol's landing rows are
+    carried over from the previous version, where they were computed from the same bars.
+    The new version is therefore exactly what a full recomputation would write.
     """
     dimension = store.read("staging_dimension")
     assert_unique(dimension, ["symbol"], "stock dimension")
     assert_unique(dimension, ["stock_id"], "stock dimension")
     staged = store.read("staged_payloads")
-    keyed = keyed_bars(latest_staged_bars(staged), dimension, window).checkpoint(eager=True)
-    store.overwrite("landing", landing_rows(keyed))
-    parsed = parse_bars(staged.select(F.col("response_id"), F.col("ingestion_timestamp").alias("fetched_at"),
-                                      F.col("raw_json").alias("body")))
+    previous = store.read_whole("landing")
+    if staged_now is None or previous is None:
+        keyed = keyed_bars(latest_staged_bars(staged), dimension, window).checkpoint(eager=True)
+        store.overwrite("landing", landing_rows(keyed))
+        parsed_from = staged
+    else:
+        new_payloads = store.read_unit("staged_payloads", staged_now.payloads)
+        touched = (store.read_unit("payload_symbols", staged_now.payloads).select("symbol")
+                   .unionByName(store.read_unit("staging_dimension", staged_now.stocks).select("symbol"))
+                   .where(F.col("symbol").isNotNull()).distinct())
+        hashes = store.read("payload_symbols").join(touched, "symbol", "left_semi").select("data_hash")
+        history = staged.join(hashes, "data_hash", "left_semi")
+        keyed = keyed_bars(latest_staged_bars(history), dimension, window).checkpoint(eager=True)
+        touched_ids = dimension.join(touched, "symbol", "left_semi").select("stock_id")
+        kept = previous.join(touched_ids, "stock_id", "left_anti").select(*FACT_COLUMNS)
+        store.overwrite("landing", kept.unionByName(landing_rows(keyed)))
+        parsed_from = new_payloads
+    parsed = parse_bars(parsed_from.select(F.col("response_id"), F.col("ingestion_timestamp").alias("fetched_at"),
+                                           F.col("raw_json").alias("body")))
     store.append("rejects/bars", parse_rejects(parsed).unionByName(key_rejects(keyed)))
     return store.read_whole("landing")
 
@@ -167,6 +214,6 @@ def run_refresh(store: TableStore, inputs: RefreshInputs, run_time=None,
     if run_time is None:
         run_time = inputs.last_fetch()
     cut = inputs.until(run_time)
-    stage(store, cut, run_time)
-    transform(store, window)
+    staged = stage(store, cut, run_time)
+    transform(store, window, staged)
     return warehouse_load(store, run_time)

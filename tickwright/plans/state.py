@@ -8,11 +8,13 @@ so repeating a write after a failure (or a retried streaming batch) adds only wh
 missing: files of a failed attempt are either uncommitted (ignored by readers) or
 committed rows whose keys the retry then skips.
 
-The landing table is different by design: each run replaces it as a whole.
+The landing table is different by design: each run replaces it as a whole, as a new
+version that readers switch to once it is complete.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -26,6 +28,11 @@ def unit_label() -> str:
     return "u" + uuid.uuid4().hex
 
 
+def version_label() -> str:
+    """A new version label; labels sort in creation order."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass
 class TableStore:
     """Base DataFrames plus appended units under one root folder."""
@@ -33,6 +40,7 @@ class TableStore:
     spark: SparkSession
     root: str
     bases: dict[str, DataFrame] = field(default_factory=dict)
+    schemas: dict = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -66,18 +74,44 @@ class TableStore:
         """
         label = label or unit_label()
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/unit={label}")
+        self.schemas[(name, label)] = rows.schema
         return label
 
     def read_unit(self, name: str, label: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(name)}/unit={label}")
+        """The rows one append wrote (an empty frame when it wrote none)."""
+        try:
+            return self.spark.read.parquet(f"{self.path(name)}/unit={label}")
+        except AnalysisException:
+            schema = self.schemas.get((name, label))
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace a whole table (the landing table)."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Replace a whole table (the landing table) by writing a new complete version.
+
+        Versions are folders ``<table>/v=<label>`` with time-ordered labels; readers take the
+        newest version whose write finished, so a reader never sees a half-written table and
+        a run can read the previous version while writing the next.
+        """
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/v={version_label()}")
+
+    def _versions(self, name: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return []
+        done = []
+        for status in fs.listStatus(base):
+            folder = status.getPath()
+            if folder.getName().startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+                done.append(folder.getName())
+        return sorted(done)
 
     def read_whole(self, name: str) -> DataFrame | None:
-        """Read a table written with ``overwrite``."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        """The newest complete version of a table written with ``overwrite``."""
+        versions = self._versions(name)
+        if not versions:
             return None
+        return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")

@@ -165,8 +165,8 @@ def replay_daily_runs(inputs: RefreshInputs, window: int = MOVING_AVERAGE_BARS,
 def warehouse_load_job(store: TableStore, inputs: RefreshInputs, run_time=None) -> DataFrame:
     """Stage and transform, then load the warehouse only if landing holds rows."""
     run_time = run_time or inputs.last_fetch()
-    stage(store, inputs.until(run_time), run_time)
-    transform(store)
+    staged = stage(store, inputs.until(run_time), run_time)
+    transform(store, staged_now=staged)
     n, ready = landing_ready(store)
     if not ready:
         raise RuntimeError("landing table is empty; warehouse load skipped")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import payloads as pl
 from tickwright.operators.loads import new_fact_rows, new_staged_payloads, new_stocks
 from tickwright.operators.profiles import profile_blend
+from tickwright.plans.refresh import payload_symbols
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import keyed_bars, landing_with_symbol
 from tickwright.schemas import FACT_COLUMNS, STAGED_PAYLOAD_COLUMNS
@@ -58,12 +59,22 @@ def stage_batch(store: TableStore, price: DataFrame, label: str) -> DataFrame:
                              | (F.struct("ingestion_timestamp", "response_id") < F.col("_cur")))
                       .select(*STAGED_PAYLOAD_COLUMNS))
     store.append("staged_log", candidates, label)
-    return store.read_unit("staged_log", label).drop("unit")
+    written = store.read_unit("staged_log", label).drop("unit")
+    store.append("payload_symbols", payload_symbols(written), label)
+    return written
 
 
-def touched_symbols(staged_rows: DataFrame) -> DataFrame:
-    """Header symbols of staged payloads."""
-    return pl.payload_bars(pl.staged_as_payloads(staged_rows)).select("symbol").distinct()
+def touched_symbols(store: TableStore, label: str) -> DataFrame:
+    """Header symbols of the payloads one batch staged."""
+    return (store.read_unit("payload_symbols", label).select("symbol")
+            .where(F.col("symbol").isNotNull()).distinct())
+
+
+def touched_history(store: TableStore, touched: DataFrame) -> DataFrame:
+    """Bars of every staged payload of the touched symbols (only those bodies are parsed)."""
+    hashes = store.read("payload_symbols").join(touched, "symbol", "left_semi").select("data_hash").distinct()
+    payloads = staged_view(store).join(hashes, "data_hash", "left_semi")
+    return pl.payload_bars(pl.staged_as_payloads(payloads))
 
 
 def symbol_latest(log: DataFrame) -> DataFrame:
@@ -80,9 +91,8 @@ def symbol_latest(log: DataFrame) -> DataFrame:
 def latest_batch(store: TableStore, price: DataFrame, epoch_id: int) -> None:
     """One batch of the streaming latest-bar job."""
     label = batch_label(epoch_id)
-    written = stage_batch(store, price, label)
-    touched = touched_symbols(written)
-    bars = pl.payload_bars(pl.staged_as_payloads(staged_view(store))).join(touched, "symbol", "left_semi")
+    stage_batch(store, price, label)
+    bars = touched_history(store, touched_symbols(store, label))
     latest = pl.latest_from_payload_bars(bars).withColumn("batch", F.lit(epoch_id).cast("bigint"))
     store.append("latest_log", latest, label)
 
@@ -97,7 +107,7 @@ def refresh_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
     label = batch_label(epoch_id)
     price = batch.where(F.col("endpoint") == "price").drop("endpoint")
     companies = batch.where(F.col("endpoint") != "price").drop("output_size")
-    written = stage_batch(store, price, label)
+    stage_batch(store, price, label)
 
     store.append("companies", companies, label)
     received = store.read("companies")
@@ -109,9 +119,9 @@ def refresh_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
     store.append("staging_dimension", added, label)
     dimension = store.read("staging_dimension")
 
-    touched = touched_symbols(written).unionByName(store.read_unit("staging_dimension", label).select("symbol"))
-    touched = touched.distinct()
-    bars = pl.payload_bars(pl.staged_as_payloads(staged_view(store))).join(touched, "symbol", "left_semi")
+    touched = (touched_symbols(store, label)
+               .unionByName(store.read_unit("staging_dimension", label).select("symbol")).distinct())
+    bars = touched_history(store, touched)
     landing = landing_with_symbol(keyed_bars(pl.latest_from_payload_bars(bars), dimension))
     store.append("landing_log", landing.withColumn("batch", F.lit(epoch_id).cast("bigint")), label)
 
