@@ -236,3 +236,41 @@ def test_symbol_coverage_matches_model(spark, any_dir):
         want.append((s, lo, hi, n, len(ids), len(contents)))
     got = [tuple(r) for r in jobs.symbol_coverage(spark, any_dir).collect()]
     assert_same_rows(got, want, 1)
+
+
+def test_stage_profiles_and_load_dimension_match_model(spark, any_dir):
+    dim_rows = _read(any_dir, "stock_dim")
+    blended = model.profile_blend(_read(any_dir, "overview_responses"), _read(any_dir, "profile_responses"))
+    overview = {r["response_id"]: r for r in _read(any_dir, "overview_responses")}
+    known = {r["symbol"] for r in dim_rows}
+    earliest = {}
+    for rid, b in blended.items():
+        key = (overview[rid]["fetched_at"], rid)
+        if b[0] not in known and (b[0] not in earliest or key < earliest[b[0]][0]):
+            earliest[b[0]] = (key, b)
+    want = {r["symbol"]: (r["name"], r["sector"], r["exchange"], r["industry"], r["ipo_date"], r["is_active"])
+            for r in dim_rows}
+    for s, (_, b) in earliest.items():
+        want[s] = (b[1], b[2], b[4], b[3], b[5], b[6])
+    for job in (jobs.stage_profiles, jobs.load_dimension):
+        got = job(spark, any_dir).collect()
+        assert {r.symbol: (r.name, r.sector, r.exchange, r.industry, r.ipo_date, r.is_active) for r in got} == want
+        ids = [r.stock_id for r in got]
+        assert len(ids) == len(set(ids))
+        old = {r["symbol"]: r["stock_id"] for r in dim_rows}
+        assert all(r.stock_id == old[r.symbol] for r in got if r.symbol in old)
+        assert not {r.stock_id for r in got if r.symbol not in old} & set(old.values())
+
+
+def test_reject_summary_counts_every_stage(spark, any_dir):
+    got = {(r.stage, r.reason): r.row_count for r in jobs.reject_summary(spark, any_dir).collect()}
+    responses = {}
+    for r in jobs.reject_responses(spark, any_dir).collect():
+        key = ("response", f"{r.endpoint}:{'timeout' if r.http_status is None else r.http_status}")
+        responses[key] = responses.get(key, 0) + 1
+    for stage, rows in (("payload", jobs.reject_payloads(spark, any_dir).collect()),
+                        ("profile", jobs.reject_profiles(spark, any_dir).collect()),
+                        ("bar", jobs.rejected_bars(spark, any_dir).collect())):
+        for r in rows:
+            responses[(stage, r.reason)] = responses.get((stage, r.reason), 0) + 1
+    assert got == responses
