@@ -274,3 +274,31 @@ def test_reject_summary_counts_every_stage(spark, any_dir):
         for r in rows:
             responses[(stage, r.reason)] = responses.get((stage, r.reason), 0) + 1
     assert got == responses
+
+
+def _metrics(o, h, low, c):
+    def div(a, b):
+        return None if a is None or b in (None, 0) else a / b * 100
+
+    return (None if None in (o, c) else c - o, div(None if None in (o, c) else c - o, o),
+            div(None if None in (h, low) else h - low, o),
+            None if None in (o, h, low, c) else (o + h + low + c) / 4,
+            bool(o is not None and c is not None and c > o), bool(o is not None and c is not None and c < o))
+
+
+def test_key_lookup_and_valid_facts_match_model(spark, any_dir):
+    rows = _read(any_dir, "price_responses")
+    latest = model.latest_bars(rows)
+    wins = model.windows(latest)
+    stock = {r["symbol"]: r["stock_id"] for r in _read(any_dir, "stock_dim")}
+    lo, hi = dt.date(2010, 1, 1), dt.date(2030, 12, 31)
+    keys, facts = [], []
+    for (s, d), (o, h, low, c, v, _) in latest.items():
+        did = d.year * 10000 + d.month * 100 + d.day if lo <= d <= hi else None
+        keys.append((s, d, stock.get(s), did))
+        if stock.get(s) is not None and did is not None:
+            avg, _, ret = wins[(s, d)]
+            pc, pcp, vol, vwap, bull, bear = _metrics(o, h, low, c)
+            facts.append((s, d, stock[s], did, o, h, low, c, v, avg, pc, pcp, vol, vwap, bull, bear, ret))
+    assert_same_rows([tuple(r) for r in jobs.key_lookup(spark, any_dir).collect()], keys, 2)
+    assert_same_rows([tuple(r) for r in jobs.valid_facts(spark, any_dir).collect()], facts, 2)
