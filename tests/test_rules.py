@@ -152,3 +152,41 @@ def test_column_defaults_apply_only_to_missing_columns(spark):
     df = spark.createDataFrame([("A", None)], "symbol string, is_active boolean")
     assert with_column_defaults(df, {"is_active": True}).first().is_active is None
     assert with_column_defaults(df.drop("is_active"), {"is_active": True}).first().is_active is True
+
+
+def test_integrity_counts_on_small_tables(spark):
+    """Rows below are made up for the test: two stocks share an id, one name is too long."""
+    from tickwright.operators.calendar import calendar as build_calendar
+    from tickwright.operators.quality import integrity_counts, orphans
+
+    dim = spark.createDataFrame([
+        (1, "AAA", "n" * 256, "s", "x", "i" * 51, "2001-01-01", True, None),
+        (1, "BBB", "b", None, "x", "i", None, None, None),
+        (2, None, "c", "s", "x", "i", "", False, None),
+    ], "stock_id long, symbol string, name string, sector string, exchange string, industry string, "
+       "ipo_date string, is_active boolean, ingestion_timestamp timestamp")
+    facts_schema = ("stock_price_id long, stock_id long, date_id int, open_price double, high_price double, "
+                    "low_price double, close_price double, trade_volume long, moving_avg double, price_change double, "
+                    "price_change_pct double, daily_volatility_pct double, approximate_vwap double, "
+                    "is_bullish_day boolean, is_bearish_day boolean, daily_return double")
+    nulls = (None,) * 13
+    facts = spark.createDataFrame([
+        (10, 1, 20240102) + nulls,
+        (10, 1, 20240102) + nulls,
+        (11, None, 20240103) + nulls,
+        (12, 9, 20240104) + nulls,
+        (13, 2, 20311231) + nulls,
+    ], facts_schema)
+    landing = spark.createDataFrame([(20, 2, 20240105) + nulls], facts_schema)
+    cal = build_calendar(spark)
+    got = {(r.table_name, r.rule): r.violations for r in integrity_counts(dim, facts, landing, cal).collect()}
+    assert len(got) == 20
+    assert got[("dimension", "pk_stock_id")] == 2 and got[("dimension", "uq_symbol")] == 0
+    assert got[("dimension", "nn_symbol")] == 1 and got[("dimension", "len_name")] == 1
+    assert got[("dimension", "len_industry")] == 1 and got[("dimension", "len_ipo_date")] == 0
+    assert got[("facts", "pk_stock_price_id")] == 2 and got[("facts", "uq_stock_date")] == 2
+    assert got[("facts", "nn_stock_id")] == 1 and got[("facts", "nn_date_id")] == 0
+    assert got[("facts", "fk_stock")] == 2 and got[("facts", "fk_date")] == 1
+    assert all(v == 0 for (t, _), v in got.items() if t == "landing")
+    rules = sorted((r.stock_price_id, r.rule) for r in orphans(facts, dim, cal).collect())
+    assert rules == [(11, "fk_stock"), (12, "fk_stock"), (13, "fk_date")]
