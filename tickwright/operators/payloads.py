@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.json import canonical_json, last_wins_members, looks_like_object
+from tickwright.functions.json import canonical_json, last_wins_members, looks_like_object, use_last_wins_members
 from tickwright.functions.text import parse_decimal, parse_iso_date, parse_whole_number
 from tickwright.schemas import BAR_SCHEMA, META, PAYLOAD_SCHEMA, SERIES
 
@@ -45,15 +45,12 @@ def with_content_hash(df: DataFrame, body: str = "body", out: str = "data_hash")
     ``is_json`` is true when the body parses as JSON; the hash is taken over its canonical
     text then, over the raw text otherwise.
     """
-    with last_wins_members(df.sparkSession):
-        canonical = canonical_json(F.col(body))
-        hashed = df.withColumns({
-            "_canonical": canonical,
-        })
-        return (hashed
-                .withColumns({out: F.sha2(F.coalesce(F.col("_canonical"), F.col(body)), 256),
-                              "is_json": F.col("_canonical").isNotNull()})
-                .drop("_canonical"))
+    use_last_wins_members(df.sparkSession)
+    hashed = df.withColumn("_canonical", canonical_json(F.col(body)))
+    return (hashed
+            .withColumns({out: F.sha2(F.coalesce(F.col("_canonical"), F.col(body)), 256),
+                          "is_json": F.col("_canonical").isNotNull()})
+            .drop("_canonical"))
 
 
 def payload_hashes(responses: DataFrame) -> DataFrame:
