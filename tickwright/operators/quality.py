@@ -75,8 +75,20 @@ def _key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
 
 
+def _stacked(table: str, counts: DataFrame) -> DataFrame:
+    """One (table_name, rule, violations) row per column of a one-row count frame."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("rule"), F.col(c).cast("bigint").alias("violations"))
+                      for c in counts.columns])
+    return counts.select(F.explode(pairs).alias("r")).select(
+        F.lit(table).alias("table_name"), "r.rule", "r.violations")
+
+
 def integrity_counts(dimension: DataFrame, facts: DataFrame, landing: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Violation count per (table_name, rule); every rule listed, zeros included."""
+    """Violation count per (table_name, rule); every rule listed, zeros included.
+
+    NULL and length rules of a table share one aggregate; key rules need a grouping and
+    foreign keys an anti-join each.
+    """
     parts = []
 
     def add(table: str, rule: str, counted: DataFrame) -> None:
@@ -85,17 +97,17 @@ def integrity_counts(dimension: DataFrame, facts: DataFrame, landing: DataFrame,
 
     add("dimension", "pk_stock_id", _key_violations(dimension, ["stock_id"]))
     add("dimension", "uq_symbol", _key_violations(dimension, ["symbol"]))
-    add("dimension", "nn_symbol", dimension.agg(F.count_if(F.col("symbol").isNull()).alias("violations")))
-    for column, limit in (("name", 255), ("sector", 100), ("exchange", 50), ("industry", 50), ("ipo_date", 50)):
-        add("dimension", f"len_{column}",
-            dimension.agg(F.count_if(F.char_length(F.col(column)) > limit).alias("violations")))
+    parts.append(_stacked("dimension", dimension.agg(
+        F.count_if(F.col("symbol").isNull()).alias("nn_symbol"),
+        *[F.count_if(F.char_length(F.col(column)) > limit).alias(f"len_{column}")
+          for column, limit in TEXT_LIMITS.items()])))
     stocks = dimension.select("stock_id").where(F.col("stock_id").isNotNull()).distinct()
     days = calendar.select("date_id")
     for table, df in (("facts", facts), ("landing", landing)):
         add(table, "pk_stock_price_id", _key_violations(df, ["stock_price_id"]))
         add(table, "uq_stock_date", _key_violations(df, ["stock_id", "date_id"]))
-        add(table, "nn_stock_id", df.agg(F.count_if(F.col("stock_id").isNull()).alias("violations")))
-        add(table, "nn_date_id", df.agg(F.count_if(F.col("date_id").isNull()).alias("violations")))
+        parts.append(_stacked(table, df.agg(F.count_if(F.col("stock_id").isNull()).alias("nn_stock_id"),
+                                            F.count_if(F.col("date_id").isNull()).alias("nn_date_id"))))
         add(table, "fk_stock", df.select("stock_id").join(stocks, "stock_id", "left_anti")
             .agg(F.count("*").alias("violations")))
         add(table, "fk_date", df.select("date_id").join(F.broadcast(days), "date_id", "left_anti")
