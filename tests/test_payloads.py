@@ -100,3 +100,21 @@ def test_reject_payload_reasons(spark, any_dir):
         elif len(series) == 0:
             want[r["response_id"]] = "empty_series"
     assert got == want
+
+
+def test_payload_headers_match_model(spark, any_dir):
+    want = []
+    for r in model.distinct_by_id(_rows(any_dir)):
+        obj = model.object_body(r["body"])
+        if obj is None or "Meta Data" not in obj or not isinstance(obj.get("Meta Data"), model.Pairs):
+            continue
+        meta = obj.get("Meta Data")
+        series = obj.get("Time Series (Daily)")
+        keys = [k for k, _ in series] if isinstance(series, model.Pairs) else []
+        dates = [d for d in (model.iso_date(k) for k in keys) if d is not None]
+        want.append((r["response_id"],) + tuple(model.as_text(meta.get(f)) for f in (
+            "1. Information", "2. Symbol", "3. Last Refreshed", "4. Output Size", "5. Time Zone"))
+            + (len(keys), len(dates), min(dates) if dates else None, max(dates) if dates else None))
+    got = [(r.response_id, r.information, r.symbol, r.last_refreshed, r.output_size, r.time_zone, r.entry_count,
+            r.valid_dates, r.oldest_date, r.newest_date) for r in jobs.payload_headers(spark, any_dir).collect()]
+    assert sorted(got) == sorted(want)
