@@ -302,3 +302,22 @@ def test_key_lookup_and_valid_facts_match_model(spark, any_dir):
             facts.append((s, d, stock[s], did, o, h, low, c, v, avg, pc, pcp, vol, vwap, bull, bear, ret))
     assert_same_rows([tuple(r) for r in jobs.key_lookup(spark, any_dir).collect()], keys, 2)
     assert_same_rows([tuple(r) for r in jobs.valid_facts(spark, any_dir).collect()], facts, 2)
+
+
+def test_lengths_and_orphan_symbols_match_model(spark, any_dir):
+    dim = {r.symbol: r for r in jobs.stage_profiles(spark, any_dir).collect()}
+    limits = {"name": 255, "sector": 100, "exchange": 50, "industry": 50, "ipo_date": 50}
+    want = [(s, c, len(getattr(r, c)), n) for s, r in dim.items() for c, n in limits.items()
+            if getattr(r, c) is not None and len(getattr(r, c)) > n]
+    assert_same_rows([tuple(r) for r in jobs.text_length_violations(spark, any_dir).collect()], want, 2)
+
+    latest = model.latest_bars(_read(any_dir, "price_responses"))
+    asked = {r["request_symbol"] for r in _read(any_dir, "overview_responses")}
+    spans = {}
+    for s, d in latest:
+        if s in dim:
+            continue
+        n, lo, hi = spans.get(s, (0, d, d))
+        spans[s] = (n + 1, min(lo, d), max(hi, d))
+    want = [(s, n, lo, hi, s in asked) for s, (n, lo, hi) in spans.items()]
+    assert_same_rows([tuple(r) for r in jobs.orphan_symbols(spark, any_dir).collect()], want, 1)
