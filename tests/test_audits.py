@@ -321,3 +321,20 @@ def test_lengths_and_orphan_symbols_match_model(spark, any_dir):
         spans[s] = (n + 1, min(lo, d), max(hi, d))
     want = [(s, n, lo, hi, s in asked) for s, (n, lo, hi) in spans.items()]
     assert_same_rows([tuple(r) for r in jobs.orphan_symbols(spark, any_dir).collect()], want, 1)
+
+
+def test_profile_drift_matches_model(spark, any_dir):
+    dim = {r.symbol: r for r in jobs.stage_profiles(spark, any_dir).collect()}
+    overview = {r["response_id"]: r for r in _read(any_dir, "overview_responses")}
+    fields = ("name", "sector", "industry", "exchange", "ipo_date", "is_active")
+    want = []
+    for rid, b in model.profile_blend(_read(any_dir, "overview_responses"), _read(any_dir, "profile_responses")).items():
+        row = dim.get(b[0])
+        if row is None:
+            continue
+        changed = [f for f, v in zip(fields, b[1:]) if getattr(row, f) != v]
+        if changed:
+            want.append((b[0], rid, _utc(overview[rid]["fetched_at"]), changed))
+    got = [(r.symbol, r.overview_response_id, r.fetched_at, list(r.changed_fields))
+           for r in jobs.profile_drift(spark, any_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
