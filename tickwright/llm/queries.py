@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.llm.near_duplicates import near_duplicate_groups
 from tickwright.llm.packing import pack
 from tickwright.llm.token_counts import with_token_counts
 
@@ -28,3 +29,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     counted = with_token_counts(_table(spark, data_dir, "documents"), vocabulary())
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: 3-word shingles, 3 bits apart."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, distance=3)
