@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickwright.llm.exact_duplicates import deduplicate_table
 from tickwright.llm.near_duplicates import near_duplicate_groups
 from tickwright.llm.packing import pack
 from tickwright.llm.token_counts import with_token_counts
+from tickwright.streaming.sources import response_stream
 
 
 def vocabulary(name: str = "byte_bpe_50k.json") -> str:
@@ -34,3 +37,19 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, 3 bits apart."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, distance=3)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group size and surviving row of every document, texts compared without regard to A-Z case."""
+    documents = _table(spark, data_dir, "documents")
+    stream = response_stream(spark, data_dir, "documents")
+    return deduplicate_table(spark, documents, stream).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+EXACT_COPIES_SQL = """
+WITH d AS (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t FROM documents)
+SELECT doc_id, max(doc_id) OVER (PARTITION BY t) AS keep_id, count(*) OVER (PARTITION BY t) AS group_size,
+       doc_id = max(doc_id) OVER (PARTITION BY t) AS kept, sha256(t) AS text_sha256
+FROM d
+"""
