@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.llm.decontamination import benchmark_hits
 from tickwright.llm.exact_duplicates import deduplicate_table
 from tickwright.llm.near_duplicates import near_duplicate_groups
 from tickwright.llm.packing import pack
@@ -53,3 +54,12 @@ SELECT doc_id, max(doc_id) OVER (PARTITION BY t) AS keep_id, count(*) OVER (PART
        doc_id = max(doc_id) OVER (PARTITION BY t) AS kept, sha256(t) AS text_sha256
 FROM d
 """
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and items of the benchmark found in every document, by windows of ten words."""
+    found = F.col("found")
+    return (_table(spark, data_dir, "documents")
+            .select("doc_id", benchmark_hits(F.col("text"), _table(spark, data_dir, "benchmark")).alias("found"))
+            .select("doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"), F.size(found["items"]).cast("long").alias("n_items"),
+                    F.sha2(F.array_join(found["items"], ","), 256).alias("items_sha256"), (found["n_hit"] > 0).alias("contaminated")))
