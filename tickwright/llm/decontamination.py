@@ -15,43 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickwright.llm.arrow_text import text_slices
+from tickwright.llm.arrow_text import text_slices, word_hashes, words_of
 from tickwright.llm.fm_index import FMIndex
 
-# ASCII digits and letters and all other characters from U+0080 make words; A-Z is lowered.
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-IN_WORD = np.zeros(256, bool)
-IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
-HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
 FOUND = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<start: int, end: int>>>"
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lowered bytes, and where words start and end; no word crosses a text boundary."""
-    data = LOWER[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    inside = np.concatenate([[False], IN_WORD[data], [False]])
-    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
-    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    return data, starts, ends
-
-
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
-    """A 64-bit hash of every word; words longer than ``longest`` bytes get zero."""
-    size = ends - starts
-    hashes = size.astype(np.uint64)
-    live = np.flatnonzero(size <= longest)
-    hashes[size > longest] = 0
-    for k in range(longest):
-        live = live[size[live] > k]
-        mixed = (hashes[live] ^ data[starts[live] + k]) * HASH_FACTOR
-        hashes[live] = mixed ^ mixed >> np.uint64(29)
-    return hashes
-
-
 class Phrases:
     """The distinct windows of one block of benchmark items, as rows of word numbers."""
 
@@ -59,9 +28,9 @@ class Phrases:
         texts = pa.array([t for _, t in items], pa.large_string())
         self.items = [i for i, _ in items]
         data, offsets = next(((d, o) for _, d, o in text_slices(texts, 1 << 62)), (np.zeros(0, np.uint8), np.zeros(1, np.int64)))
-        data, starts, ends = _words(data, offsets)
+        data, starts, ends = words_of(data, offsets)
         self.longest = int((ends - starts).max(initial=0))
-        hashes = _hashes(data, starts, ends, self.longest)
+        hashes = word_hashes(data, starts, ends, self.longest)
         self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
         rows: dict[tuple[int, ...], set[int]] = {}
         first = np.searchsorted(starts, offsets)
@@ -80,7 +49,7 @@ class Phrases:
         none = np.zeros(0, np.int64), np.zeros(0, np.int64)
         if not len(self.lengths) or not len(starts):
             return none
-        hashes = _hashes(data, starts, ends, self.longest)
+        hashes = word_hashes(data, starts, ends, self.longest)
         at = np.searchsorted(self.vocabulary, hashes)
         at[at == len(self.vocabulary)] = 0
         known = self.vocabulary[at] == hashes
@@ -107,7 +76,7 @@ class Phrases:
 def _search(texts: pa.Array, blocks: list[Phrases]) -> pa.Array:
     n_words, n_hit, items, spans = [], [], [], []
     for _, raw, offsets in text_slices(texts):
-        data, starts, ends = _words(raw, offsets)
+        data, starts, ends = words_of(raw, offsets)
         count = len(offsets) - 1
         owner = np.searchsorted(offsets, starts, "right") - 1
         marks = np.zeros(len(starts) + 1, np.int64)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.llm import language, secrets, toxicity
 from tickwright.llm.decontamination import benchmark_hits
 from tickwright.llm.exact_duplicates import deduplicate_table
 from tickwright.llm.near_duplicates import near_duplicate_groups
@@ -63,3 +64,47 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", benchmark_hits(F.col("text"), _table(spark, data_dir, "benchmark")).alias("found"))
             .select("doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"), F.size(found["items"]).cast("long").alias("n_items"),
                     F.sha2(F.array_join(found["items"], ","), 256).alias("items_sha256"), (found["n_hit"] > 0).alias("contaminated")))
+
+
+def _held_out() -> Column:
+    """The fifth of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, data_dir, "documents")
+    trees = language.train(documents.where(~_held_out()))
+    found = language.predicted_language(F.col("text"), trees)
+    return (documents.select("doc_id", _held_out().alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known patterns, and all spans found."""
+    documents = _table(spark, data_dir, "documents")
+    found = documents.select("doc_id", secrets.secret_spans(F.col("text"), secrets.train(documents)).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def many(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", many("assign").alias("n_assign"), many("access").alias("n_access"), many("hex").alias("n_hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def toxic_examples(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.Examples:
+    """Labelled examples among the given documents, without the held-out fifth."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    known = documents.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.train(documents, known)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by its nearest labelled examples."""
+    documents = _table(spark, data_dir, "documents")
+    found = toxicity.toxicity(F.col("text"), toxic_examples(spark, documents, data_dir))
+    return (documents.select("doc_id", _held_out().alias("held_out"), found["score"].alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
