@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import language, secrets, toxicity
+from tickwright.llm.boilerplate_lines import without_shared_lines
 from tickwright.llm.decontamination import benchmark_hits
 from tickwright.llm.exact_duplicates import deduplicate_table
 from tickwright.llm.near_duplicates import near_duplicate_groups
 from tickwright.llm.packing import pack
+from tickwright.llm.page_text import main_text
 from tickwright.llm.token_counts import with_token_counts
 from tickwright.streaming.sources import response_stream
 
@@ -108,3 +110,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     found = toxicity.toxicity(F.col("text"), toxic_examples(spark, documents, data_dir))
     return (documents.select("doc_id", _held_out().alias("held_out"), found["score"].alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share, and how many it lost."""
+    return without_shared_lines(_table(spark, data_dir, "documents"), removed="n_removed").select("doc_id", "text", "n_removed")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = main_text(_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

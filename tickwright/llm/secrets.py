@@ -58,7 +58,8 @@ def train(rows: DataFrame, key: str = "doc_id", text: str = "text", sample_texts
 
     Fits on about ``sample_texts`` whole texts; the pairs are counted in the cluster. Half of
     the random model is the uniform string over all symbols, because the patterns know only
-    some alphabets; the ordinary model starts from one count per pair.
+    some alphabets. Where the ordinary model has seen few pairs, it falls back on how common
+    each character is.
     """
     sample = bounded_sample(rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(1).alias("all")), "all", "key", sample_texts)
 
@@ -76,7 +77,8 @@ def train(rows: DataFrame, key: str = "doc_id", text: str = "text", sample_texts
     for r in sample.select("text").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times")).collect():
         counts[r[0]] = r[1]
     ordinary, random = counts.reshape(2, len(SYMBOLS) + 1, len(SYMBOLS))
-    ordinary = (ordinary + 1) / (ordinary + 1).sum(axis=1, keepdims=True)
+    common = (ordinary.sum(axis=0) + 1) / (ordinary.sum() + len(SYMBOLS))
+    ordinary = (ordinary + 5 * common) / (ordinary.sum(axis=1, keepdims=True) + 5)
     uniform = 1 / len(SYMBOLS)
     random = (uniform + (random + uniform) / (random.sum(axis=1, keepdims=True) + 1)) / 2
     return np.log(random / ordinary).ravel()

@@ -3,7 +3,10 @@
 A text is compared with labelled example texts by the cosine of their TF-IDF vectors, and
 the closest ones vote, weighted by similarity. Which terms count is learned from the labels:
 only terms whose presence goes with a label beyond chance are kept, because most words of a
-long text say nothing about it. The examples sit in an inverted index whose postings are cut
+long text say nothing about it. Two more dimensions put single words in proportion: how many
+toxic-leaning terms a text holds in all, and a constant. One such word by chance then leaves
+a text near the clean examples, several different ones bring it near toxic examples even if
+those use other words. The examples sit in an inverted index whose postings are cut
 into blocks with the largest weight noted for each. A query first adds up those maxima,
 which bounds every similarity in a block, and opens blocks from the highest bound down until
 no other can hold a nearer example. The result is exact.
@@ -23,6 +26,7 @@ from tickwright.llm.samples import bounded_sample
 
 LONGEST_TERM = 32
 BLOCK = 64
+HITS_WEIGHT, CONSTANT_WEIGHT = 10.0, 10.0
 SCORED = "struct<score: double, examples: array<struct<id: string, label: int, similarity: double>>>"
 
 EVIDENCE = pa.list_(pa.struct([("id", pa.string()), ("label", pa.int32()), ("similarity", pa.float64())]))
@@ -45,35 +49,39 @@ def term_counts(texts: pa.Array, terms: np.ndarray | None = None) -> Iterator[tu
         yield first, rows[new], hashes[new], np.diff(np.append(new, len(rows)))
 
 
-def telling_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, least_chi2: float = 40.0, least_texts: int = 5) -> np.ndarray:
-    """Sorted terms whose presence in a text depends on its label, by the chi-squared test."""
+def telling_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, least_chi2: float = 40.0,
+                  least_texts: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted terms whose presence in a text depends on its label (chi-squared test), and which lean toxic."""
     found, place = np.unique(terms, return_inverse=True)
     total, toxic = len(labels), int(labels.sum())
     a = np.bincount(place, labels[rows], len(found))
     n = np.bincount(place, minlength=len(found))
     with np.errstate(divide="ignore", invalid="ignore"):
         chi2 = total * (a * total - n * toxic) ** 2 / (n * (total - n) * float(toxic * (total - toxic)))
-    return found[(n >= least_texts) & (np.nan_to_num(chi2) >= least_chi2)]
+    kept = (n >= least_texts) & (np.nan_to_num(chi2) >= least_chi2)
+    return found[kept], (a * total > n * toxic)[kept]
 
 
 class Examples:
     """Labelled examples in a block-max inverted index."""
 
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: list[str], labels: np.ndarray, weights: np.ndarray, vectors: np.ndarray):
-        self.terms, self.idf = terms, idf
-        vectors = self._unit(vectors)
+    def __init__(self, terms: np.ndarray, toxic: np.ndarray, idf: np.ndarray, ids: list[str], labels: np.ndarray, weights: np.ndarray,
+                 counts: np.ndarray):
+        self.terms, self.toxic, self.idf = terms, toxic, idf
+        vectors = self._unit(counts)
         # Examples with the same strongest term lie together, which keeps most block maxima low.
-        order = np.lexsort((-vectors.max(axis=1, initial=0), vectors.argmax(axis=1) if len(terms) else np.zeros(len(ids))))
+        order = np.lexsort((-vectors.max(axis=1, initial=0), vectors.argmax(axis=1)))
         self.ids, self.labels, self.weights = [ids[i] for i in order], labels[order], weights[order]
         vectors = vectors[order]
         self.starts = np.arange(0, len(ids), BLOCK)
         self.postings = [(vectors[s:s + BLOCK].nonzero(), vectors[s:s + BLOCK][vectors[s:s + BLOCK].nonzero()]) for s in self.starts]
-        self.maxima = np.array([vectors[s:s + BLOCK].max(axis=0) for s in self.starts]).reshape(len(self.starts), len(terms))
-        self.empty = np.flatnonzero(~vectors.any(axis=1)) if len(terms) else np.arange(len(ids))
+        self.maxima = np.array([vectors[s:s + BLOCK].max(axis=0) for s in self.starts]).reshape(len(self.starts), len(terms) + 2)
+        self.empty = np.flatnonzero(~counts[order].any(axis=1))
         self.prior = float((self.labels * self.weights).sum() / self.weights.sum()) if len(ids) else 0.0
 
     def _unit(self, counts: np.ndarray) -> np.ndarray:
-        weights = np.log1p(counts) * self.idf
+        hits = np.log1p(counts[:, self.toxic].sum(axis=1)) * HITS_WEIGHT
+        weights = np.column_stack([np.log1p(counts) * self.idf, hits, np.full(len(counts), CONSTANT_WEIGHT)])
         return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
 
     def nearest(self, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +131,7 @@ def train(documents: DataFrame, labelled: DataFrame, key: str = "doc_id", text:
     texts = pa.array(list(seen), pa.large_string())
     ids, labels, weights = [v[0] for v in seen.values()], np.array([v[1] for v in seen.values()], np.int64), np.array([v[2] for v in seen.values()])
     parts = [(first + rows, terms) for first, rows, terms, _ in term_counts(texts)]
-    terms = telling_terms(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]), labels) if parts else np.zeros(0, np.uint64)
+    terms, toxic = telling_terms(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]), labels) if parts else (np.zeros(0, np.uint64), np.zeros(0, bool))
     vectors = np.zeros((len(ids), len(terms)))
     for first, rows, places, counts in term_counts(texts, terms):
         vectors[first + rows, places.astype(np.int64)] = counts
@@ -138,7 +146,7 @@ def train(documents: DataFrame, labelled: DataFrame, key: str = "doc_id", text:
 
     common = dict(documents.select(text).mapInArrow(holders, "term long, texts long").groupBy("term").agg(F.sum("texts")).collect())
     holding = np.array([common.get(i, 0) for i in range(len(terms))], float)
-    return Examples(terms, np.log((1 + common.get(-1, 0)) / (1 + holding)) + 1e-3, ids, labels, weights, vectors)
+    return Examples(terms, toxic, np.log((1 + common.get(-1, 0)) / (1 + holding)) + 1e-3, ids, labels, weights, vectors)
 
 
 def toxicity(text: Column, examples: Examples, k: int = 15) -> Column:
