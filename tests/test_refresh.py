@@ -1,8 +1,10 @@
-"""Laws of the refresh, loads, rebuild, merge, replay and streaming jobs on the landed tables."""
+"""Laws of the refresh, loads, rebuild, merge and streaming jobs on the landed tables."""
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -37,7 +39,7 @@ def test_refresh_keeps_old_facts_and_adds_each_key_once(spark, any_dir):
     facts = jobs.daily_refresh(spark, any_dir)
     old = spark.read.parquet(f"{any_dir}/fact_prices.parquet")
     assert facts.count() == facts.select("stock_id", "date_id").distinct().count()
-    assert facts.select(*FACT_COLUMNS).join(old, list(FACT_COLUMNS), "left_semi").count() >= 0
+    assert facts.count() > old.count()
     kept = old.join(facts.select(*FACT_COLUMNS), ["stock_price_id"], "left_anti")
     assert kept.count() == 0
     assert old.select(*FACT_COLUMNS).exceptAll(facts.select(*FACT_COLUMNS)).where(
@@ -106,25 +108,68 @@ def test_streaming_batches_do_not_change_the_result(spark, odd, tmp_path):
     assert_same_rows(_rows(latest, cols), _rows(pl.latest_bars(inputs.price), cols), 2)
 
 
-def test_replay_matches_day_by_day_runs(spark, odd):
-    """The set-wise replay equals literal daily runs over the first weeks of the history."""
-    inputs = RefreshInputs.read(spark, odd)
-    first = inputs.last_fetch().replace(year=2024, month=1, day=1, hour=0, minute=0, second=0, microsecond=0)
-    end = first + dt.timedelta(days=21)
-    span = RefreshInputs(inputs.price.where(F.col("fetched_at") < end),
-                         inputs.overview.where(F.col("fetched_at") < end),
-                         inputs.profile.where(F.col("fetched_at") < end), inputs.stock_dim, inputs.fact_prices)
-    store = new_store(spark, span, "replay-loop")
-    day = span.price.agg(F.min("fetched_at")).first()[0].date()
-    last = span.last_fetch().date()
-    facts = None
-    while day <= last:
-        cut = dt.datetime.combine(day, dt.time(23, 59, 59, 999999), tzinfo=dt.timezone.utc)
-        try:
-            facts = run_refresh(store, span, cut)
-        except RuntimeError:
-            pass
-        day += dt.timedelta(days=1)
-    got = rv.replay_daily_runs(span)
-    cols = ["symbol", "date_id", *FACT_COLUMNS[3:]]
-    assert_same_rows(_rows(got, cols), _rows(facts, cols), 2)
+class Stopped(Exception):
+    pass
+
+
+class StoppingStore(TableStore):
+    """A store whose process ends right after a given number of writes."""
+
+    left = 10**9
+
+    def _count(self):
+        self.left -= 1
+        if self.left <= 0:
+            raise Stopped
+
+    def append(self, *args, **kwargs):
+        label = super().append(*args, **kwargs)
+        self._count()
+        return label
+
+    def overwrite(self, *args, **kwargs):
+        super().overwrite(*args, **kwargs)
+        self._count()
+
+
+def test_a_stopped_run_started_again_loses_nothing(spark, tmp_path):
+    """Stop the second daily run after each of its writes, run it again, compare every table."""
+    inputs = RefreshInputs.read(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    half = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    end = inputs.last_fetch().astimezone(dt.timezone.utc)
+    first = new_store(spark, inputs, "stop")
+    first.root = str(tmp_path / "first")
+    run_refresh(first, inputs, half)
+
+    def outcome(store):
+        rejects = store.read("rejects/bars")
+        assert rejects.count() == rejects.distinct().count()
+        return [rv.fingerprint(x) for x in (store.read_whole("landing"), store.read("facts").drop("stock_price_id"),
+                                            rejects, store.read("rejects/payloads"), store.read("dimension"))]
+
+    def copy(name, writes=10**9):
+        shutil.copytree(first.root, tmp_path / name)
+        store = StoppingStore(spark, str(tmp_path / name), first.bases)
+        store.left = writes
+        return store
+
+    whole = copy("whole")
+    run_refresh(whole, inputs, end)
+    want, writes = outcome(whole), 10**9 - whole.left
+    assert writes > 8
+    for n in range(1, writes):
+        store = copy(f"stop{n}", n)
+        with pytest.raises(Stopped):
+            run_refresh(store, inputs, end)
+        store.left = 10**9
+        run_refresh(store, inputs, end)
+        assert outcome(store) == want, f"stopped after write {n}"
+
+
+def test_a_rebuild_replaces_the_facts_of_the_store(spark, tmp_path):
+    inputs = RefreshInputs.read(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    store = new_store(spark, inputs, "rebuild")
+    run_refresh(store, inputs)
+    rebuilt = rv.full_rebuild(store, inputs)
+    assert rv.fingerprint(store.read("facts").select(*FACT_COLUMNS)) == rv.fingerprint(rebuilt.select(*FACT_COLUMNS))
+    assert run_refresh(store, inputs).count() == rebuilt.count()

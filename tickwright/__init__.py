@@ -9,7 +9,7 @@ Modules:
     functions   column expressions: numeral parsing, JSON canonical form, metrics, calendar parts
     sources     table readers, JDBC source and sink, the vendor fetch job, table writers
     operators   DataFrame -> DataFrame steps: payload parsing, windows, loads, checks, analytics
-    plans       the composed jobs: transform, daily refresh, warehouse load, rebuilds, replays
+    plans       the composed jobs: transform, daily refresh, warehouse load, rebuilds
     streaming   the same jobs driven by Structured Streaming micro-batches
     jobs        one function per named query, taking (spark, data_dir)
 """

@@ -41,12 +41,35 @@ def looks_like_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
+def parsed_json(text: Column) -> Column:
+    """The text as a VARIANT, NULL unless the whole text is one JSON value.
+
+    The parser ignores whatever follows the first value. Inside brackets that text is an
+    error, or a second element. Only a text that closes the bracket itself could still slip
+    through, so one with a ``]`` must parse as an object member too.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    whole = F.try_variant_get(listed, "$[1]", "variant").isNull() & (~F.contains(text, F.lit("]")) | member.isNotNull())
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def canonical_json(text: Column) -> Column:
     """Canonical text of a JSON body (sorted members, no white space), NULL if it does not parse.
 
     Sessions that use it must read members last-wins (``use_last_wins_members``).
     """
-    return F.to_json(F.try_parse_json(text))
+    return F.to_json(parsed_json(text))
+
+
+def hash_of(canonical: Column, text: Column) -> Column:
+    """SHA-256 of a canonical text, or of the raw text when that is NULL.
+
+    VARIANT rounds numbers of more than 38 digits, so the digits of such numbers are hashed
+    as well, in an order that does not depend on where they stand.
+    """
+    long_numbers = F.array_join(F.array_sort(F.regexp_extract_all(text, F.lit(r"[0-9][0-9.]{38,}"), F.lit(0))), " ")
+    return F.sha2(F.coalesce(F.concat(canonical, long_numbers), text), 256)
 
 
 def content_hash(text: Column) -> Column:
@@ -55,4 +78,4 @@ def content_hash(text: Column) -> Column:
     A body that is not JSON never shares a hash with one that is: a canonical text is
     itself valid JSON, so it cannot equal the raw text of an unparseable body.
     """
-    return F.sha2(F.coalesce(canonical_json(text), text), 256)
+    return hash_of(canonical_json(text), text)

@@ -125,13 +125,11 @@ def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the calendar dimension, check the facts' date keys against it, return it."""
+    """Write the calendar dimension and any fact date keys it lacks; returns the calendar."""
     store = TableStore(spark, new_run_dir(spark, "calendar"))
     store.overwrite("dim_date", build_calendar(spark))
     cal = store.read_whole("dim_date")
-    missing = missing_calendar_keys(read_table(spark, data_dir, "fact_prices"), cal).count()
-    if missing:
-        raise ValueError(f"{missing} fact date keys have no calendar row")
+    store.append("unknown_fact_dates", missing_calendar_keys(read_table(spark, data_dir, "fact_prices"), cal))
     return cal
 
 
@@ -497,12 +495,6 @@ def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.landing_merge(new_store(spark, inputs, "landing-merge"), inputs, cut)
 
 
-def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts after replaying one daily run per UTC day over the whole fetch history."""
-    return rv.replay_daily_runs(RefreshInputs.read(spark, data_dir))
-
-
-# --- streaming -------------------------------------------------------------------------------
 
 def streaming_stage_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage daily-price responses from the response table read as a stream."""

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.metrics import percent_change
-from tickwright.operators.joins import lookup_join
 from tickwright.schemas import FACT_COLUMNS
 
 STAR_STOCK_COLUMNS = ("symbol", "name", "sector", "exchange", "industry")
@@ -35,7 +34,7 @@ def star_view(facts: DataFrame, dimension: DataFrame, calendar: DataFrame) -> Da
     """
     stocks = dimension.select("stock_id", *STAR_STOCK_COLUMNS)
     days = calendar.select("date_id", *STAR_DAY_COLUMNS)
-    joined = lookup_join(facts.select(*FACT_COLUMNS[1:]), stocks, "stock_id", "inner")
+    joined = facts.select(*FACT_COLUMNS[1:]).join(stocks, "stock_id")
     joined = joined.join(F.broadcast(days), "date_id", "inner")
     return joined.select(*STAR_STOCK_COLUMNS, *STAR_DAY_COLUMNS, *FACT_COLUMNS[1:])
 

@@ -84,9 +84,13 @@ def series_gaps(latest: DataFrame) -> DataFrame:
     """Weekdays missing between a symbol's first and last bar, each with its gap's bounds.
 
     A gap lies between two consecutive bars, so only gaps are expanded, never whole series.
+    A weekend bar inside the series does not split a gap.
     """
-    nxt = F.lead("date").over(Window.partitionBy("symbol").orderBy("date"))
-    pairs = latest.select("symbol", "date").withColumn("next_date", nxt).where(
+    series = Window.partitionBy("symbol")
+    nxt = F.lead("date").over(series.orderBy("date"))
+    bars = (latest.select("symbol", "date", F.min("date").over(series).alias("_first"), F.max("date").over(series).alias("_last"))
+            .where((F.weekday("date") < 5) | F.col("date").isin(F.col("_first"), F.col("_last"))))
+    pairs = bars.select("symbol", "date").withColumn("next_date", nxt).where(
         F.col("next_date").isNotNull() & (F.datediff("next_date", "date") > 1))
     days = F.filter(F.sequence(F.date_add("date", 1), F.date_sub("next_date", 1)),
                     lambda d: F.weekday(d) < 5)

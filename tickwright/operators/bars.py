@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.calendar import date_id, in_calendar
 from tickwright.functions.metrics import bar_metrics, percent_change
-from tickwright.operators.joins import lookup_join
 from tickwright.schemas import CALENDAR_END, CALENDAR_START, MOVING_AVERAGE_BARS
 
 
@@ -46,5 +45,5 @@ def with_keys(bars: DataFrame, dimension: DataFrame, start: str = CALENDAR_START
     calendar range); NULL where there is no match. No bar is dropped or repeated, provided
     the dimension's symbols are unique (``assert_unique`` checks that before loads)."""
     stocks = dimension.select("symbol", "stock_id")
-    keyed = lookup_join(bars, stocks, "symbol", "left")
+    keyed = bars.join(stocks, "symbol", "left")
     return keyed.withColumn("date_id", F.when(in_calendar(F.col("date"), start, end), date_id(F.col("date"))))

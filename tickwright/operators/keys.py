@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from tickwright.session import shared_root
 
 
-def dense_sequence(df: DataFrame, order_by: list[str], start: int, out: str, partitions: int = 16) -> DataFrame:
+def dense_sequence(df: DataFrame, order_by: list[str], start: int, out: str) -> DataFrame:
     """Number the rows start, start+1, ... in ``order_by`` order, without one-task sorting.
 
     The rows are range-partitioned on the order columns; the driver receives only one
-    count per partition (bounded by ``partitions``), turns them into offsets, and each
+    count per shuffle partition, turns them into offsets, and each
     partition numbers its own rows. Equal inputs give equal numbers, whatever the
     partition boundaries turned out to be.
     """
     # The partition number is materialised (reliable checkpoint in the shared folder) so the
     # counts and the numbering see the same assignment of rows to partitions.
     shared_root(df.sparkSession)
-    ranged = (df.repartitionByRange(partitions, *order_by)
+    ranged = (df.repartitionByRange(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect())

@@ -18,22 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.json import canonical_json, last_wins_members, looks_like_object, use_last_wins_members
+from tickwright.functions.json import canonical_json, hash_of, last_wins_members, looks_like_object, parsed_json, use_last_wins_members
 from tickwright.functions.text import parse_decimal, parse_iso_date, parse_whole_number
 from tickwright.schemas import BAR_SCHEMA, META, PAYLOAD_SCHEMA, SERIES
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism when the scan gives fewer partitions.
-
-    Parsing and hashing bodies is CPU-bound; a few large files (or one) would otherwise
-    parse in a few tasks. A scan that already has enough partitions is left as it is, so
-    on a large table this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; replayed copies carry identical values."""
     return responses.dropDuplicates(["response_id"])
@@ -48,7 +37,7 @@ def with_content_hash(df: DataFrame, body: str = "body", out: str = "data_hash")
     use_last_wins_members(df.sparkSession)
     hashed = df.withColumn("_canonical", canonical_json(F.col(body)))
     return (hashed
-            .withColumns({out: F.sha2(F.coalesce(F.col("_canonical"), F.col(body)), 256),
+            .withColumns({out: hash_of(F.col("_canonical"), F.col(body)),
                           "is_json": F.col("_canonical").isNotNull()})
             .drop("_canonical"))
 
@@ -67,7 +56,7 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
     are (fetched_at, response_id) picks the first delivery; partial aggregation keeps only
     one copy of each content per map task before the shuffle.
     """
-    hashed = with_content_hash(spread(responses.where(F.col("body").isNotNull())))
+    hashed = with_content_hash(responses.where(F.col("body").isNotNull()))
     first = (hashed.groupBy("data_hash")
              .agg(F.min(F.struct("fetched_at", "response_id", "request_symbol", "body", "is_json")).alias("d")))
     return first.select("data_hash", "d.response_id", "d.request_symbol", "d.fetched_at", "d.body", "d.is_json")
@@ -82,7 +71,7 @@ def is_json_object(body: Column) -> Column:
 
     Build DataFrames that use it inside ``last_wins_members``.
     """
-    return looks_like_object(body) & F.try_parse_json(body).isNotNull()
+    return looks_like_object(body) & parsed_json(body).isNotNull()
 
 
 def explode_entries(df: DataFrame, body: str = "body", json_flag: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.operators.joins import lookup_join
 from tickwright.schemas import TEXT_LIMITS
 
 
@@ -50,8 +49,8 @@ def orphans(facts: DataFrame, dimension: DataFrame, calendar: DataFrame) -> Data
     """Fact rows whose stock_id or date_id (NULL included) resolves to no dimension row."""
     stocks = dimension.select("stock_id").distinct().withColumn("_stock_ok", F.lit(True))
     days = calendar.select("date_id").withColumn("_date_ok", F.lit(True))
-    checked = lookup_join(lookup_join(facts.select("stock_price_id", "stock_id", "date_id"), stocks, "stock_id"),
-                          days, "date_id")
+    checked = (facts.select("stock_price_id", "stock_id", "date_id")
+               .join(stocks, "stock_id", "left").join(days, "date_id", "left"))
     rule = F.explode(F.array(F.when(F.col("_stock_ok").isNull(), F.lit("fk_stock")),
                              F.when(F.col("_date_ok").isNull(), F.lit("fk_date"))))
     return (checked.select("stock_price_id", "stock_id", "date_id", rule.alias("rule"))

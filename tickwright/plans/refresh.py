@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators.joins import lookup_join
 from tickwright.operators.keys import assert_unique
 from tickwright.operators.loads import absent_from, new_dimension_rows, new_fact_rows, new_staged_payloads, new_stocks
 from tickwright.operators.payloads import first_deliveries, parse_bars, reject_payloads
@@ -76,7 +76,7 @@ def new_store(spark: SparkSession, inputs: RefreshInputs, label: str = "warehous
 
 def facts_with_symbol(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Fact rows with the symbol of their stock (NULL when the stock is unknown)."""
-    return lookup_join(facts, dimension.select("stock_id", "symbol"), "stock_id", "left").select(
+    return facts.join(dimension.select("stock_id", "symbol"), "stock_id", "left").select(
         "symbol", *FACT_COLUMNS)
 
 
@@ -110,21 +110,13 @@ def refresh_frames(inputs: RefreshInputs, run_time, window: int = MOVING_AVERAGE
     return RefreshFrames(staged_new, staged_new, dimension, keyed, landing, warehouse_dimension, facts)
 
 
-@dataclass(frozen=True)
-class Staged:
-    """Labels of the units one staging step appended."""
-
-    payloads: str
-    stocks: str
-
-
 def payload_symbols(staged_rows: DataFrame) -> DataFrame:
     """Header symbol of each staged payload (NULL when the body has none)."""
     header = F.from_json(F.col("raw_json"), PAYLOAD_SCHEMA).getField(META).getField("2. Symbol")
     return staged_rows.select("data_hash", header.alias("symbol"))
 
 
-def stage(store: TableStore, inputs: RefreshInputs, run_time) -> Staged:
+def stage(store: TableStore, inputs: RefreshInputs, run_time) -> None:
     """Extract and stage: new payload contents, new stocks, and the rejects of the responses.
 
     Only responses no earlier run has staged are hashed: the run's new responses are
@@ -135,56 +127,70 @@ def stage(store: TableStore, inputs: RefreshInputs, run_time) -> Staged:
     fresh = inputs.price if seen is None else inputs.price.join(seen, "response_id", "left_anti")
     fresh = store.read_unit("run_input", store.append("run_input", fresh))
     staged_before = store.read("staged_payloads")
-    payload_unit = store.append("staged_payloads", new_staged_payloads(first_deliveries(fresh), staged_before))
-    store.append("payload_symbols", payload_symbols(store.read_unit("staged_payloads", payload_unit)), payload_unit)
-    store.append("rejects/payloads", reject_payloads(fresh))
+    store.append("staged_payloads", new_staged_payloads(first_deliveries(fresh), staged_before))
     for table, rows, keys in (
+            ("rejects/payloads", reject_payloads(fresh), ["response_id"]),
             ("rejects/responses", reject_responses(fresh, inputs.overview, inputs.profile), ["endpoint", "response_id"]),
             ("rejects/profiles", reject_profiles(inputs.overview, inputs.profile), ["overview_response_id"])):
         earlier = store.read(table)
         store.append(table, rows if earlier is None else absent_from(rows, earlier, keys))
     dimension = store.read("staging_dimension")
     blended = profile_blend(inputs.overview, inputs.profile)
-    stock_unit = store.append("staging_dimension", new_stocks(blended, dimension, run_time))
+    store.append("staging_dimension", new_stocks(blended, dimension, run_time))
     store.append("seen_responses", fresh.select("response_id").distinct())
-    return Staged(payload_unit, stock_unit)
 
 
-def transform(store: TableStore, window: int = MOVING_AVERAGE_BARS, staged_now: Staged | None = None) -> DataFrame:
-    """Replace the landing table from the staged payloads; write the bar rejects.
+def _not_landed(store: TableStore, table: str) -> set[str]:
+    """Units of a staging table that no finished landing version includes."""
+    landed = store.read("landed_units")
+    done = set() if landed is None else {r["unit_label"] for r in landed.where(F.col("table_name") == table).collect()}
+    return store.units(table) - done
+
 
-    The dimension's keys are checked first: with unique symbols and ids, the landing key
-    (stock_id, date_id) is unique by construction, since bars are unique per symbol and day.
+def transform(store: TableStore, window: int = MOVING_AVERAGE_BARS, whole: bool = False) -> DataFrame:
+    """Replace the landing table from the staged payloads; write the bar rejects.
 
-    Given the units this run staged, only *touched* symbols (new payloads or new dimension
-    rows) are recomputed, over their full history; every other symbol's landing rows are
-    carried over from the previous version, where they were computed from the same bars.
-    The new version is therefore exactly what a full recomputation would write.
+    Only *touched* symbols are recomputed, over their full history: those with payloads or
+    dimension rows that no landing version includes yet. Every other symbol's landing rows
+    are carried over from the previous version, where they were computed from the same bars,
+    so the new version is exactly what a full recomputation (``whole``) would write. Units
+    count as included only after landing and rejects are written; a run that starts after a
+    stop therefore picks up whatever the stopped one had staged.
     """
     dimension = store.read("staging_dimension")
     assert_unique(dimension, ["symbol"], "stock dimension")
     assert_unique(dimension, ["stock_id"], "stock dimension")
+    for unit in store.units("staged_payloads") - store.units("payload_symbols"):
+        store.append("payload_symbols", payload_symbols(store.read_unit("staged_payloads", unit)), unit)
+    pending = {table: _not_landed(store, table) for table in ("staged_payloads", "staging_dimension")}
     staged = store.read("staged_payloads")
     previous = store.read_whole("landing")
-    if staged_now is None or previous is None:
+    new_payloads = store.read_units("staged_payloads", pending["staged_payloads"])
+    if whole or previous is None:
         keyed = keyed_bars(latest_staged_bars(staged), dimension, window).checkpoint(eager=True)
-        store.overwrite("landing", landing_rows(keyed))
-        parsed_from = staged
+        landing = landing_rows(keyed)
     else:
-        new_payloads = store.read_unit("staged_payloads", staged_now.payloads)
-        touched = (store.read_unit("payload_symbols", staged_now.payloads).select("symbol")
-                   .unionByName(store.read_unit("staging_dimension", staged_now.stocks).select("symbol"))
-                   .where(F.col("symbol").isNotNull()).distinct())
+        named = [rows.select("symbol") for rows in (
+            store.read_units("payload_symbols", pending["staged_payloads"]),
+            store.read_units("staging_dimension", pending["staging_dimension"])) if rows is not None]
+        if not named:
+            return previous
+        touched = reduce(DataFrame.unionByName, named).where(F.col("symbol").isNotNull()).distinct()
         hashes = store.read("payload_symbols").join(touched, "symbol", "left_semi").select("data_hash")
         history = staged.join(hashes, "data_hash", "left_semi")
         keyed = keyed_bars(latest_staged_bars(history), dimension, window).checkpoint(eager=True)
         touched_ids = dimension.join(touched, "symbol", "left_semi").select("stock_id")
-        kept = previous.join(touched_ids, "stock_id", "left_anti").select(*FACT_COLUMNS)
-        store.overwrite("landing", kept.unionByName(landing_rows(keyed)))
-        parsed_from = new_payloads
-    parsed = parse_bars(parsed_from.select(F.col("response_id"), F.col("ingestion_timestamp").alias("fetched_at"),
-                                           F.col("raw_json").alias("body")))
-    store.append("rejects/bars", parse_rejects(parsed).unionByName(key_rejects(keyed)))
+        landing = previous.join(touched_ids, "stock_id", "left_anti").select(*FACT_COLUMNS).unionByName(landing_rows(keyed))
+    assert_unique(landing, ["stock_id", "date_id"], "landing")
+    store.overwrite("landing", landing)
+    rejects = key_rejects(keyed)
+    if new_payloads is not None:
+        rejects = rejects.unionByName(parse_rejects(parse_bars(new_payloads.select(
+            "response_id", F.col("ingestion_timestamp").alias("fetched_at"), F.col("raw_json").alias("body")))))
+    earlier = store.read("rejects/bars")
+    store.append("rejects/bars", rejects if earlier is None else rejects.subtract(earlier.select(*rejects.columns)))
+    included = [(table, unit) for table, units in pending.items() for unit in sorted(units)]
+    store.append("landed_units", store.spark.createDataFrame(included, "table_name string, unit_label string"))
     return store.read_whole("landing")
 
 
@@ -214,6 +220,6 @@ def run_refresh(store: TableStore, inputs: RefreshInputs, run_time=None,
     if run_time is None:
         run_time = inputs.last_fetch()
     cut = inputs.until(run_time)
-    staged = stage(store, cut, run_time)
-    transform(store, window, staged)
+    stage(store, cut, run_time)
+    transform(store, window)
     return warehouse_load(store, run_time)

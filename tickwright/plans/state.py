@@ -17,12 +17,17 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+# Errors of reading a folder that is missing or holds no files yet.
+NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def unit_label() -> str:
     """A new, unique label for one append (non-numeric, so it is read back as text)."""
     return "u" + uuid.uuid4().hex
@@ -49,7 +54,9 @@ class TableStore:
         """Rows appended to a table by earlier writes (all units but ``exclude``), or None."""
         try:
             df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in NO_FILES:
+                raise
             return None
         if exclude is not None:
             df = df.where(F.col("unit") != exclude)
@@ -59,6 +66,9 @@ class TableStore:
     def read(self, name: str, exclude: str | None = None) -> DataFrame | None:
         """The table: its base (if any) plus every appended unit except ``exclude``."""
         base = self.bases.get(name)
+        whole = self._complete(f"{name}_whole", "v=")
+        if whole:
+            return self._since(name, whole[-1], exclude)
         extra = self.appended(name, base.columns if base is not None else None, exclude)
         if base is None:
             return extra
@@ -66,6 +76,24 @@ class TableStore:
             return base
         return base.unionByName(extra)
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace base and units of an appended table; later appends add to the new rows.
+
+        The units that the new version covers are noted first. The note counts only once the
+        version is complete, so a stopped replacement leaves the table as it was.
+        """
+        version = version_label()
+        covered = [(version, unit) for unit in self.units(name)]
+        self.append(f"{name}_covered", self.spark.createDataFrame(covered, "version string, covered string"))
+        rows.write.parquet(f"{self.path(name)}_whole/v={version}")
+
+    def _since(self, name: str, version: str, exclude: str | None) -> DataFrame:
+        """A replaced table: its newest whole version and the units appended after it."""
+        whole = self.spark.read.parquet(f"{self.path(name)}_whole/{version}")
+        notes = self.read(f"{name}_covered").where(F.col("version") == version.removeprefix("v="))
+        later = self.read_units(name, self.units(name) - {r["covered"] for r in notes.collect()} - {exclude})
+        return whole if later is None else whole.unionByName(later.select(*whole.columns))
+
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> str:
         """Append rows as a unit; returns its label.
 
@@ -81,9 +109,9 @@ class TableStore:
         """The rows one append wrote (an empty frame when it wrote none)."""
         try:
             return self.spark.read.parquet(f"{self.path(name)}/unit={label}")
-        except AnalysisException:
+        except AnalysisException as e:
             schema = self.schemas.get((name, label))
-            if schema is None:
+            if schema is None or e.getCondition() not in NO_FILES:
                 raise
             return self.spark.createDataFrame([], schema)
 
@@ -96,7 +124,16 @@ class TableStore:
         """
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/v={version_label()}")
 
-    def _versions(self, name: str) -> list[str]:
+    def units(self, name: str) -> set[str]:
+        """Labels of the appends that finished."""
+        return {folder.removeprefix("unit=") for folder in self._complete(name, "unit=")}
+
+    def read_units(self, name: str, labels: set[str]) -> DataFrame | None:
+        """The rows of several appends, or None when there are none."""
+        rows = [self.read_unit(name, label) for label in sorted(labels)]
+        return reduce(DataFrame.unionByName, rows) if rows else None
+
+    def _complete(self, name: str, prefix: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
         base = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -105,13 +142,13 @@ class TableStore:
         done = []
         for status in fs.listStatus(base):
             folder = status.getPath()
-            if folder.getName().startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            if folder.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
                 done.append(folder.getName())
         return sorted(done)
 
     def read_whole(self, name: str) -> DataFrame | None:
         """The newest complete version of a table written with ``overwrite``."""
-        versions = self._versions(name)
+        versions = self._complete(name, "v=")
         if not versions:
             return None
         return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")

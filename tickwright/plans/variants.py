@@ -1,28 +1,19 @@
-"""Variants of the daily refresh: staging only, load only, reruns, rebuilds, merges, replays."""
+"""Variants of the daily refresh: staging only, load only, reruns, rebuilds, merges."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.calendar import date_id, in_calendar
-from tickwright.functions.metrics import bar_metrics, percent_change
-from tickwright.functions.time import utc_date
 from tickwright.operators import payloads as pl
-from tickwright.operators.audits import payload_versions
-from tickwright.operators.keys import dense_sequence
-from tickwright.operators.loads import absent_from, landing_key, new_fact_rows, new_staged_payloads
-from tickwright.operators.profiles import profile_blend
-from tickwright.operators.replay import REPLAY_SCHEMA, replay_symbol
-from tickwright.plans.refresh import (RefreshInputs, facts_with_symbol, landing_ready, run_refresh, stage,
-                                      transform, warehouse_load)
+from tickwright.operators.loads import absent_from, new_staged_payloads
+from tickwright.plans.refresh import (RefreshInputs, facts_with_symbol, landing_ready, run_refresh,
+                                      stage, transform, warehouse_load)
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import keyed_bars, landing_with_symbol, latest_staged_bars
-from tickwright.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, MOVING_AVERAGE_BARS
-from tickwright.session import ship_package
+from tickwright.schemas import FACT_COLUMNS
 
 
 def extract_and_stage(store: TableStore, inputs: RefreshInputs, run_time=None) -> DataFrame:
@@ -69,12 +60,11 @@ def full_rebuild(store: TableStore, inputs: RefreshInputs, run_time=None) -> Dat
     """
     run_time = run_time or inputs.last_fetch()
     stage(store, inputs.until(run_time), run_time)
-    landing = transform(store)
+    landing = transform(store, whole=True)
     old = absent_from(store.read("facts"), landing, ["stock_id", "date_id"])
     rebuilt = landing.select(*FACT_COLUMNS).unionByName(old.select(*FACT_COLUMNS))
-    store.overwrite("rebuilt_facts", rebuilt)
-    dimension = store.read("staging_dimension")
-    return facts_with_symbol(store.read_whole("rebuilt_facts"), dimension)
+    store.replace("facts", rebuilt)
+    return facts_with_symbol(store.read("facts"), store.read("staging_dimension"))
 
 
 def landing_merge(store: TableStore, inputs: RefreshInputs, cut) -> DataFrame:
@@ -102,71 +92,11 @@ def landing_merge(store: TableStore, inputs: RefreshInputs, cut) -> DataFrame:
     return store.read_whole("landing_v2")
 
 
-def _replay_dimension(inputs: RefreshInputs, first_day: dt.date) -> DataFrame:
-    """Symbols with their stock id and the first run day they are in the dimension."""
-    blended = profile_blend(inputs.overview, inputs.profile)
-    earliest = blended.groupBy("symbol").agg(F.min("fetched_at").alias("first_profile"))
-    unseen = absent_from(earliest, inputs.stock_dim, ["symbol"]).withColumn(
-        "join_day", utc_date(F.col("first_profile")))
-    top = inputs.stock_dim.agg(F.max("stock_id")).first()[0] or 0
-    numbered = dense_sequence(unseen, ["join_day", "symbol"], int(top) + 1, "stock_id")
-    old = inputs.stock_dim.select("symbol", "stock_id", F.lit(first_day).cast("date").alias("join_day"))
-    return old.unionByName(numbered.select("symbol", "stock_id", "join_day"))
-
-
-def replay_daily_runs(inputs: RefreshInputs, window: int = MOVING_AVERAGE_BARS,
-                      start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """The facts after one daily run per UTC day, in order, from the first to the last fetch.
-
-    Computed in one job (see ``operators.replay``): every stock-day not already loaded is
-    loaded by the run of the later of its first-delivery day and its symbol's first day in
-    the dimension, with that run's values. Returns the facts with symbol.
-    """
-    spark = inputs.price.sparkSession
-    ship_package(spark)
-    parts = [t.select(utc_date(F.col("fetched_at")).alias("d")) for t in inputs.responses()]
-    first_day, last_day = (parts[0].unionByName(parts[1]).unionByName(parts[2])
-                           .agg(F.min("d"), F.max("d")).first())
-    dimension = _replay_dimension(inputs, first_day)
-    versions = payload_versions(inputs.price).withColumn("day", utc_date(F.col("payload_time")))
-    daily = (versions.groupBy("symbol", "date", "day")
-             .agg(F.max(F.struct("payload_time", "payload_id", "open_price", "high_price", "low_price",
-                                 "close_price", "trade_volume")).alias("v"))
-             .select(F.lit("v").alias("kind"), "symbol", "date", "day",
-                     *[F.col(f"v.{c}").alias(c) for c in ("open_price", "high_price", "low_price",
-                                                          "close_price", "trade_volume")]))
-    loaded = (inputs.fact_prices.select("stock_id", "date_id").join(dimension.select("symbol", "stock_id"),
-                                                                   "stock_id")
-              .select(F.lit("f").alias("kind"), "symbol",
-                      F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("date"),
-                      F.lit(None).cast("date").alias("day"),
-                      *[F.lit(None).cast(t).alias(c) for c, t in (("open_price", "double"), ("high_price", "double"),
-                                                                   ("low_price", "double"), ("close_price", "double"),
-                                                                   ("trade_volume", "bigint"))]))
-    rows = (daily.unionByName(loaded).join(dimension, "symbol", "left")
-            .withColumn("last_day", F.lit(last_day).cast("date")))
-    lo, hi = pd.Timestamp(start).date(), pd.Timestamp(end).date()
-
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        return replay_symbol(pdf, window, lo, hi)
-
-    loaded_rows = rows.groupBy("symbol").applyInPandas(step, REPLAY_SCHEMA)
-    keyed = (loaded_rows.withColumns(bar_metrics())
-             .withColumn("daily_return", percent_change(F.col("close_price"), F.col("prev_close")))
-             .withColumn("date_id", F.when(in_calendar(F.col("date"), start, end), date_id(F.col("date"))))
-             .withColumn("stock_price_id", landing_key(F.col("stock_id"), F.col("date_id"))))
-    new = new_fact_rows(inputs.fact_prices, keyed.select(*FACT_COLUMNS))
-    facts = inputs.fact_prices.select(*FACT_COLUMNS).unionByName(new)
-    names = inputs.stock_dim.select("stock_id", "symbol").unionByName(
-        dimension.join(inputs.stock_dim.select("symbol"), "symbol", "left_anti").select("stock_id", "symbol"))
-    return facts_with_symbol(facts, names)
-
-
 def warehouse_load_job(store: TableStore, inputs: RefreshInputs, run_time=None) -> DataFrame:
     """Stage and transform, then load the warehouse only if landing holds rows."""
     run_time = run_time or inputs.last_fetch()
-    staged = stage(store, inputs.until(run_time), run_time)
-    transform(store, staged_now=staged)
+    stage(store, inputs.until(run_time), run_time)
+    transform(store)
     n, ready = landing_ready(store)
     if not ready:
         raise RuntimeError("landing table is empty; warehouse load skipped")

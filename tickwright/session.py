@@ -70,36 +70,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new folder under the shared root for one run's tables."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that run its pandas steps.
-
-    A cluster normally installs the package on every executor. When the session's shared
-    folder is a local path (local mode, tests), the package is zipped there once per
-    session and added with ``addPyFile``, so workers need no particular working folder.
-    """
-    import os
-    import zipfile
-
-    root = shared_root(spark)
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local or not os.path.isdir(local):
-        _SHIPPED.add(app)
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(local, f"tickwright-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
