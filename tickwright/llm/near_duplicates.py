@@ -23,6 +23,7 @@ from tickwright.llm.running import checkpointed
 
 HASH_SEED = 42
 BITS = 64
+ALL_BITS = (1 << BITS) - 1
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -67,49 +68,51 @@ def _blocks(distance: int) -> list[int]:
     return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def _tag(number: int, mask: int) -> int:
+    """The hidden bits of a point hold the number of their block."""
+    return number * (mask & -mask)
+
+
 def _points(distance: int) -> Column:
-    """All (block, flip) pairs to combine with a fingerprint."""
+    """All (seen, change) pairs: a point is the seen bits of a fingerprint with the change applied."""
     pairs = []
     for n, mask in enumerate(_blocks(distance)):
         free = [1 << i for i in range(BITS) if not mask >> i & 1]
         flips = [sum(c) for k in range(distance // 2 + 1) for c in combinations(free, k)]
-        pairs += [F.struct(F.lit(n).cast("byte").alias("block"), _long(BITS_ALL ^ mask).alias("seen"), _long(x).alias("flip")) for x in flips]
+        pairs += [F.struct(_long(ALL_BITS ^ mask).alias("seen"), _long(x ^ _tag(n, mask)).alias("change")) for x in flips]
     return F.array(*pairs)
 
 
-BITS_ALL = (1 << BITS) - 1
-
-
 def linked_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Every pair of different fingerprints (columns a, b) at most ``distance`` bits apart.
 
     ``fingerprints`` has one distinct long column, fingerprint. A pair meets at several
-    points; it is reported at one of them, so the join emits each link once: in the first
-    block that leaves an even distance, half-way along the lowest differing bits.
+    points; it is taken at one of them: in the first block that leaves an even distance,
+    half-way along the lowest differing bits. Beside its point, a row carries only the way
+    back to its fingerprint, which is mostly zero bits and so takes little room in a shuffle.
     """
     spark = fingerprints.sparkSession
     table = F.broadcast(spark.range(1).select(F.inline(_points(distance))))
-    points = (fingerprints.crossJoin(table)
-              .select(F.col("block"), F.col("fingerprint").bitwiseAND(F.col("seen")).bitwiseXOR(F.col("flip")).alias("point"), "fingerprint"))
+    point = F.col("fingerprint").bitwiseAND(F.col("seen")).bitwiseXOR(F.col("change"))
+    points = fingerprints.crossJoin(table).select(point.alias("point"), F.col("fingerprint").bitwiseXOR(point).alias("back"))
     a, b = points.alias("a"), points.alias("b")
-    x = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    chosen = F.lit(False)
-    taken = F.lit(False)
+    first, second = (F.col(f"{side}.point").bitwiseXOR(F.col(f"{side}.back")) for side in "ab")
+    x = F.col("a.back").bitwiseXOR(F.col("b.back"))
+    chosen = taken = F.lit(False)
     for n, mask in enumerate(_blocks(distance)):
-        left = x.bitwiseAND(_long(BITS_ALL ^ mask))
+        left = rest = x.bitwiseAND(_long(ALL_BITS ^ mask))
         fits = F.bit_count(left) <= distance // 2 * 2
-        middle = F.col("a.fingerprint").bitwiseAND(_long(BITS_ALL ^ mask))
-        rest = left
+        middle = first.bitwiseAND(_long(ALL_BITS ^ mask)).bitwiseXOR(_long(_tag(n, mask)))
         for step in range(distance // 2):
             lowest = rest.bitwiseAND(-rest)
             # Half of the remaining bits are flipped, rounded down.
             middle = F.when(F.bit_count(left) >= 2 * (step + 1), middle.bitwiseXOR(lowest)).otherwise(middle)
             rest = rest.bitwiseXOR(lowest)
-        chosen = chosen | (~taken & fits & (F.col("a.block") == n) & (F.col("a.point") == middle))
+        chosen = chosen | (~taken & fits & (F.col("a.point") == middle))
         taken = taken | fits
-    return (a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.point") == F.col("b.point"))
-                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(x) <= distance) & chosen)
-            .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")))
+    # Points of different blocks can be equal by chance, so a link may still come twice.
+    return (a.join(b, (F.col("a.point") == F.col("b.point")) & (first < second) & (F.bit_count(x) <= distance) & chosen)
+            .select(first.alias("a"), second.alias("b")).distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
