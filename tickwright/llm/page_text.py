@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.running import running_total
+from tickwright.llm.running import checkpointed, running_total
 
 PAGES_PER_BLOCK = 256
 # Elements whose text is no part of an article.
@@ -146,7 +146,9 @@ def template_lines(pages: DataFrame, page: str, url: str, html: str) -> DataFram
     before or after. Blocks of the sorted order are compared independently, each with its two
     border pages, so a host of any size spreads over many tasks.
     """
-    ordered = running_total(_outline(pages, page, url, html).withColumn("_one", F.lit(1).cast("long")), ["_host", "_path", "_page", "_content"], "_one", "_at")
+    # Dealing rows out by range reads them twice; the copy keeps pages from being parsed for both.
+    outline = checkpointed(_outline(pages, page, url, html).withColumn("_one", F.lit(1).cast("long")))
+    ordered = running_total(outline, ["_host", "_path", "_page", "_content"], "_one", "_at")
     block = F.floor(F.col("_at") / PAGES_PER_BLOCK)
     here = F.array_distinct(F.array(F.floor((F.col("_at") - 1) / PAGES_PER_BLOCK), block, F.floor((F.col("_at") + 1) / PAGES_PER_BLOCK)))
     kind = ordered.select("_page", "_content", F.lit(None).cast("array<int>").alias("_shared")).schema
