@@ -27,7 +27,7 @@ import numpy as np
 CHUNK_BYTES = 512
 FEW_TOKENS = 12
 EMIT_BITS = 8
-MOST_STATES = 200_000
+MOST_STATES = 120_000
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LETTER, _NUMBER, _SPACE, _OTHER = 0, 1, 2, 3
 

@@ -11,11 +11,15 @@ from tickwright.llm.arrow_text import text_slices
 from tickwright.llm.token_automaton import automaton, piece_starts
 
 
+# A slice takes about forty times its size while the automaton runs.
+SLICE_BYTES = 2 << 20
+
+
 def count_tokens(texts: pa.Array, vocabulary: str) -> np.ndarray:
     """Tokens of each text under a byte-level BPE vocabulary; null counts as empty."""
     machine = automaton(vocabulary)
     counts = np.zeros(len(texts), np.int64)
-    for row, data, offsets in text_slices(texts):
+    for row, data, offsets in text_slices(texts, SLICE_BYTES):
         if not len(data):
             continue
         raw = data.tobytes()
