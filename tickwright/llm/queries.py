@@ -100,8 +100,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_examples(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.Examples:
     """Labelled examples among the given documents, without the held-out fifth."""
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    known = documents.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.train(documents, known)
+    return toxicity.train(documents, labels.where(~_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

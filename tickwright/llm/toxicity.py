@@ -117,12 +117,13 @@ def train(documents: DataFrame, labelled: DataFrame, key: str = "doc_id", text:
           examples_per_label: int = 3000) -> Examples:
     """Index about ``examples_per_label`` labelled texts of each label.
 
-    ``labelled`` has the key, text and a 0/1 label; rows without one of them are left out and
-    equal texts count once. The bound is what reaches the driver. How common a term is comes
+    ``labelled`` has the key and a 0/1 label; rows without one of them or without a text are left
+    out, and equal texts count once. The sample is drawn from the labels alone and bounded, so
+    it is broadcast to the documents and no text is shuffled. How common a term is comes
     from all rows of ``documents``.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(key).isNotNull())
-    sample = bounded_sample(rows, label, key, examples_per_label)
+    drawn = bounded_sample(labelled.where(F.col(key).isNotNull()).select(key, label), label, key, examples_per_label)
+    sample = documents.where(F.col(text).isNotNull()).select(key, text).join(F.broadcast(drawn), key)
     seen: dict[str, tuple[str, int, float]] = {}
     for r in sample.select(F.col(key).cast("string"), text, label, "_share").toLocalIterator():
         if r[1] not in seen or r[0] < seen[r[1]][0]:
