@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BATCH_BYTES = 8 << 20
+# Scans hold about 30 times a slice in temporary arrays.
+BATCH_BYTES = 2 << 20
 # ASCII digits and letters and all other characters from U+0080 make words; A-Z is lowered.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
