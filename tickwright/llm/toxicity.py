@@ -26,6 +26,8 @@ from tickwright.llm.samples import bounded_sample
 
 LONGEST_TERM = 32
 BLOCK = 64
+# Term combinations whose votes a task keeps; the evidence takes about 5 kB each.
+REMEMBERED = 5_000
 HITS_WEIGHT, CONSTANT_WEIGHT = 10.0, 10.0
 SCORED = "struct<score: double, examples: array<struct<id: string, label: int, similarity: double>>>"
 
@@ -172,7 +174,7 @@ def toxicity(text: Column, examples: Examples, k: int = 15) -> Column:
                 # Many texts hold the same few terms; each combination is searched once.
                 same = places[a:b].tobytes() + counts[a:b].tobytes()
                 if same not in known:
-                    if len(known) >= 100_000:
+                    if len(known) >= REMEMBERED:
                         known.clear()
                     query = np.zeros(len(index.terms))
                     query[places[a:b]] = counts[a:b]
