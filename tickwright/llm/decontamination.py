@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tickwright.llm.arrow_text import text_slices, word_hashes, words_of
 from tickwright.llm.fm_index import FMIndex
@@ -142,15 +141,14 @@ def benchmark_hits(text: Column, benchmark: DataFrame, item: str = "item_id", it
     return search(F.coalesce(text, F.lit("")))
 
 
-@F.arrow_udf(StringType())
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The text with the given character spans cut out."""
-    out = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        for cut in reversed(cuts or []):
-            text = text[:cut["start"]] + text[cut["end"]:]
-        out.append(text)
-    return pa.array(out, pa.string())
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text with the given character spans (sorted, apart from each other) cut out."""
+    def kept(i: Column) -> Column:
+        """What lies between span i - 1 and span i."""
+        begin = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+        return text.substr(begin + 1, F.coalesce(F.get(spans, i)["start"], F.char_length(text)) - begin)
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), kept), "")
 
 
 def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10) -> DataFrame:
