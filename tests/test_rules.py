@@ -10,7 +10,7 @@ from tickwright.functions.text import parse_decimal, parse_iso_date, parse_whole
 from tickwright.operators import payloads as pl
 from tickwright.operators.bars import enrich
 from tickwright.operators.calendar import calendar
-from tickwright.operators.profiles import profile_blend, reject_profiles
+from tickwright.operators.profiles import profile_blend, profile_versions, reject_profiles
 
 RESPONSES = "response_id long, request_symbol string, output_size string, http_status int, fetched_at timestamp, body string"
 
@@ -190,3 +190,14 @@ def test_integrity_counts_on_small_tables(spark):
     assert all(v == 0 for (t, _), v in got.items() if t == "landing")
     rules = sorted((r.stock_price_id, r.rule) for r in orphans(facts, dim, cal).collect())
     assert rules == [(11, "fk_stock"), (12, "fk_stock"), (13, "fk_date")]
+
+
+def test_profile_versions_follow_changes_and_returns(spark):
+    calls = [(1, "Tech", True), (2, "Tech", True), (3, None, True), (4, None, True), (5, "Tech", True), (6, "tech", None)]
+    blended = spark.createDataFrame(
+        [(i, "AA", f"2024-01-0{i} 00:00:00", "Name", sector, active) for i, sector, active in reversed(calls)],
+        "overview_response_id long, symbol string, at string, name string, sector string, is_active boolean")
+    blended = blended.selectExpr("*", "cast(at as timestamp) fetched_at", "'X' exchange", "'I' industry", "cast(null as string) ipo_date")
+    rows = profile_versions(blended).orderBy("version_no").collect()
+    assert [(r.version_no, r.sector, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current, r.seen_count) for r in rows] == [
+        (1, "Tech", 1, 3, False, 2), (2, None, 3, 5, False, 2), (3, "Tech", 5, 6, False, 1), (4, "tech", 6, None, True, 1)]

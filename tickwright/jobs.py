@@ -23,6 +23,7 @@ from tickwright.operators.calendar import calendar as build_calendar
 from tickwright.operators.calendar import missing_calendar_keys
 from tickwright.operators.loads import new_dimension_rows, new_fact_rows, new_staged_payloads, new_stocks
 from tickwright.operators.profiles import profile_blend as blend_profiles
+from tickwright.operators.profiles import profile_versions
 from tickwright.operators.profiles import reject_profiles as profile_rejects
 from tickwright.operators.quality import reject_responses as response_rejects
 from tickwright.plans.refresh import RefreshInputs, new_store, refresh_frames, run_refresh
@@ -144,6 +145,11 @@ def profile_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return blend_profiles(*_companies(spark, data_dir))
 
 
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company profile version per symbol with the period it was current."""
+    return profile_versions(blend_profiles(*_companies(spark, data_dir)))
+
+
 def reject_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overview calls that yield no profile, with the first reason."""
     return profile_rejects(*_companies(spark, data_dir))
@@ -309,6 +315,16 @@ def sector_monthly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.sector_monthly_volatility(_star(spark, data_dir))
 
 
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock, the deepest fall from a closing high, and when it was made good."""
+    return an.max_drawdown(_star(spark, data_dir))
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock, how strongly its daily returns move with the market."""
+    return an.market_beta(_star(spark, data_dir))
+
+
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct symbols with bars per month."""
     return an.approx_active_symbols(_latest(spark, data_dir))

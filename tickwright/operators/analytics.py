@@ -242,6 +242,50 @@ def sector_monthly_volatility(star: DataFrame) -> DataFrame:
                  F.stddev_samp(missing("daily_return")).alias("return_stddev")))
 
 
+def max_drawdown(star: DataFrame) -> DataFrame:
+    """Per stock, the deepest fall from a closing high to a later close, and its recovery.
+
+    Only closes above 0 count. A stock that never closed below an earlier close has a fall
+    of 0 and no dates. Among equal falls the earliest counts. Both windows and the final
+    aggregate share one shuffle by symbol.
+    """
+    closes = star.where(missing("close_price") > 0).select("symbol", "date", "close_price")
+    stock = Window.partitionBy("symbol")
+    so_far = stock.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    falls = (closes.withColumn("peak", F.max(F.struct("close_price", "date")).over(so_far))
+             .withColumn("fall", percent_change(F.col("close_price"), F.col("peak.close_price")))
+             .withColumn("worst", F.min(F.struct("fall", "date", "close_price", "peak")).over(stock)))
+    regained = (F.col("date") > F.col("worst.date")) & (F.col("close_price") >= F.col("worst.peak.close_price"))
+    found = falls.groupBy("symbol").agg(F.min("worst").alias("w"), F.min(F.when(regained, F.col("date"))).alias("back"))
+    fell = F.col("w.fall") < 0
+    return found.select("symbol", F.col("w.fall").alias("drawdown_pct"),
+                        F.when(fell, F.col("w.peak.date")).alias("peak_date"),
+                        F.when(fell, F.col("w.peak.close_price")).alias("peak_close"),
+                        F.when(fell, F.col("w.date")).alias("trough_date"),
+                        F.when(fell, F.col("w.close_price")).alias("trough_close"),
+                        F.when(fell, F.col("back")).alias("recovery_date"))
+
+
+def market_beta(star: DataFrame) -> DataFrame:
+    """Per stock, how its daily returns move with the mean return of all stocks that day.
+
+    Beta is NULL with fewer than two returns or a market that did not move; the correlation
+    also when the stock did not. The market's return is a window over the day, whose rows are
+    bounded by the number of stocks, so the star is computed once.
+    """
+    returns = star.select("symbol", "date", missing("daily_return").alias("own")).where(F.col("own").isNotNull())
+    returns = returns.withColumn("market", F.avg("own").over(Window.partitionBy("date")))
+    market_moves = F.max("market") > F.min("market")
+    own_moves = F.max("own") > F.min("own")
+    # Not ``corr``, which divides by zero for constant returns.
+    correlation = F.try_divide(F.covar_samp("own", "market"), F.stddev_samp("own") * F.stddev_samp("market"))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
+    return (returns.groupBy("symbol")
+            .agg(F.count("*").alias("return_count"),
+                 F.when(market_moves, F.try_divide(F.covar_samp("own", "market"), F.var_samp("market"))).alias("beta"),
+                 F.when(market_moves & own_moves, within).alias("correlation")))
+
+
 def approx_active_symbols(bars: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct symbols with bars per month, from a mergeable HLL sketch.
 

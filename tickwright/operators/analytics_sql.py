@@ -132,7 +132,33 @@ SELECT sector, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*)
        stddev_samp({_clean('daily_return')}) AS return_stddev
 FROM star GROUP BY 1, 2"""
 
+MAX_DRAWDOWN_SQL = """
+WITH closes AS (SELECT symbol, date, close_price FROM star WHERE close_price > 0 AND NOT isnan(close_price)),
+falls AS (
+    SELECT *, (close_price - peak) / peak * 100 AS fall
+    FROM (SELECT *, max(close_price) OVER (PARTITION BY symbol ORDER BY date) AS peak FROM closes)),
+troughs AS (
+    SELECT symbol, fall, date, close_price, peak FROM falls
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall, date) = 1)
+SELECT t.symbol, any_value(t.fall) AS drawdown_pct,
+       max(c.date) FILTER (t.fall < 0 AND c.date <= t.date AND c.close_price = t.peak) AS peak_date,
+       any_value(t.peak) FILTER (t.fall < 0) AS peak_close,
+       any_value(t.date) FILTER (t.fall < 0) AS trough_date,
+       any_value(t.close_price) FILTER (t.fall < 0) AS trough_close,
+       min(c.date) FILTER (t.fall < 0 AND c.date > t.date AND c.close_price >= t.peak) AS recovery_date
+FROM troughs t JOIN closes c ON c.symbol = t.symbol GROUP BY t.symbol"""
+
+MARKET_BETA_SQL = """
+WITH returns AS (SELECT symbol, date, daily_return AS own FROM star WHERE NOT isnan(daily_return)),
+days AS (SELECT date, avg(own) AS market FROM returns GROUP BY date)
+SELECT symbol, count(*) AS return_count,
+       CASE WHEN max(market) > min(market) THEN covar_samp(own, market) / var_samp(market) END AS beta,
+       CASE WHEN max(market) > min(market) AND max(own) > min(own) THEN corr(own, market) END AS correlation
+FROM returns JOIN days USING (date) GROUP BY symbol"""
+
 REPORT_SQL = {
+    "max_drawdown": MAX_DRAWDOWN_SQL,
+    "market_beta": MARKET_BETA_SQL,
     "weekly_trends": WEEKLY_TRENDS_SQL,
     "monthly_trends": MONTHLY_TRENDS_SQL,
     "quarterly_trends": QUARTERLY_TRENDS_SQL,

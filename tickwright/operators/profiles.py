@@ -8,7 +8,7 @@ with no many-to-many growth, whichever symbol is polled most.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.json import last_wins_members
@@ -85,3 +85,26 @@ def reject_profiles(overview: DataFrame, profile: DataFrame) -> DataFrame:
     """Overview calls that give no profile, with the first reason that applies."""
     return (paired_profiles(overview, profile).where(F.col("reason").isNotNull())
             .select("overview_response_id", "request_symbol", "fetched_at", "reason"))
+
+
+VERSION_FIELDS = ("name", "sector", "exchange", "industry", "ipo_date", "is_active")
+
+
+def profile_versions(blended: DataFrame) -> DataFrame:
+    """Every version of each symbol's profile and the period it was current.
+
+    A version is a run of consecutive blended profiles that agree in all six fields (NULL
+    agrees with NULL); a profile that returns after a different one is a new version.
+    """
+    calls = Window.partitionBy("symbol").orderBy("fetched_at", "overview_response_id")
+    same = F.lit(True)
+    for field in VERSION_FIELDS:
+        same = same & F.col(field).eqNullSafe(F.lag(field).over(calls))
+    starts = (F.row_number().over(calls) == 1) | ~same
+    numbered = (blended.withColumn("_starts", starts.cast("int"))
+                .withColumn("version_no", F.sum("_starts").over(calls).cast("int")))
+    versions = (numbered.groupBy("symbol", "version_no", *VERSION_FIELDS)
+                .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("seen_count"))
+                .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("symbol").orderBy("version_no"))))
+    return versions.select("symbol", "version_no", *VERSION_FIELDS, "valid_from", "valid_to",
+                           F.col("valid_to").isNull().alias("is_current"), "seen_count")
