@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tickwright import jobs
 from tickwright.operators import payloads as pl
 from tickwright.plans import variants as rv
+from tickwright.plans.reconcile import reconcile
 from tickwright.plans.refresh import RefreshInputs, new_store, run_refresh
 from tickwright.plans.transform import keyed_bars, landing_with_symbol, latest_staged_bars
 from tickwright.operators.loads import new_staged_payloads, new_stocks
@@ -173,3 +174,16 @@ def test_a_rebuild_replaces_the_facts_of_the_store(spark, tmp_path):
     rebuilt = rv.full_rebuild(store, inputs)
     assert rv.fingerprint(store.read("facts").select(*FACT_COLUMNS)) == rv.fingerprint(rebuilt.select(*FACT_COLUMNS))
     assert run_refresh(store, inputs).count() == rebuilt.count()
+
+
+def test_every_row_of_a_refresh_is_accounted_for(spark, any_dir):
+    inputs = RefreshInputs.read(spark, any_dir)
+    store = new_store(spark, inputs, "reconcile-test")
+    run_refresh(store, inputs)
+    rows = {r.stage: r for r in reconcile(store, inputs).collect()}
+    assert all(r.balanced for r in rows.values()), rows
+    assert rows["responses"].rows_in == inputs.price.select("response_id").distinct().count()
+    assert rows["bars"].rows_in == jobs.latest_bars(spark, any_dir).count()
+    # A landing table that lost a row is noticed.
+    store.overwrite("landing", store.read_whole("landing").orderBy("stock_price_id").offset(1))
+    assert not {r.stage: r for r in reconcile(store, inputs).collect()}["bars"].balanced

@@ -26,6 +26,7 @@ from tickwright.operators.profiles import profile_blend as blend_profiles
 from tickwright.operators.profiles import profile_versions
 from tickwright.operators.profiles import reject_profiles as profile_rejects
 from tickwright.operators.quality import reject_responses as response_rejects
+from tickwright.plans.reconcile import reconcile
 from tickwright.plans.refresh import RefreshInputs, new_store, refresh_frames, run_refresh
 from tickwright.plans.refresh import transform as run_transform
 from tickwright.plans import variants as rv
@@ -497,6 +498,14 @@ def rerun_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.rerun_refresh(new_store(spark, inputs, "rerun"), inputs)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily refresh and account for its rows, from vendor responses to facts."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    store = new_store(spark, inputs, "reconcile")
+    run_refresh(store, inputs)
+    return reconcile(store, inputs)
+
+
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the facts so every stock-day carries its latest delivered values."""
     inputs = RefreshInputs.read(spark, data_dir)
