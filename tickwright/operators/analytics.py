@@ -29,8 +29,8 @@ def missing(c: str) -> Column:
 def star_view(facts: DataFrame, dimension: DataFrame, calendar: DataFrame) -> DataFrame:
     """Facts with their stock's and day's attributes; facts without both matches drop out.
 
-    The calendar is broadcast (its size is fixed by its date range); the dimension is
-    broadcast behind a row-count check.
+    The calendar is broadcast (its size is fixed by its date range); for the dimension Spark
+    chooses the join from its size.
     """
     stocks = dimension.select("stock_id", *STAR_STOCK_COLUMNS)
     days = calendar.select("date_id", *STAR_DAY_COLUMNS)
