@@ -62,3 +62,16 @@ def test_shared_lines(spark):
     assert all(found[50 + i] == (rows[30 + i][1], 0) for i in range(20))
     assert found[90] == (None, 0) and found[91] == ("", 0) and found[92] == ("", 2) and found[93] == ("one\n\n two", 0)
     assert without_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_long_passages_of_few_sites_go(spark):
+    # Made-up passages, each in 10 to 20 documents; one site holds a third of them and few others the rest.
+    passages = {n: " ".join(f"word{n}x{i}" for i in range(50)) for n in range(10, 21)}
+    unspaced = "".join(chr(0x4E00 + i) for i in range(60))
+    short, rare = "A short line that ten sites share", "A short line that nine sites share"
+    rows = [(100 * n + i, f"Own {n} {i}\n{text}", "large" if i % 3 == 0 else f"s{i % 4}") for n, text in passages.items() for i in range(n)]
+    rows += [(3000 + i, unspaced, f"s{i}") for i in range(3)] + [(4000 + i, passages[10][:-1] + "!", f"s{i % 2}") for i in range(12)]
+    rows += [(5000 + i, short, f"s{i}") for i in range(10)] + [(6000 + i, rare, f"s{i}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    gone = {r["doc_id"] for r in without_shared_lines(docs, removed="gone").where("gone = 1").collect()}
+    assert gone == {100 * n + i for n in passages for i in range(1, n)} | {3001, 3002} | {5000 + i for i in range(1, 10)}
