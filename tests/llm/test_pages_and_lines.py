@@ -48,6 +48,27 @@ def test_template_lines_go(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_do_not_hide_the_template(spark):
+    def story(name, edited=None):
+        paragraphs = [f"Paragraph {k} of {name}, long enough to be a sentence of an article{' (edited)' * (k == edited)}." for k in range(8)]
+        return "\n".join(paragraphs)
+
+    def html(text):
+        lines = ["Site name", "This site keeps cookies to remember what its visitors have read before.", *text.split("\n"), "All rights"]
+        return "<body>" + "".join(f"<div>{x}</div>" for x in lines) + "</body>"
+
+    # 600 copies fill more than two whole blocks; the pages with other stories stand at the end of the host.
+    texts = {i: story("A") for i in range(600)} | {600 + i: story("B", i) for i in range(8)} | {700: story("C"), 701: story("D")}
+    rows = [(i, f"https://copies.example/{i:04}", html(text)) for i, text in texts.items()]
+    alone = {800 + i: story("E", i) for i in range(2)}
+    rows += [(i, f"https://alone.example/{i}", html(text)) for i, text in alone.items()]
+    rows += [(900 + i, f"https://short.example/{i}", page(f"Story {i}")) for i in range(3)] + [(903, "https://short.example/3", "<p>Unlike the others")]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: got[i] for i in texts} == texts
+    assert all(text in got[i] for i, text in alone.items())
+    assert [got[900 + i] for i in range(4)] == ["Story 0", "Story 1", "Story 2", "Unlike the others"]
+
+
 def test_shared_lines(spark):
     note = "This note stands on every site."
     rows = [(i, f"Own text of document number {i}\n  {note} \nshort\n", f"s{i % 7}", "x") for i in range(30)]

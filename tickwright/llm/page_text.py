@@ -2,13 +2,15 @@
 
 Pages of one template repeat their menus and notices. So each page is paired with the page
 on the same host whose URL path is closest, the text lines of both are aligned by their
-longest common subsequence, and shared lines go. Markup has the last word: text inside an
+longest common subsequence, and shared lines go. Copies and edited copies of the page share
+its content too, so they are passed over. Markup has the last word: text inside an
 ``article`` is content even if a neighbour quotes it, and what a page puts into navigation,
 forms, adverts and the like is not, even if no neighbour repeats it.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -31,6 +33,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 OPEN, ARTICLE = 0, 1
+# Lines of so many bytes are sentences rather than labels.
+SENTENCE = 60
 
 
 class _Blocks(HTMLParser):
@@ -113,12 +117,18 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
 
 
 def _outline(pages: DataFrame, page: str, url: str, html: str) -> DataFrame:
-    """Hashes of the lines outside articles, with host and path; all that the comparison needs."""
+    """Hashes of the lines outside articles, with host and path; all that the comparison needs.
+
+    The lowest bit of a hash tells sentences from labels.
+    """
     from xxhash import xxh64_intdigest
 
+    def hashed(line: bytes) -> int:
+        return (xxh64_intdigest(line) - (1 << 63)) & -2 | (len(line) >= SENTENCE)
+
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            lines = [[xxh64_intdigest(x.encode()) - (1 << 63) for kind, x in text_lines(t.as_py()) if kind == OPEN] for t in batch]
+            lines = [[hashed(x.encode()) for kind, x in text_lines(t.as_py()) if kind == OPEN] for t in batch]
             yield pa.array(lines, pa.list_(pa.int64()))
 
     run.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -139,12 +149,58 @@ def _nearest(left: dict | None, row: dict, right: dict | None) -> dict | None:
     return None if max(a, b) < 0 else left if a >= b else right
 
 
+def _differ(a: set[int], b: set[int]) -> bool:
+    """Whether two pages share some lines, but less than half of either; copies and edited copies share more."""
+    return 0 < 2 * len(a & b) < min(len(a), len(b))
+
+
+def _references(ordered: DataFrame) -> DataFrame:
+    """For each block and host in it, up to two pages of the host that differ from each other.
+
+    A page and its copies can resemble only one of them, so the other tells their template
+    even if the copies fill whole blocks.
+    """
+    places = ordered.select("_block", "_host").distinct()
+    first = ordered.groupBy("_host").agg(F.min_by("_lines", "_at").alias("_lines"))
+    # Joined by block, pages of a large host stay spread over many tasks.
+    pairs = ordered.join(places.join(first.withColumnRenamed("_lines", "_other"), "_host"), ["_block", "_host"])
+    common = F.size(F.array_intersect("_lines", "_other"))
+    least = F.least(F.size(F.array_distinct("_lines")), F.size(F.array_distinct("_other")))
+    # A page without any common line may have another template, so it comes last.
+    second = pairs.where(2 * common < least).groupBy("_host").agg(F.min_by("_lines", F.struct(common == 0, "_at")).alias("_lines"))
+    return places.join(first.unionByName(second), "_host")
+
+
+def _shared_with_template(rows: list[dict], i: int, references: list[dict]) -> list[int]:
+    """Places of the lines that row ``i`` shares with the nearest page that is no copy of it."""
+    row = rows[i]
+
+    def nearest(fits) -> dict | None:
+        def first(places) -> dict | None:
+            near = itertools.takewhile(lambda r: r["_host"] == row["_host"], (rows[k] for k in places))
+            return next((r for r in near if fits(r)), None)
+
+        return _nearest(first(range(i - 1, -1, -1)), row, first(range(i + 1, len(rows))))
+
+    def differs(other: dict) -> bool:
+        return _differ(row["_set"], other["_set"])
+
+    other = nearest(differs) or next((r for r in references if differs(r)), None)
+    if other:
+        return common_lines(row["_lines"], other["_lines"])
+    # Short pages are mostly template, so all pages of their kind look alike. Common sentences, though, point to a copy.
+    other = nearest(lambda r: not row["_set"] <= r["_set"])
+    shared = common_lines(row["_lines"], other["_lines"]) if other else []
+    return [] if any(row["_lines"][k] & 1 for k in shared) else shared
+
+
 def template_lines(pages: DataFrame, page: str, url: str, html: str) -> DataFrame:
     """Lines (by place among those outside articles) that each page shares with its nearest neighbour.
 
-    Columns _page, _content and _shared. Sorted by host and path, the nearest page is the one
-    before or after. Blocks of the sorted order are compared independently, each with its two
-    border pages, so a host of any size spreads over many tasks.
+    Columns _page, _content and _shared. Sorted by host and path, the nearest page is the next
+    one before or after that is no copy. Blocks of the sorted order are compared independently,
+    each with its two border pages, so a host of any size spreads over many tasks. Where a block
+    holds nothing but copies of a page, another page of the host takes the neighbour's place.
     """
     # Dealing rows out by range reads them twice; the copy keeps pages from being parsed for both.
     outline = checkpointed(_outline(pages, page, url, html).withColumn("_one", F.lit(1).cast("long")))
@@ -154,27 +210,33 @@ def template_lines(pages: DataFrame, page: str, url: str, html: str) -> DataFram
     kind = ordered.select("_page", "_content", F.lit(None).cast("array<int>").alias("_shared")).schema
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: r["_at"])
+        rows, references = [], {}
+        for row in table.to_pylist():
+            row["_set"] = set(row["_lines"])
+            if row["_at"] is None:
+                references.setdefault(row["_host"], []).append(row)
+            else:
+                rows.append(row)
+        rows.sort(key=lambda r: r["_at"])
         out = []
         for i, row in enumerate(rows):
             if row["_at"] // PAGES_PER_BLOCK != row["_block"]:
                 continue
-            near = _nearest(rows[i - 1] if i else None, row, rows[i + 1] if i + 1 < len(rows) else None)
-            shared = common_lines(row["_lines"], near["_lines"]) if near else []
-            # A neighbour with all the lines is a copy of the page and says nothing about a template.
-            if shared and len(shared) < len(row["_lines"]):
+            shared = _shared_with_template(rows, i, references.get(row["_host"], []))
+            if shared:
                 out.append({"_page": row["_page"], "_content": row["_content"], "_shared": shared})
         return pa.Table.from_pylist(out, pa.schema([table.schema.field("_page"), ("_content", pa.int64()), ("_shared", pa.list_(pa.int32()))]))
 
-    return (ordered.withColumn("_block", F.explode(here)).groupBy("_block").applyInArrow(compare, kind)
-            .dropDuplicates(["_page", "_content"]))
+    references = _references(ordered.withColumn("_block", block))
+    return (ordered.withColumn("_block", F.explode(here)).unionByName(references, allowMissingColumns=True)
+            .groupBy("_block").applyInArrow(compare, kind).dropDuplicates(["_page", "_content"]))
 
 
 def main_text(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html", out: str = "text") -> DataFrame:
     """Add the main text of every page: its blocks in order, one per line.
 
     A page with ``article`` elements gives their text, any other page all text that is neither
-    set aside by markup nor shared with the nearest page. Character references are decoded and
+    set aside by markup nor shared with the nearest page that is no copy. Character references are decoded and
     white space within a block becomes one blank. Null and empty pages give empty text; pages
     without a URL have no neighbour; rows that repeat a page get the same text. An existing
     column named like ``out`` is replaced.
