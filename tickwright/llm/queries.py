@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tickwright.llm import language, secrets, toxicity
 from tickwright.llm.boilerplate_lines import without_shared_lines
+from tickwright.llm.chat_format import format_conversations, learned_text, turns_of
 from tickwright.llm.decontamination import benchmark_hits
 from tickwright.llm.exact_duplicates import deduplicate_table
 from tickwright.llm.near_duplicates import near_duplicate_groups
 from tickwright.llm.packing import pack
 from tickwright.llm.page_text import main_text
+from tickwright.llm.source_divergence import source_divergence
+from tickwright.llm.token_alignment import align, with_link_counts
 from tickwright.llm.token_counts import with_token_counts
 from tickwright.streaming.sources import response_stream
 
@@ -120,3 +123,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = main_text(_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document, and how typical their links are."""
+    files = vocabulary(), vocabulary("piece_bpe_32k.model")
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align(_table(spark, data_dir, "documents"), *files).withColumn("groups_sha256", written).drop("groups")
+    return with_link_counts(aligned, *files)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language, its distance to the other sources and its 200 most typical terms."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and sum up what the result says when it is read back."""
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (format_conversations(conversations).withColumn("turns", turns_of(F.col("formatted"))).withColumn("learned", learned_text(F.col("parts")))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                    F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                    F.char_length("formatted").cast("long").alias("formatted_chars")))
