@@ -18,6 +18,7 @@ from tickwright.operators.loads import new_staged_payloads, new_stocks
 from tickwright.operators.profiles import profile_blend
 from tickwright.schemas import FACT_COLUMNS
 from tickwright.streaming import run as streams
+from tickwright.streaming.sources import response_stream
 from tickwright.plans.state import TableStore
 from tickwright.session import new_run_dir
 
@@ -187,3 +188,13 @@ def test_every_row_of_a_refresh_is_accounted_for(spark, any_dir):
     # A landing table that lost a row is noticed.
     store.overwrite("landing", store.read_whole("landing").orderBy("stock_price_id").offset(1))
     assert not {r.stage: r for r in reconcile(store, inputs).collect()}["bars"].balanced
+
+
+def test_a_stream_reads_only_its_own_table(spark, tmp_path):
+    for name, rows in (("price_responses", 3), ("price_responses_old", 5)):
+        spark.range(rows).toPandas().to_parquet(tmp_path / f"{name}.parquet")
+    os.utime(tmp_path / "price_responses.parquet", (0, 0))
+    seen = []
+    stream = response_stream(spark, str(tmp_path), "price_responses")
+    streams.run_stream(stream, lambda df, _: seen.append(df.count()), new_run_dir(spark, "test-stream"))
+    assert seen == [3]

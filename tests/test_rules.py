@@ -201,3 +201,13 @@ def test_profile_versions_follow_changes_and_returns(spark):
     rows = profile_versions(blended).orderBy("version_no").collect()
     assert [(r.version_no, r.sector, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current, r.seen_count) for r in rows] == [
         (1, "Tech", 1, 3, False, 2), (2, None, 3, 5, False, 2), (3, "Tech", 5, 6, False, 1), (4, "tech", 6, None, True, 1)]
+
+
+def test_profile_bodies_must_be_json_as_a_whole(spark):
+    """The bodies are made up for this test."""
+    when = dt.datetime(2024, 5, 6, 9, 0)
+    rows = [("A", '{"Symbol": "A"}', "[{}]"), ("B", '{"Symbol": "B"} trailing', "[{}]"), ("C", '{"Symbol": "C"}', "[{}] <html>"), ("D", '{"Symbol": "D]"}', "[{}, 1]")]
+    schema = "response_id long, request_symbol string, http_status int, fetched_at timestamp, body string"
+    overview, profile = (spark.createDataFrame([(i, r[0], 200, when, r[side]) for i, r in enumerate(rows)], schema) for side in (1, 2))
+    assert {r["symbol"] for r in profile_blend(overview, profile).collect()} == {"A", "D]"}
+    assert {r["request_symbol"]: r["reason"] for r in reject_profiles(overview, profile).collect()} == {"B": "overview_invalid", "C": "profile_empty"}

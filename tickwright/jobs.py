@@ -7,6 +7,7 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.time import utc_date
 from tickwright.operators import analytics as an
 from tickwright.operators import audits as au
+from tickwright.operators import backlog
 from tickwright.operators import quality as qa
 
 from tickwright.operators import payloads as pl
@@ -26,12 +28,14 @@ from tickwright.operators.profiles import profile_blend as blend_profiles
 from tickwright.operators.profiles import profile_versions
 from tickwright.operators.profiles import reject_profiles as profile_rejects
 from tickwright.operators.quality import reject_responses as response_rejects
+from tickwright.plans import dashboard, running_reports
 from tickwright.plans.reconcile import reconcile
 from tickwright.plans.refresh import RefreshInputs, new_store, refresh_frames, run_refresh
 from tickwright.plans.refresh import transform as run_transform
 from tickwright.plans import variants as rv
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects
+from tickwright.plans.yearly import YearlyFacts
 from tickwright.schemas import BAR_COLUMNS, FACT_COLUMNS
 from tickwright.session import new_run_dir
 from tickwright.sources import jdbc, vendor
@@ -331,6 +335,25 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_active_symbols(_latest(spark, data_dir))
 
 
+def warehouse_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star view and report tables of the stored warehouse; one line per stock."""
+    stored = {"facts": read_table(spark, data_dir, "fact_prices"), "dimension": read_table(spark, data_dir, "stock_dim")}
+    return dashboard.publish(TableStore(spark, new_run_dir(spark, "dashboard"), stored))
+
+
+def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly report per stock, kept current by adding each load's facts to it."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    store = new_store(spark, inputs, "running-reports")
+    run_refresh(store, inputs)
+    running_reports.add_load(store, inputs.fact_prices, "before")
+    # The new facts arrive in one load per half of each month.
+    loaded = store.appended("facts")
+    for label, late in (("first-halves", False), ("second-halves", True)):
+        running_reports.add_load(store, loaded.where((F.col("date_id") % 100 > 15) == late), label)
+    return running_reports.monthly_report(store)
+
+
 # --- integrity over the tables a refresh leaves ---------------------------------------------
 
 def _audited(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -473,6 +496,14 @@ def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.fact_drift(read_table(spark, data_dir, "fact_prices"), landing, dim)
 
 
+def stage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, staged contents with bars that the load at the start of the last day left out."""
+    inputs = RefreshInputs.read(spark, data_dir)
+    last_day = inputs.price.agg(utc_date(F.max("fetched_at"))).first()[0] or dt.date.min
+    load_time = dt.datetime.combine(last_day, dt.time(), dt.timezone.utc)
+    return backlog.stage_backlog(inputs.price, inputs.overview, inputs.profile, inputs.stock_dim, load_time)
+
+
 def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vendor request per tracked symbol and endpoint."""
     return vendor.fetch_requests(read_table(spark, data_dir, "watchlist"))
@@ -520,6 +551,18 @@ def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.landing_merge(new_store(spark, inputs, "landing-merge"), inputs, cut)
 
 
+def compact_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts by year in several loads, merge the small pieces, and read them back."""
+    store, landing = _transform_to_store(spark, data_dir, "compact-facts")
+    facts = YearlyFacts(store)
+    facts.append(read_table(spark, data_dir, "fact_prices").select(*FACT_COLUMNS))
+    # One load per half of each month, as a backfill of daily loads would leave.
+    for late in (False, True):
+        batch = landing.where((F.col("date_id") % 100 > 15) == late)
+        facts.append(new_fact_rows(facts.read().drop("year"), batch))
+    facts.merge()
+    return facts.read()
+
 
 def streaming_stage_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage daily-price responses from the response table read as a stream."""

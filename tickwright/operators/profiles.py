@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.json import last_wins_members
+from tickwright.functions.json import last_wins_members, looks_like_object, parsed_json
 from tickwright.functions.time import utc_date
 
 
@@ -22,8 +22,7 @@ def _variant_kind(v: Column) -> Column:
 
 def _overview_fields(overview: DataFrame) -> DataFrame:
     with last_wins_members(overview.sparkSession):
-        v = F.try_parse_json("body")
-        parsed = overview.withColumn("_v", F.when(F.col("body").rlike(r"^\s*\{"), v))
+        parsed = overview.withColumn("_v", F.when(looks_like_object(F.col("body")), parsed_json(F.col("body"))))
     sym = F.try_variant_get(F.col("_v"), "$.Symbol", "variant")
 
     def field(name: str) -> Column:
@@ -47,8 +46,7 @@ def _profile_fields(profile: DataFrame) -> DataFrame:
     latest = (profile.groupBy("request_symbol", utc_date(F.col("fetched_at")).alias("fetch_date"))
               .agg(F.max(F.struct("fetched_at", "response_id", "http_status", "body")).alias("p")))
     with last_wins_members(profile.sparkSession):
-        v = F.try_parse_json("p.body")
-        parsed = latest.withColumn("_v", F.when(F.col("p.body").rlike(r"^\s*\["), v))
+        parsed = latest.withColumn("_v", F.when(F.col("p.body").rlike(r"^\s*\["), parsed_json(F.col("p.body"))))
     first = F.try_variant_get(F.col("_v"), "$[0]", "variant")
     return parsed.select(
         "request_symbol", "fetch_date",

@@ -201,10 +201,9 @@ def landing_ready(store: TableStore) -> tuple[int, bool]:
 
 
 def warehouse_load(store: TableStore, load_time) -> DataFrame:
-    """Dimension first, then facts for stock-days not loaded yet; refuses an empty landing."""
-    n, ready = landing_ready(store)
-    if not ready:
-        raise RuntimeError("landing table is empty; warehouse load skipped")
+    """Dimension first, then facts for stock-days not loaded yet; nothing is loaded from an empty landing."""
+    if not landing_ready(store)[1]:
+        return facts_with_symbol(store.read("facts"), store.read("dimension"))
     target = store.read("dimension")
     store.append("dimension", new_dimension_rows(target, store.read("staging_dimension"), load_time))
     facts = store.read("facts")

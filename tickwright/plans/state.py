@@ -66,7 +66,7 @@ class TableStore:
     def read(self, name: str, exclude: str | None = None) -> DataFrame | None:
         """The table: its base (if any) plus every appended unit except ``exclude``."""
         base = self.bases.get(name)
-        whole = self._complete(f"{name}_whole", "v=")
+        whole = self.complete(f"{name}_whole", "v=")
         if whole:
             return self._since(name, whole[-1], exclude)
         extra = self.appended(name, base.columns if base is not None else None, exclude)
@@ -115,25 +115,31 @@ class TableStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
+    def overwrite(self, name: str, rows: DataFrame, version: str | None = None) -> None:
         """Replace a whole table (the landing table) by writing a new complete version.
 
         Versions are folders ``<table>/v=<label>`` with time-ordered labels; readers take the
         newest version whose write finished, so a reader never sees a half-written table and
         a run can read the previous version while writing the next.
         """
-        rows.write.mode("overwrite").parquet(f"{self.path(name)}/v={version_label()}")
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/v={version or version_label()}")
 
     def units(self, name: str) -> set[str]:
         """Labels of the appends that finished."""
-        return {folder.removeprefix("unit=") for folder in self._complete(name, "unit=")}
+        return {folder.removeprefix("unit=") for folder in self.complete(name, "unit=")}
 
     def read_units(self, name: str, labels: set[str]) -> DataFrame | None:
         """The rows of several appends, or None when there are none."""
         rows = [self.read_unit(name, label) for label in sorted(labels)]
         return reduce(DataFrame.unionByName, rows) if rows else None
 
-    def _complete(self, name: str, prefix: str) -> list[str]:
+    def newest_version(self, name: str) -> str | None:
+        """Label of the newest complete version of a table written with ``overwrite``."""
+        versions = self.complete(name, "v=")
+        return versions[-1].removeprefix("v=") if versions else None
+
+    def complete(self, name: str, prefix: str) -> list[str]:
+        """Folders of a table that start with ``prefix`` and whose write finished, sorted."""
         jvm = self.spark.sparkContext._jvm
         base = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -146,9 +152,17 @@ class TableStore:
                 done.append(folder.getName())
         return sorted(done)
 
+    def folder_sizes(self, name: str, prefix: str) -> dict[str, int]:
+        """Bytes of each folder inside a table's folder whose name starts with ``prefix``."""
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [status.getPath() for status in fs.listStatus(base)]
+        return {f.getName(): fs.getContentSummary(f).getLength() for f in folders if f.getName().startswith(prefix)}
+
     def read_whole(self, name: str) -> DataFrame | None:
         """The newest complete version of a table written with ``overwrite``."""
-        versions = self._complete(name, "v=")
+        versions = self.complete(name, "v=")
         if not versions:
             return None
         return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")

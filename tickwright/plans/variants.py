@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import payloads as pl
 from tickwright.operators.loads import absent_from, new_staged_payloads
-from tickwright.plans.refresh import (RefreshInputs, facts_with_symbol, landing_ready, run_refresh,
+from tickwright.plans.refresh import (RefreshInputs, facts_with_symbol, run_refresh,
                                       stage, transform, warehouse_load)
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import keyed_bars, landing_with_symbol, latest_staged_bars
@@ -97,8 +97,5 @@ def warehouse_load_job(store: TableStore, inputs: RefreshInputs, run_time=None)
     run_time = run_time or inputs.last_fetch()
     stage(store, inputs.until(run_time), run_time)
     transform(store)
-    n, ready = landing_ready(store)
-    if not ready:
-        raise RuntimeError("landing table is empty; warehouse load skipped")
     return warehouse_load(store, run_time)
 

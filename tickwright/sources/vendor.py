@@ -10,6 +10,7 @@ transport is pluggable: ``HttpTransport`` calls the vendor; anything with the sa
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tickwright.operators.audits import tracked_symbols
 from tickwright.schemas import ENDPOINTS
 
-RESPONSE_SCHEMA = "symbol string, endpoint string, http_status int, fetched_at timestamp, body string"
+CALL_SCHEMA = "symbol string, endpoint string, http_status int, fetched_at timestamp, body string"
 
 
 def fetch_requests(watchlist: DataFrame) -> DataFrame:
@@ -40,16 +41,23 @@ class HttpTransport:
     def get(self, symbol: str, endpoint: str) -> tuple[int | None, str | None]:
         url = self.urls[endpoint].format(symbol=urllib.parse.quote(symbol), key=urllib.parse.quote(self.api_key))
         try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as reply:
+            try:
+                reply = urllib.request.urlopen(url, timeout=self.timeout)
+            except urllib.error.HTTPError as refusal:
+                reply = refusal
+            with reply:
                 return reply.status, reply.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError):
+        except (OSError, http.client.HTTPException):
+            # Unreachable, timed out, or broken off while the answer was read.
             return None, None
 
 
 def fetch_responses(requests: DataFrame, transport, partitions: int = 8) -> DataFrame:
-    """Call every request and land (symbol, endpoint, status, fetch time, body) per call."""
+    """Call every request: symbol, endpoint, status, fetch time and body per call, NULL status for a dropped one.
+
+    The calls are made whenever the result is computed, so write it before using it twice
+    (``plans.fetch.land_calls`` does).
+    """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -59,7 +67,7 @@ def fetch_responses(requests: DataFrame, transport, partitions: int = 8) -> Data
                 rows.append((symbol, endpoint, status, dt.datetime.now(dt.timezone.utc), body))
             yield pd.DataFrame(rows, columns=["symbol", "endpoint", "http_status", "fetched_at", "body"])
 
-    return requests.repartition(partitions, "symbol").mapInPandas(call, RESPONSE_SCHEMA)
+    return requests.repartition(partitions, "symbol").mapInPandas(call, CALL_SCHEMA)
 
 
 # DuckDB statement fanning the watchlist out into requests, for checking ``fetch_requests``.
