@@ -62,14 +62,32 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(parsed_json(text))
 
 
+# One token of a JSON text: a string, a number, or what lies between.
+TOKEN = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.]*+(?:[eE][+-]?[0-9]++)?|[^"0-9-]++|-'
+# A number that VARIANT does not keep as it is: one with an exponent, or of more than 38 digits.
+ODD_NUMBER = r"(?:^|[:,\[\s-])[0-9](?:[0-9.]{38}|[0-9.]*[eE][0-9+-])"
+
+
+def _plain_number(token: Column) -> Column:
+    """A number without exponent and closing zeros, where it fits 38 digits."""
+    exact = token.try_cast("decimal(38,12)").cast("string")
+    plain = F.regexp_replace(F.when(exact.cast("double") == token.try_cast("double"), exact).otherwise(token), r"(\.[0-9]*?)0+\z", "$1")
+    return F.regexp_replace(plain, r"\.\z", "")
+
+
 def hash_of(canonical: Column, text: Column) -> Column:
     """SHA-256 of a canonical text, or of the raw text when that is NULL.
 
-    VARIANT rounds numbers of more than 38 digits, so the digits of such numbers are hashed
-    as well, in an order that does not depend on where they stand.
+    VARIANT prints a number with an exponent in another way than the same number without one,
+    and rounds numbers of more than 38 digits. In the few texts that hold such numbers, the
+    former are rewritten, and the digits of the latter are hashed as well, in an order that does
+    not depend on where they stand.
     """
-    long_numbers = F.array_join(F.array_sort(F.regexp_extract_all(text, F.lit(r"[0-9][0-9.]{38,}"), F.lit(0))), " ")
-    return F.sha2(F.coalesce(F.concat(canonical, long_numbers), text), 256)
+    tokens = F.regexp_extract_all(canonical, F.lit(TOKEN), F.lit(0))
+    rewritten = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _plain_number(t)).otherwise(t)), "")
+    digits = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: t.rlike(r"^-?[0-9.]{39}"))
+    odd = F.concat(rewritten, F.array_join(F.array_sort(digits), " "))
+    return F.sha2(F.coalesce(F.when(text.rlike(ODD_NUMBER), odd).otherwise(canonical), text), 256)
 
 
 def content_hash(text: Column) -> Column:

@@ -88,25 +88,23 @@ def explode_entries(df: DataFrame, body: str = "body", json_flag: str | None = N
         with last_wins_members(df.sparkSession):
             objects = df.where(is_json_object(F.col(body)))
     keep = [c for c in df.columns if c not in (body, json_flag)]
-    # The header symbol is taken before exploding, so the exploded rows need only the
-    # series map's entries and never carry the whole parsed document along.
-    parsed = objects.select(*keep, _parsed(F.col(body)).alias("_p")).select(
-        *keep,
-        F.col("_p").getField(META).getField("2. Symbol").alias("symbol"),
-        F.col("_p").getField(SERIES).alias("_series"))
-    exploded = parsed.select(*keep, "symbol", F.posexplode("_series").alias("_pos", "date_text", "_entry"))
-    bar = F.from_json(F.col("_entry"), BAR_SCHEMA)
-    return exploded.select(
+
+    def parsed(text: str, schema: str, *names: str) -> Column:
+        # As a generator, so that the text is parsed once and not again for every field and filter.
+        return F.inline(F.array(F.from_json(text, schema))).alias(*names)
+
+    series = objects.select(*keep, parsed(body, PAYLOAD_SCHEMA, "_meta", "_series"))
+    entries = series.select(*keep, F.col("_meta").getField("2. Symbol").alias("symbol"), F.posexplode("_series").alias("_pos", "date_text", "_entry"))
+    prices = ("open_price", "high_price", "low_price", "close_price")
+    bars = entries.select(*keep, "symbol", "date_text", "_pos", parsed("_entry", BAR_SCHEMA, *prices, "trade_volume"))
+    return bars.select(
         *keep,
         "symbol",
         "date_text",
         parse_iso_date(F.col("date_text")).alias("date"),
         (F.col("_pos") + 1).cast("int").alias("entry_pos"),
-        parse_decimal(bar.getField("1. open")).alias("open_price"),
-        parse_decimal(bar.getField("2. high")).alias("high_price"),
-        parse_decimal(bar.getField("3. low")).alias("low_price"),
-        parse_decimal(bar.getField("4. close")).alias("close_price"),
-        parse_whole_number(bar.getField("5. volume")).alias("trade_volume"),
+        *(parse_decimal(F.col(c)).alias(c) for c in prices),
+        parse_whole_number(F.col("trade_volume")).alias("trade_volume"),
     )
 
 
