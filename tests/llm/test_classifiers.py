@@ -1,4 +1,5 @@
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,41 @@ def test_toxicity_learns_words_and_ignores_chance(spark):
     assert all(x["label"] == 1 for x in got[1]["examples"][:3])
     none = toxicity.train(docs.limit(0), docs.limit(0))
     assert spark.range(1).select(toxicity.toxicity(F.lit("vile"), none)["score"]).first()[0] == 0
+
+
+def test_terms_without_blanks_and_long_ones():
+    texts = ["漢字仮名。名前", "漢 字A漢", "x漢字", "ไทย", "LONG" * 20, "long" * 20, "long" * 21]
+    parts = [t.encode() for t in texts]
+    hashes, starts = toxicity.terms_of(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+    rows = np.searchsorted(np.cumsum([len(p) for p in parts]), starts, "right")
+    terms = [set(hashes[rows == i]) for i in range(len(texts))]
+    assert [len(t) for t in terms] == [4, 3, 2, 2, 1, 1, 1]
+    assert terms[0] & terms[2] and terms[4] == terms[5] and not terms[5] & terms[6]
+
+
+def test_toxicity_in_a_script_without_blanks(spark):
+    """The characters are drawn at random; two fixed pairs stand for toxic words."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        text = "".join(chr(rng.randrange(0x5000, 0x5100)) for _ in range(50))
+        rows.append((i, text[:20] + "毒舌" + text[20:30] + "罵倒" + text[30:] if i % 3 == 0 else text, int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    examples = toxicity.train(docs.where("doc_id < 240"), docs.where("doc_id < 240"))
+    found = docs.where("doc_id >= 240").select("toxic", toxicity.toxicity(F.col("text"), examples)["score"].alias("score")).collect()
+    assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in found)
+
+
+def test_secrets_touched_by_known_ones_take_linear_time():
+    rng = random.Random(8)
+    # Made-up strings that look like credentials, some of them overlapping.
+    parts = ["".join(rng.choices("0123456789abcdef", k=rng.randrange(10, 30))) for _ in range(300)] + ["password=", "AKIA" + "Z" * 16, "plain_words_here", " "]
+    for _ in range(50):
+        text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(40))
+        known = secrets.known_secrets(text)
+        for m, covered in secrets.tokens_and_cover(text, known):
+            assert covered == any(a < m.end() and m.start() < b for a, _, b in known)
+    text = " ".join(rng.choices(parts, k=400_000))
+    began = time.monotonic()
+    assert sum(covered for _, covered in secrets.tokens_and_cover(text, secrets.known_secrets(text))) > 100_000
+    assert time.monotonic() - began < 60

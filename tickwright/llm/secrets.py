@@ -44,11 +44,23 @@ def _steps(token: str) -> np.ndarray:
     return np.concatenate([[len(SYMBOLS)], codes[:-1]]) * len(SYMBOLS) + codes
 
 
+def tokens_and_cover(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[re.Match, bool]]:
+    """Every token of a text, and whether a known secret touches it.
+
+    Tokens and secrets are walked together, so the time grows with the text alone.
+    """
+    spans = sorted((a, b) for a, _, b in known)
+    i = reach = 0
+    for m in TOKEN.finditer(text):
+        while i < len(spans) and spans[i][0] < m.end():
+            reach = max(reach, spans[i][1])
+            i += 1
+        yield m, m.start() < reach
+
+
 def tokens_by_label(text: str) -> Iterator[tuple[str, bool]]:
     """Tokens of a text, and whether a known pattern covers them."""
-    spans = sorted((a, b) for a, _, b in known_secrets(text))
-    for m in TOKEN.finditer(text):
-        covered = any(a < m.end() and m.start() < b for a, b in spans)
+    for m, covered in tokens_and_cover(text, known_secrets(text)):
         if not covered or re.search(r"\d", m[0]):
             yield m[0], covered
 
@@ -97,11 +109,8 @@ def secret_spans(text: Column, ratios: np.ndarray, shortest: int = 16, threshold
         out = []
         for t in texts.to_pylist():
             found = known_secrets(t)
-            known = sorted((a, b) for a, _, b in found)
-            for m in TOKEN.finditer(t):
-                if m.end() - m.start() >= shortest and ratios[_steps(m[0])].sum() >= threshold:
-                    if not any(a < m.end() and m.start() < b for a, b in known):
-                        found.append((m.start(), 3, m.end()))
+            found += [(m.start(), 3, m.end()) for m, covered in tokens_and_cover(t, found)
+                      if not covered and m.end() - m.start() >= shortest and ratios[_steps(m[0])].sum() >= threshold]
             out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)])
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 

@@ -18,13 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrow_text import text_slices, word_hashes, words_of
 from tickwright.llm.samples import bounded_sample
 
-LONGEST_TERM = 32
+# Words up to this length are hashed all at once, longer ones one by one.
+USUAL_BYTES = 32
 BLOCK = 64
 # Term combinations whose votes a task keeps; the evidence takes about 5 kB each.
 REMEMBERED = 5_000
@@ -35,11 +37,36 @@ EVIDENCE = pa.list_(pa.struct([("id", pa.string()), ("label", pa.int32()), ("sim
 EMPTY = (np.zeros(0, np.int64),) * 3
 
 
+def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every term of a slice of texts, and where the terms start.
+
+    Terms are words. Chinese, Japanese, Thai and Lao put no blanks between words; there every
+    two neighbouring characters are a term, or one that stands alone.
+    """
+    ahead = np.append(data[1:], 0)
+    joined = (data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (ahead >= 0xB8) & (ahead <= 0xBB)
+    at = np.flatnonzero(joined)
+    others = data.copy()
+    for byte in range(3):
+        others[at + byte] = 0x20
+    # U+3000 to U+303F are blanks and punctuation.
+    at = at[(data[at] != 0xE3) | (data[at + 1] != 0x80)]
+    others, starts, ends = words_of(others, offsets)
+    next_to = (np.diff(at) == 3) & ~np.isin(at[1:], offsets)
+    alone = ~(np.append(False, next_to) | np.append(next_to, False))[:len(at)]
+    starts = np.concatenate([starts, at[:-1][next_to], at[alone]])
+    ends = np.concatenate([ends, at[:-1][next_to] + 6, at[alone] + 3])
+    lowered = np.where(others == 0x20, data, others)
+    hashes = word_hashes(lowered, starts, ends, USUAL_BYTES)
+    for i in np.flatnonzero(ends - starts > USUAL_BYTES):
+        hashes[i] = xxhash.xxh64_intdigest(lowered[starts[i]:ends[i]].tobytes())
+    return hashes, starts
+
+
 def term_counts(texts: pa.Array, terms: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of the texts: (first row, row, term, count); terms are hashes, or places in a sorted list of them."""
     for first, data, offsets in text_slices(texts):
-        data, starts, ends = words_of(data, offsets)
-        hashes = word_hashes(data, starts, ends, LONGEST_TERM)
+        hashes, starts = terms_of(data, offsets)
         rows = np.searchsorted(offsets, starts, "right") - 1
         if terms is not None:
             at = np.minimum(np.searchsorted(terms, hashes), max(0, len(terms) - 1))
