@@ -14,6 +14,7 @@ from tickwright.operators.backlog import stage_backlog
 from tickwright.plans import running_reports
 from tickwright.plans.dashboard import REPORTS, STOCK_OVERVIEW_SQL, publish, stored_star
 from tickwright.plans.fetch import land_calls, landed_inputs
+from tickwright.plans.parts import SymbolParts
 from tickwright.plans.refresh import RefreshInputs, new_store, run_refresh
 from tickwright.plans.state import TableStore
 from tickwright.plans.yearly import YearlyFacts
@@ -120,6 +121,20 @@ def test_large_pieces_are_left_alone(spark, stored):
     assert facts.merge(piece_bytes=10) == 0
 
 
+def test_an_upsert_leaves_other_parts_alone(spark, sf001):
+    store = TableStore(spark, new_run_dir(spark, "test-parts"))
+    table = SymbolParts(store, parts=8)
+    assert table.read() is None
+    symbols = [f"S{i}" for i in range(40)]
+    table.upsert(spark.createDataFrame([(s, 1) for s in symbols], "symbol string, v int"), spark.createDataFrame([(s,) for s in symbols], "symbol string"))
+    before = table.current()
+    changed = spark.createDataFrame([("S3", 2), ("S3", 3), ("new", 4)], "symbol string, v int")
+    table.upsert(changed, changed.select("symbol").distinct())
+    after = table.current()
+    assert 1 <= sum(before[p] != after[p] for p in before) <= 2
+    assert sorted(rows_of(table.read())) == sorted([(s, 1) for s in symbols if s != "S3"] + [("S3", 2), ("S3", 3), ("new", 4)])
+
+
 @pytest.mark.parametrize("when", ["2024-05-15T00:00", "2024-03-20T12:00"])
 def test_backlog_equals_the_landing_of_an_earlier_load(spark, any_dir, when):
     inputs = RefreshInputs.read(spark, any_dir)

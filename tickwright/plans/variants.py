@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import payloads as pl
 from tickwright.operators.loads import absent_from, new_staged_payloads
+from tickwright.plans.parts import SymbolParts
 from tickwright.plans.refresh import (RefreshInputs, facts_with_symbol, run_refresh,
                                       stage, transform, warehouse_load)
 from tickwright.plans.state import TableStore
@@ -71,25 +72,22 @@ def landing_merge(store: TableStore, inputs: RefreshInputs, cut) -> DataFrame:
     """Build landing from responses up to ``cut``, then upsert the later responses into it.
 
     Only symbols whose payloads arrive after the cut are recomputed (over their full
-    history); rows of other symbols are carried over unchanged. Returns landing with symbol.
+    history), and only the parts of the table that hold them are written again. Returns
+    landing with symbol.
     """
     early, late = inputs.until(cut), inputs.between(cut, dt.datetime.max)
     store.append("staged_payloads", new_staged_payloads(pl.first_deliveries(early.price), None))
     dimension = store.read("staging_dimension")
+    landing = SymbolParts(store)
     first = landing_with_symbol(keyed_bars(latest_staged_bars(store.read("staged_payloads")), dimension))
-    store.overwrite("landing_v1", first)
-    before = store.read_whole("landing_v1")
-
-    new = new_staged_payloads(pl.first_deliveries(late.price), store.read("staged_payloads"))
-    label = store.append("staged_payloads", new)
-    added = store.spark.read.parquet(f"{store.path('staged_payloads')}/unit={label}")
-    touched = pl.payload_bars(pl.staged_as_payloads(added)).select("symbol").distinct()
-    staged = store.read("staged_payloads")
-    bars = pl.payload_bars(pl.staged_as_payloads(staged)).join(touched, "symbol", "left_semi")
-    fresh = landing_with_symbol(keyed_bars(pl.latest_from_payload_bars(bars), dimension))
-    kept = before.join(touched, "symbol", "left_anti")
-    store.overwrite("landing_v2", kept.unionByName(fresh))
-    return store.read_whole("landing_v2")
+    landing.upsert(first, dimension)
+
+    label = store.append("staged_payloads", new_staged_payloads(pl.first_deliveries(late.price), store.read("staged_payloads")))
+    store.append("touched", pl.payload_bars(pl.staged_as_payloads(store.read_unit("staged_payloads", label))).select("symbol").distinct())
+    touched = store.read("touched")
+    bars = pl.payload_bars(pl.staged_as_payloads(store.read("staged_payloads"))).join(touched, "symbol", "left_semi")
+    landing.upsert(landing_with_symbol(keyed_bars(pl.latest_from_payload_bars(bars), dimension)), touched)
+    return landing.read()
 
 
 def warehouse_load_job(store: TableStore, inputs: RefreshInputs, run_time=None) -> DataFrame:
