@@ -1,4 +1,5 @@
 import random
+import time
 
 from tickwright.llm.boilerplate_lines import without_shared_lines
 from tickwright.llm.page_text import common_lines, main_text, text_lines
@@ -27,6 +28,23 @@ def test_article_markup():
     assert [x for _, x in text_lines("</div>a < b &am<p>c")] == ["a < b &am", "c"]
 
 
+def test_implied_end_tags_and_whole_class_names():
+    def lines(html):
+        return [x for _, x in text_lines(html)]
+
+    assert lines("<article><p class='ad'>Buy<p>Real text one<p>Real two</article>") == ["Real text one", "Real two"]
+    assert lines("<article><ul><li class=ad>Buy<ul><li>more</ul><li>Item</ul><table><tr><td class=promo>x<td>cell<tr><td>next</table>") == ["Item", "cell", "next"]
+    assert lines("<div class='notice-period'>Four weeks</div><div class='search-results wide'>Found</div><div class='cookie-notice-box'>OK?</div>") == ["Four weeks", "Found"]
+    assert lines("<article><p>Text</p><article class='comment'>First!</article></article>") == ["Text"]
+    assert lines("<div class=ad><b>Buy<p>now</div><i>Kept<p>too") == ["Kept", "too"]
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.monotonic()
+    assert len(text_lines("<div><p>one <b>two</i> three" * 60_000)) == 60_000
+    assert time.monotonic() - began < 60
+
+
 def page(own, extra=""):
     return f"<body><div>Site name</div><div>Use of data</div><p>{own}</p><div>All rights</div>{extra}</body>"
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,10 +26,16 @@ PAGES_PER_BLOCK = 256
 # Elements whose text is no part of an article.
 ASIDE = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
          "select", "style", "svg", "template", "textarea"}
-# Words in a class, id or role that mark such an element.
+# Words that mark such an element when a class, id or role consists of them and of LAYOUT words.
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                "contentinfo", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
                "related", "search", "share", "sidebar", "social", "sponsored", "subscribe"}
+LAYOUT = {"area", "bar", "block", "bottom", "box", "container", "content", "inner", "item", "left", "links", "list", "main", "page", "panel",
+          "primary", "right", "section", "site", "slot", "top", "unit", "widget", "wrap", "wrapper"}
+COMMENTS = {"comment", "comments", "reply", "replies"}
+# A start tag ends an open element of these names, unless one of the others was opened since.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -37,6 +44,18 @@ OPEN, ARTICLE = 0, 1
 SENTENCE = 60
 
 
+def _named_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role of an element says that it is no part of the article."""
+    if tag in ("html", "body", "main"):
+        return False
+    marks = COMMENTS if tag == "article" else ASIDE_NAMES
+    for name in " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v).split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & marks and words <= ASIDE_NAMES | COMMENTS | LAYOUT:
+            return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Collects (kind, line) for each text block outside asides; kind tells article text from the rest."""
 
@@ -44,6 +63,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str]] = []
         self._open: list[tuple[str, bool]] = []
+        self._opened: Counter[str] = Counter()
         self._asides = self._articles = 0
         self._text: list[str] = []
 
@@ -60,24 +80,40 @@ class _Blocks(HTMLParser):
             self._text.append(" ")
         if tag in VOID:
             return
-        names = re.findall(r"[a-z]+", " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v))
-        aside = tag in ASIDE or (tag == "header" and not self._articles) or (
-            tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(names))
+        self._end_implied(tag)
+        aside = tag in ASIDE or (tag == "header" and not self._articles) or _named_aside(tag, attrs)
         self._open.append((tag, aside))
+        self._opened[tag] += 1
         self._asides += aside
         self._articles += tag == "article"
 
+    def _end_implied(self, tag: str) -> None:
+        """Close what this start tag ends: a paragraph before the next block, a list item before the next item."""
+        ended, kept = ENDED_BY.get(tag, (set(), set()))
+        if tag not in INLINE and self._opened["p"]:
+            block = next((name for name, _ in reversed(self._open) if name not in INLINE), None)
+            if block == "p":
+                self._close("p")
+        if any(self._opened[name] for name in ended):
+            open_ = next((name for name, _ in reversed(self._open) if name in ended or name in kept), None)
+            if open_ in ended:
+                self._close(open_)
+
+    def _close(self, tag: str) -> None:
+        """Close the innermost element of that name, and whatever was left open inside it."""
+        name = ""
+        while name != tag:
+            name, aside = self._open.pop()
+            self._opened[name] -= 1
+            self._asides -= aside
+            self._articles -= name == "article"
+
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._end_block()
-        # An end tag also closes what was left open inside; one without a start is ignored.
-        if any(name == tag for name, _ in self._open):
-            while self._open:
-                name, aside = self._open.pop()
-                self._asides -= aside
-                self._articles -= name == "article"
-                if name == tag:
-                    break
+        # An end tag without a start is ignored.
+        if self._opened[tag]:
+            self._close(tag)
 
     def handle_data(self, data):
         if not self._asides:
