@@ -1,7 +1,11 @@
+import math
 import random
 import time
+from collections import defaultdict
 
-from tickwright.llm.boilerplate_lines import without_shared_lines
+from pyspark.sql import functions as F
+
+from tickwright.llm.boilerplate_lines import needed_sites, without_shared_lines
 from tickwright.llm.page_text import common_lines, main_text, text_lines
 
 
@@ -114,3 +118,32 @@ def test_long_passages_of_few_sites_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     gone = {r["doc_id"] for r in without_shared_lines(docs, removed="gone").where("gone = 1").collect()}
     assert gone == {100 * n + i for n in passages for i in range(1, n)} | {3001, 3002} | {5000 + i for i in range(1, 10)}
+
+
+def test_needed_sites_fall_steadily(spark):
+    needed = [r[0] for r in spark.range(400).select(needed_sites(F.col("id"), 10)).collect()]
+    assert needed[0] is None and needed[27] == 10 and needed[-1] == 3
+    assert needed[1:] == sorted(needed[1:], reverse=True)
+    # No length at which the rule jumps: one byte more lowers it by a sixth at most, or by one site.
+    assert all(a - b <= max(1, a / 6) for a, b in zip(needed[10:], needed[11:]))
+
+
+def test_shared_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+    pool = ["Yes.", "}", "---", "", "Read on", "À bientôt !", "這是一個很短的句子", "A sentence of a common length.", "x" * 70, "One more " * 12]
+    rows = [(i, "\n".join(rng.choice(pool) if rng.random() < 0.3 else f"Line {rng.random()}" for _ in range(rng.randrange(6))), f"s{rng.randrange(80)}")
+            for i in range(900)]
+    sites, first = defaultdict(set), {}
+    for i, text, site in rows:
+        for at, line in enumerate(text.split("\n")):
+            sites[line].add(site)
+            first.setdefault(line, (i, at))
+
+    def gone(line):
+        size = len("".join(c for c in line if c.isalnum()).encode())
+        return size > 0 and len(sites[line]) >= max(3, math.ceil(10 * (27 / size) ** 1.5))
+
+    expected = {i: "\n".join(line for at, line in enumerate(text.split("\n")) if not gone(line) or first[line] == (i, at)) for i, text, _ in rows}
+    got = without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == expected
+    assert {line for line in pool if gone(line)} >= {"A sentence of a common length.", "x" * 70} and not gone("Yes.") and not gone("}")

@@ -1,8 +1,9 @@
 """Lines that many sites share, such as licence notes and cookie notices.
 
-A line is boilerplate when it appears on enough different sites. Short lines recur by chance
-and need many; a long passage does not, so a few sites tell that it was copied, even if one
-large site holds most of its documents.
+A line is boilerplate when it appears on enough different sites. The shorter a line, the more
+often it recurs by chance, so the number of sites it needs falls steadily with its length: a
+greeting needs hundreds, a sentence about ten, and three tell that a long passage was copied,
+even if one large site holds most of its documents.
 
 Each line hash gathers a HyperLogLog sketch of its sites; sketches merge by aggregation, so a
 line that occurs everywhere leaves each task as one small row. Where the estimate is too close
@@ -18,59 +19,62 @@ from pyspark.sql import functions as F
 
 SKETCH_BITS = 12
 LINE = ["_hash", "_check"]
-# Scripts without blanks between words; there, characters are counted instead.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Rows of one line are dealt over so many tasks when shared lines are looked up.
+SPREAD = 16
+FEWEST_SITES = 3
+# Bytes of letters and digits in a short sentence, the length for which ``min_sites`` is stated.
+SENTENCE = 27
 
 
-def _is_long(line: Column, words: int) -> Column:
-    """Whether a line has so many words, or so many characters of a script that does not part words."""
-    # The lengths are cheap and spare most lines the patterns; characters of those scripts take three bytes.
-    spaced = (F.char_length(line) >= 2 * words - 1) & line.rlike(rf"^(?:\S++\s++){{{words - 1}}}\S")
-    unspaced = (F.octet_length(line) - F.char_length(line) >= 2 * words) & line.rlike(rf"^(?:[^{UNSPACED}]*+[{UNSPACED}]){{{words}}}")
-    return spaced | unspaced
+def needed_sites(size: Column, min_sites: int) -> Column:
+    """Sites that make a line of ``size`` bytes boilerplate; null for a line without letters and digits."""
+    by_length = F.ceil(min_sites * F.pow(SENTENCE / size, F.lit(1.5)))
+    return F.when(size > 0, F.greatest(F.lit(min(min_sites, FEWEST_SITES)), by_length))
 
 
-def _lines(documents: DataFrame, key: str, text: str, site: str, shortest: int, long_words: int) -> DataFrame:
-    """One row per line of ``shortest`` characters or more: site, key, position, a 128-bit hash and whether it is long."""
+def _lines(documents: DataFrame, key: str, text: str, site: str) -> DataFrame:
+    """One row per line that has letters or digits: site, key, position, a 128-bit hash and the bytes of those characters."""
     line = F.trim(F.col("_line"))
     return (documents.select(F.col(key).alias("_key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), F.col(text).alias("_text"))
             .select("_key", "_site", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
-            .where(F.char_length(line) >= shortest)
             .select("_key", "_site", "_at", F.xxhash64(line).alias("_hash"), F.xxhash64(line, F.lit("check")).alias("_check"),
-                    _is_long(line, long_words).alias("_long")))
+                    F.octet_length(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")).alias("_size"))
+            .where("_size > 0"))
 
 
-def shared_lines(lines: DataFrame, min_sites: int, long_min_sites: int) -> DataFrame:
-    """Hashes of the lines found on ``min_sites`` sites or more (long ones: ``long_min_sites``), with their first occurrence."""
-    needed = F.when(F.col("_long"), long_min_sites).otherwise(min_sites)
+def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes of the lines found on as many sites as their length asks for, with their first occurrence."""
     spread = (lines.groupBy(*LINE)
               .agg(F.hll_sketch_agg("_site", F.lit(SKETCH_BITS)).alias("_sites"), F.min(F.struct("_key", "_at")).alias("_first"),
-                   F.max("_long").alias("_long"))
-              .select(*LINE, "_first", needed.alias("_needed"), F.hll_sketch_estimate("_sites").alias("_estimate")))
+                   F.max("_size").alias("_size"))
+              .select(*LINE, "_first", needed_sites(F.col("_size"), min_sites).alias("_needed"), F.hll_sketch_estimate("_sites").alias("_estimate")))
     # Four standard errors, and never less than the rounding of the estimate.
     margin = F.greatest(F.lit(0.75), 4 * 1.04 / sqrt(2 ** SKETCH_BITS) * F.col("_needed"))
     above = F.col("_estimate") - F.col("_needed")
-    near = spread.where(F.abs(above) <= margin).select(*LINE, "_first")
-    exact = (lines.select(*LINE, "_site", "_long").join(near.select(*LINE), LINE, "left_semi").distinct()
-             .groupBy(*LINE, "_long").count().where(F.col("count") >= needed).select(*LINE))
+    near = spread.where(F.abs(above) <= margin).select(*LINE, "_first", "_needed")
+    exact = (lines.select(*LINE, "_site").join(near.select(*LINE), LINE, "left_semi").distinct()
+             .groupBy(*LINE).agg(F.count("*").alias("_exact")))
     return (spread.where(above > margin).select(*LINE, "_first")
-            .unionByName(near.join(exact, LINE, "left_semi")))
+            .unionByName(near.join(exact, LINE).where("_exact >= _needed").select(*LINE, "_first")))
 
 
 def without_shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 10,
-                         shortest: int = 20, removed: str | None = None, long_min_sites: int = 3, long_words: int = 50) -> DataFrame:
-    """Remove lines that ``min_sites`` sites share from all documents but the first that has them.
+                         removed: str | None = None) -> DataFrame:
+    """Remove lines that many sites share from all documents but the first that has them.
 
-    For lines of ``long_words`` words or more, ``long_min_sites`` sites are enough.
-    The first occurrence (least key, then least position) stays, so no content is lost to the
-    corpus: of a text copied to many sites one whole copy remains. Lines are compared without
-    outer blanks; those under ``shortest`` characters are left alone, since short sentences
-    repeat by chance. All rows and columns stay; a text may become empty. Null texts stay
+    ``min_sites`` sites are enough for a short sentence; ``needed_sites`` tells how many other
+    lines need, down to three. The first occurrence (least key, then least position) stays, so
+    no content is lost to the corpus: of a text copied to many sites one whole copy remains.
+    Lines are compared without outer blanks; those without letters and digits, such as rules and
+    closing brackets, stay. All rows and columns stay; a text may become empty. Null texts stay
     null, null sites count as one site, and rows that repeat a key lose the same lines.
     ``removed`` names a column for the number of lines taken out.
     """
-    lines = _lines(documents, key, text, site, shortest, long_words)
-    gone = (lines.join(shared_lines(lines, min_sites, min(min_sites, long_min_sites)), LINE).where(F.struct("_key", "_at") != F.col("_first"))
+    lines = _lines(documents, key, text, site)
+    # A line may stand in a third of all documents: its rows are dealt by document too, and each share meets a copy of the shared line.
+    dealt = lines.withColumn("_share", F.pmod(F.xxhash64("_key"), F.lit(SPREAD)))
+    shared = shared_lines(lines, min_sites).withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    gone = (dealt.join(shared, [*LINE, "_share"]).where(F.struct("_key", "_at") != F.col("_first"))
             .groupBy("_key").agg(F.collect_set("_at").alias("_gone")))
     # The text crosses the join as its lines, so they are not split again for each kept line.
     split = documents.withColumn(text, F.split(text, "\n"))

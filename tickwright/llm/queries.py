@@ -115,7 +115,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share (long ones: three), and how many it lost."""
+    """Every document without the lines that many sources share, the fewer the longer the line, and how many it lost."""
     return without_shared_lines(_table(spark, data_dir, "documents"), removed="n_removed").select("doc_id", "text", "n_removed")
 
 
