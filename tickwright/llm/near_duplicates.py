@@ -94,7 +94,9 @@ def linked_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     spark = fingerprints.sparkSession
     table = F.broadcast(spark.range(1).select(F.inline(_points(distance))))
     point = F.col("fingerprint").bitwiseAND(F.col("seen")).bitwiseXOR(F.col("change"))
-    points = fingerprints.crossJoin(table).select(point.alias("point"), F.col("fingerprint").bitwiseXOR(point).alias("back"))
+    # Each fingerprint becomes many rows, so the few partitions that hold them are dealt out first.
+    dealt = fingerprints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    points = dealt.crossJoin(table).select(point.alias("point"), F.col("fingerprint").bitwiseXOR(point).alias("back"))
     a, b = points.alias("a"), points.alias("b")
     first, second = (F.col(f"{side}.point").bitwiseXOR(F.col(f"{side}.back")) for side in "ab")
     x = F.col("a.back").bitwiseXOR(F.col("b.back"))
