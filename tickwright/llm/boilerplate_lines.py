@@ -33,13 +33,20 @@ def needed_sites(size: Column, min_sites: int) -> Column:
 
 
 def _lines(documents: DataFrame, key: str, text: str, site: str) -> DataFrame:
-    """One row per line that has letters or digits: site, key, position, a 128-bit hash and the bytes of those characters."""
+    """One row per line that is not blank: site, key, position, a 128-bit hash and the bytes of its letters and digits."""
     line = F.trim(F.col("_line"))
     return (documents.select(F.col(key).alias("_key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), F.col(text).alias("_text"))
             .select("_key", "_site", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
+            .where(line != "")
             .select("_key", "_site", "_at", F.xxhash64(line).alias("_hash"), F.xxhash64(line, F.lit("check")).alias("_check"),
-                    F.octet_length(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")).alias("_size"))
-            .where("_size > 0"))
+                    F.octet_length(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")).alias("_size"),
+                    # A line may stand in a third of all documents, so its rows are dealt by document too.
+                    F.pmod(F.xxhash64("_key"), F.lit(SPREAD)).alias("_share")))
+
+
+def _for_each_share(shared: DataFrame) -> DataFrame:
+    """A copy of each row for every share of a line's documents."""
+    return shared.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -52,8 +59,8 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     margin = F.greatest(F.lit(0.75), 4 * 1.04 / sqrt(2 ** SKETCH_BITS) * F.col("_needed"))
     above = F.col("_estimate") - F.col("_needed")
     near = spread.where(F.abs(above) <= margin).select(*LINE, "_first", "_needed")
-    exact = (lines.select(*LINE, "_site").join(near.select(*LINE), LINE, "left_semi").distinct()
-             .groupBy(*LINE).agg(F.count("*").alias("_exact")))
+    exact = (lines.select(*LINE, "_share", "_site").join(_for_each_share(near.select(*LINE)), [*LINE, "_share"], "left_semi")
+             .select(*LINE, "_site").distinct().groupBy(*LINE).agg(F.count("*").alias("_exact")))
     return (spread.where(above > margin).select(*LINE, "_first")
             .unionByName(near.join(exact, LINE).where("_exact >= _needed").select(*LINE, "_first")))
 
@@ -71,10 +78,7 @@ def without_shared_lines(documents: DataFrame, key: str = "doc_id", text: str =
     ``removed`` names a column for the number of lines taken out.
     """
     lines = _lines(documents, key, text, site)
-    # A line may stand in a third of all documents: its rows are dealt by document too, and each share meets a copy of the shared line.
-    dealt = lines.withColumn("_share", F.pmod(F.xxhash64("_key"), F.lit(SPREAD)))
-    shared = shared_lines(lines, min_sites).withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    gone = (dealt.join(shared, [*LINE, "_share"]).where(F.struct("_key", "_at") != F.col("_first"))
+    gone = (lines.join(_for_each_share(shared_lines(lines, min_sites)), [*LINE, "_share"]).where(F.struct("_key", "_at") != F.col("_first"))
             .groupBy("_key").agg(F.collect_set("_at").alias("_gone")))
     # The text crosses the join as its lines, so they are not split again for each kept line.
     split = documents.withColumn(text, F.split(text, "\n"))
