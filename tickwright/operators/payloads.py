@@ -130,9 +130,11 @@ def payload_bars(payloads: DataFrame) -> DataFrame:
             .where(F.col("symbol").isNotNull() & F.col("date").isNotNull()))
 
 
-def latest_from_payload_bars(bars: DataFrame) -> DataFrame:
+def latest_versions(bars: DataFrame) -> DataFrame:
     """Keep, per (symbol, date), the bar of the latest payload, then the later entry.
 
+    payload_time, source_response_id and entry_pos, which decide, stay beside the values.
+
     The order is (payload_time, payload_id, entry_pos), all descending; values are
     copied as parsed, NULLs included. Expressed as an aggregate on (symbol, date) so
     map-side partial aggregation merges overlapping payloads before the shuffle and no
@@ -141,8 +143,13 @@ def latest_from_payload_bars(bars: DataFrame) -> DataFrame:
     best = (bars.groupBy("symbol", "date")
             .agg(F.max(F.struct("payload_time", "payload_id", "entry_pos", "open_price", "high_price",
                                 "low_price", "close_price", "trade_volume")).alias("b")))
-    return best.select("symbol", "date", "b.open_price", "b.high_price", "b.low_price", "b.close_price",
-                       "b.trade_volume", F.col("b.payload_id").alias("source_response_id"))
+    return best.select("symbol", "date", "b.*").withColumnRenamed("payload_id", "source_response_id")
+
+
+def latest_from_payload_bars(bars: DataFrame) -> DataFrame:
+    """The values of ``latest_versions`` and the response that each bar came from."""
+    return latest_versions(bars).select("symbol", "date", "open_price", "high_price", "low_price", "close_price",
+                                        "trade_volume", "source_response_id")
 
 
 def latest_bars(responses: DataFrame) -> DataFrame:

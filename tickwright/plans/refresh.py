@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.calendar import date_id
 from tickwright.operators.keys import assert_unique
 from tickwright.operators.loads import absent_from, new_dimension_rows, new_fact_rows, new_staged_payloads, new_stocks
-from tickwright.operators.payloads import first_deliveries, parse_bars, reject_payloads
+from tickwright.operators.payloads import (first_deliveries, latest_versions, parse_bars, payload_bars, reject_payloads,
+                                           staged_as_payloads)
 from tickwright.operators.profiles import profile_blend, reject_profiles
 from tickwright.operators.quality import reject_responses
-from tickwright.plans.state import TableStore
-from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects
+from tickwright.plans.kept_bars import KEPT_COLUMNS, first_changes, merged, numbered, recomputed, unchanged
+from tickwright.plans.state import TableStore, version_label
+from tickwright.plans.transform import key_rejects, keyed_bars, landing_rows, latest_staged_bars, parse_rejects, with_reason
 from tickwright.schemas import FACT_COLUMNS, META, MOVING_AVERAGE_BARS, PAYLOAD_SCHEMA
 from tickwright.session import new_run_dir
 from tickwright.sources.tables import read_table
@@ -148,42 +150,48 @@ def _not_landed(store: TableStore, table: str) -> set[str]:
 
 
 def transform(store: TableStore, window: int = MOVING_AVERAGE_BARS, whole: bool = False) -> DataFrame:
-    """Replace the landing table from the staged payloads; write the bar rejects.
-
-    Only *touched* symbols are recomputed, over their full history: those with payloads or
-    dimension rows that no landing version includes yet. Every other symbol's landing rows
-    are carried over from the previous version, where they were computed from the same bars,
-    so the new version is exactly what a full recomputation (``whole``) would write. Units
-    count as included only after landing and rejects are written; a run that starts after a
-    stop therefore picks up whatever the stopped one had staged.
+    """Bring the landing table up to date with the staged payloads; write the bar rejects.
+
+    Only payloads that no landing version includes yet are parsed. Their bars are merged into
+    the latest bars kept beside the previous landing version, and each symbol is computed again
+    from its first changed day on (a new stock: from its first bar). All other landing rows are
+    carried over, so the new version is exactly what a full recomputation (``whole``) writes.
+
+    Kept bars belong to the landing version of the same label, and units count as included only
+    after landing and rejects are written. A run that starts after a stop therefore goes on from
+    the last finished version and picks up whatever the stopped one had staged.
     """
     dimension = store.read("staging_dimension")
     assert_unique(dimension, ["symbol"], "stock dimension")
     assert_unique(dimension, ["stock_id"], "stock dimension")
-    for unit in store.units("staged_payloads") - store.units("payload_symbols"):
-        store.append("payload_symbols", payload_symbols(store.read_unit("staged_payloads", unit)), unit)
     pending = {table: _not_landed(store, table) for table in ("staged_payloads", "staging_dimension")}
-    staged = store.read("staged_payloads")
-    previous = store.read_whole("landing")
+    previous, version = store.newest_version("landing"), version_label()
+    kept = None if whole else store.read_version("bars", previous)
+    if kept is not None and not any(pending.values()):
+        return store.read_whole("landing")
     new_payloads = store.read_units("staged_payloads", pending["staged_payloads"])
-    if whole or previous is None:
-        keyed = keyed_bars(latest_staged_bars(staged), dimension, window).checkpoint(eager=True)
-        landing = landing_rows(keyed)
+    if kept is None:
+        bars = touched = latest_versions(payload_bars(staged_as_payloads(store.read("staged_payloads")))).checkpoint()
+        changed = numbered(bars, window)
+        store.overwrite("bars", changed.select(*KEPT_COLUMNS), version)
+        landing = landing_rows(with_reason(changed, dimension))
     else:
-        named = [rows.select("symbol") for rows in (
-            store.read_units("payload_symbols", pending["staged_payloads"]),
-            store.read_units("staging_dimension", pending["staging_dimension"])) if rows is not None]
-        if not named:
-            return previous
-        touched = reduce(DataFrame.unionByName, named).where(F.col("symbol").isNotNull()).distinct()
-        hashes = store.read("payload_symbols").join(touched, "symbol", "left_semi").select("data_hash")
-        history = staged.join(hashes, "data_hash", "left_semi")
-        keyed = keyed_bars(latest_staged_bars(history), dimension, window).checkpoint(eager=True)
-        touched_ids = dimension.join(touched, "symbol", "left_semi").select("stock_id")
-        landing = previous.join(touched_ids, "stock_id", "left_anti").select(*FACT_COLUMNS).unionByName(landing_rows(keyed))
+        fresh = (kept.drop("position").limit(0) if new_payloads is None
+                 else latest_versions(payload_bars(staged_as_payloads(new_payloads))).checkpoint())
+        stocks = store.read_units("staging_dimension", pending["staging_dimension"])
+        stocks = (dimension.limit(0) if stocks is None else stocks).select("symbol")
+        bars = merged(kept, fresh).checkpoint()
+        starts = first_changes(bars, stocks).checkpoint()
+        changed = recomputed(bars, starts, window).checkpoint()
+        store.overwrite("bars", unchanged(bars, starts).select(*KEPT_COLUMNS).unionByName(changed.select(*KEPT_COLUMNS)), version)
+        stock_starts = dimension.join(starts, "symbol").select("stock_id", date_id(F.col("start")).alias("start_id"))
+        carried = (store.read_version("landing", previous).join(stock_starts, "stock_id", "left")
+                   .where("start_id IS NULL OR date_id < start_id").select(*FACT_COLUMNS))
+        landing = carried.unionByName(landing_rows(with_reason(changed, dimension)))
+        touched = bars.join(fresh.select("symbol").union(stocks).distinct(), "symbol", "left_semi")
     assert_unique(landing, ["stock_id", "date_id"], "landing")
-    store.overwrite("landing", landing)
-    rejects = key_rejects(keyed)
+    store.overwrite("landing", landing, version)
+    rejects = key_rejects(with_reason(touched, dimension))
     if new_payloads is not None:
         rejects = rejects.unionByName(parse_rejects(parse_bars(new_payloads.select(
             "response_id", F.col("ingestion_timestamp").alias("fetched_at"), F.col("raw_json").alias("body")))))

@@ -160,6 +160,12 @@ class TableStore:
         folders = [status.getPath() for status in fs.listStatus(base)]
         return {f.getName(): fs.getContentSummary(f).getLength() for f in folders if f.getName().startswith(prefix)}
 
+    def read_version(self, name: str, version: str | None) -> DataFrame | None:
+        """One version of a table written with ``overwrite``, or None unless its write finished."""
+        if version is None or f"v={version}" not in self.complete(name, "v="):
+            return None
+        return self.spark.read.parquet(f"{self.path(name)}/v={version}")
+
     def read_whole(self, name: str) -> DataFrame | None:
         """The newest complete version of a table written with ``overwrite``."""
         versions = self.complete(name, "v=")

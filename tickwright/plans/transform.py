@@ -27,10 +27,14 @@ def latest_staged_bars(staged: DataFrame) -> DataFrame:
 def keyed_bars(latest: DataFrame, dimension: DataFrame, window: int = MOVING_AVERAGE_BARS,
                start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Latest bars with metrics, windows, both keys and the reason a bar cannot load."""
-    keyed = with_keys(enrich(latest, window), dimension, start, end)
+    return with_reason(enrich(latest, window), dimension, start, end).select(*KEYED_COLUMNS, "reason")
+
+
+def with_reason(bars: DataFrame, dimension: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """Bars with both keys and the reason a bar cannot load."""
     reason = (F.when(F.col("stock_id").isNull(), "unknown_stock")
               .when(F.col("date_id").isNull(), "date_out_of_range"))
-    return keyed.select(*KEYED_COLUMNS).withColumn("reason", reason)
+    return with_keys(bars, dimension, start, end).withColumn("reason", reason)
 
 
 def landing_rows(keyed: DataFrame) -> DataFrame:
