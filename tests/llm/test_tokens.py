@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tickwright.llm import token_counts
 from tickwright.llm.packing import pack
 from tickwright.llm.token_counts import count_tokens, with_token_counts
 
@@ -35,6 +36,15 @@ def test_counts_equal_the_tokenizer(vocabulary, encode):
     assert count_tokens(pa.array(texts, pa.string()), vocabulary).tolist() == [len(encode(t)) for t in texts]
 
 
+def test_long_texts_are_counted_in_parts(vocabulary, encode, monkeypatch):
+    """Parts so small that every kind of boundary falls next to the end of one."""
+    joined = "".join(t or "" for t in odd_texts()[:600])
+    texts = [joined, None, "漢字" * 700, "a" * 5000, " " * 999 + "x", "<|endoftext|>" * 90, joined[::-1]]
+    for size in (97, 130, 1000):
+        monkeypatch.setattr(token_counts, "SLICE_BYTES", size)
+        assert count_tokens(pa.array(texts), vocabulary).tolist() == [len(encode(t)) for t in texts]
+
+
 def test_count_columns(spark, vocabulary):
     docs = spark.createDataFrame([(1, "é " * 600, 7), (2, None, 7)], "doc_id long, text string, n_tokens int")
     rows = {r["doc_id"]: r for r in with_token_counts(docs, vocabulary).collect()}

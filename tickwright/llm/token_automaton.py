@@ -236,12 +236,15 @@ class TokenAutomaton:
             entries = self.table.ravel().take(at)
         return entries
 
-    def run(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """State after each byte and tokens emitted by it; ``starts`` marks the first byte of each piece."""
+    def run(self, data: np.ndarray, starts: np.ndarray, state: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """State after each byte and tokens emitted by it; ``starts`` marks the first byte of each piece.
+
+        ``state`` is the last state of the run before, where the data go on with the same text.
+        """
         n = len(data)
         if not n:
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
-        if len(self._states) > MOST_STATES:
+        if not state and len(self._states) > MOST_STATES:
             self._clear()
         self._admit(data)
         lanes = -(-n // CHUNK_BYTES)
@@ -260,7 +263,7 @@ class TokenAutomaton:
             now = taken[k] >> EMIT_BITS
         entry = np.zeros(lanes, np.int32)
         while True:
-            given = np.concatenate([[0], taken[-1, :-1] >> EMIT_BITS]).astype(np.int32)
+            given = np.concatenate([[state], taken[-1, :-1] >> EMIT_BITS]).astype(np.int32)
             lane = np.flatnonzero(given != entry)
             if not len(lane):
                 break

@@ -11,8 +11,28 @@ from tickwright.llm.arrow_text import text_slices
 from tickwright.llm.token_automaton import automaton, piece_starts
 
 
-# A slice takes about forty times its size while the automaton runs.
+# A slice takes about forty times its size while the automaton runs. Longer texts go through it in
+# parts of this size: the automaton carries its state on, and whether a piece starts at a character
+# depends on the few characters around it.
 SLICE_BYTES = 2 << 20
+MARGIN_BYTES = 64
+
+
+def _starts_within(data: np.ndarray, begins: np.ndarray, a: int, b: int) -> np.ndarray:
+    """Which bytes from ``a`` to ``b`` start a piece; ``begins`` are the bytes where a text or stretch of text does."""
+    def edge(at: int, step: int) -> int:
+        while 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+            at += step
+        return min(max(at, 0), len(data))
+
+    low, high = edge(a - MARGIN_BYTES, -1), edge(b + MARGIN_BYTES, 1)
+    near = data[low:high]
+    codes = np.frombuffer(near.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    characters = np.flatnonzero((near & 0xC0) != 0x80)
+    inside = begins[(begins >= low) & (begins < high)] - low
+    starts = np.zeros(len(near), bool)
+    starts[characters] = piece_starts(codes, np.searchsorted(characters, inside))
+    return starts[a - low:b - low]
 
 
 def count_tokens(texts: pa.Array, vocabulary: str) -> np.ndarray:
@@ -23,8 +43,6 @@ def count_tokens(texts: pa.Array, vocabulary: str) -> np.ndarray:
         if not len(data):
             continue
         raw = data.tobytes()
-        codes = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)
-        characters = np.flatnonzero((data & 0xC0) != 0x80)
         # The vocabulary's special strings are one token each, and split the text around them.
         special = []
         for word in (w.encode() for w in machine.special):
@@ -36,15 +54,19 @@ def count_tokens(texts: pa.Array, vocabulary: str) -> np.ndarray:
                 else:
                     at = raw.find(word, at + 1)
         begins = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], *map(np.array, special)]).astype(np.int64))
-        begins = begins[begins < len(data)]
-        starts = np.zeros(len(data), bool)
-        starts[characters] = piece_starts(codes, np.searchsorted(characters, begins))
-        emitted = machine.run(data, starts)[1]
-        for a, b in special:
-            emitted[a:b] = 0
-            emitted[a] = 1
-        total = np.concatenate([[0], np.cumsum(emitted, dtype=np.int64)])
-        counts[row:row + len(offsets) - 1] = np.diff(total[offsets])
+        special = np.array(sorted(special), np.int64).reshape(-1, 2)
+        state = 0
+        for a in range(0, len(data), SLICE_BYTES):
+            b = min(a + SLICE_BYTES, len(data))
+            states, emitted = machine.run(data[a:b], _starts_within(data, begins, a, b), state)
+            state = int(states[-1])
+            within = slice(np.searchsorted(special[:, 1], a, "right"), np.searchsorted(special[:, 0], b))
+            for x, y in (special[within] - a).tolist():
+                emitted[max(x, 0):y] = 0
+                if x >= 0:
+                    emitted[x] = 1
+            total = np.concatenate([[0], np.cumsum(emitted, dtype=np.int64)])
+            counts[row:row + len(offsets) - 1] += np.diff(total[np.clip(offsets, a, b) - a])
     return counts
 
 
