@@ -17,6 +17,7 @@ from tickwright.plans.transform import keyed_bars, landing_with_symbol, latest_s
 from tickwright.operators.loads import new_staged_payloads, new_stocks
 from tickwright.operators.profiles import profile_blend
 from tickwright.schemas import FACT_COLUMNS
+from tickwright.streaming import jobs as stream_jobs
 from tickwright.streaming import run as streams
 from tickwright.streaming.sources import response_stream
 from tickwright.plans.state import TableStore
@@ -190,6 +191,26 @@ def test_every_row_of_a_refresh_is_accounted_for(spark, any_dir):
     assert not {r.stage: r for r in reconcile(store, inputs).collect()}["bars"].balanced
 
 
+def test_batches_in_order_parse_no_earlier_body(spark, monkeypatch):
+    """Only a late row that moves a first delivery makes a batch go back to earlier bodies."""
+    inputs = RefreshInputs.read(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    store = TableStore(spark, new_run_dir(spark, "in-order"))
+    went_back = []
+    history = stream_jobs.touched_history
+    monkeypatch.setattr(stream_jobs, "touched_history", lambda *args: went_back.append(1) or history(*args))
+    cut = dt.datetime(2024, 4, 1)
+    stream_jobs.latest_batch(store, inputs.between(cut, dt.datetime(2024, 5, 1)).price, 0)
+    stream_jobs.latest_batch(store, inputs.between(dt.datetime(2024, 5, 1), dt.datetime.max).price, 1)
+    assert not went_back
+    stream_jobs.latest_batch(store, inputs.until(cut).price, 2)
+    first = inputs.price.where("body IS NOT NULL").orderBy(F.desc("fetched_at")).limit(1)
+    stream_jobs.latest_batch(store, first.withColumns({"fetched_at": F.lit(dt.datetime(2020, 1, 1)), "response_id": F.lit(-1).cast("long")}), 3)
+    assert went_back
+    every = inputs.price.unionByName(first.withColumns({"fetched_at": F.lit(dt.datetime(2020, 1, 1)), "response_id": F.lit(-1).cast("long")}))
+    cols = ["symbol", "date", "close_price", "trade_volume", "source_response_id"]
+    assert_same_rows(_rows(stream_jobs.latest_view(store), cols), _rows(pl.latest_bars(every), cols), 2)
+
+
 def test_a_stream_reads_only_its_own_table(spark, tmp_path):
     for name, rows in (("price_responses", 3), ("price_responses_old", 5)):
         spark.range(rows).toPandas().to_parquet(tmp_path / f"{name}.parquet")

@@ -7,8 +7,8 @@ uncommitted batch after a restart) therefore rewrites exactly the units it owns.
 Tables kept:
     staged_log   staged payload candidates; the view keeps, per content hash, the first
                  delivery across all units, so a late row with an earlier fetch time wins
-    latest_log   latest bars of the symbols each batch touched; the view keeps, per symbol,
-                 the rows of the newest batch that touched it
+    latest_log   latest bars of the symbols each batch touched, with what decided that they are
+                 the latest; the view keeps, per symbol, the rows of the newest batch that touched it
     landing_log  landing rows, kept the same way as latest_log
     companies    raw company responses received so far (for same-day pairing)
     staging_dimension, facts   insert-only, as in the batch refresh
@@ -45,18 +45,23 @@ def staged_view(store: TableStore, exclude: str | None = None) -> DataFrame | No
                         F.col("s.request_symbol").alias("request_symbol"))
 
 
+def first_staged(store: TableStore, exclude: str | None = None) -> DataFrame | None:
+    """Per content hash, time and response of the earliest delivery staged; no body is read."""
+    log = store.read("staged_log", exclude)
+    return None if log is None else log.groupBy("data_hash").agg(F.min(F.struct("ingestion_timestamp", "response_id")).alias("first"))
+
+
 def stage_batch(store: TableStore, price: DataFrame, label: str) -> DataFrame:
     """Stage the batch's contents: new hashes, or earlier deliveries of known hashes.
 
     Returns the staged rows this batch wrote.
     """
     candidates = new_staged_payloads(pl.first_deliveries(price), None)
-    current = staged_view(store, exclude=label)
-    if current is not None:
-        known = current.select("data_hash", F.struct("ingestion_timestamp", "response_id").alias("_cur"))
+    known = first_staged(store, exclude=label)
+    if known is not None:
         candidates = (candidates.join(known, "data_hash", "left")
-                      .where(F.col("_cur").isNull()
-                             | (F.struct("ingestion_timestamp", "response_id") < F.col("_cur")))
+                      .where(F.col("first").isNull()
+                             | (F.struct("ingestion_timestamp", "response_id") < F.col("first")))
                       .select(*STAGED_PAYLOAD_COLUMNS))
     store.append("staged_log", candidates, label)
     written = store.read_unit("staged_log", label).drop("unit")
@@ -77,6 +82,31 @@ def touched_history(store: TableStore, touched: DataFrame) -> DataFrame:
     return pl.payload_bars(pl.staged_as_payloads(payloads))
 
 
+def touched_latest(store: TableStore, touched: DataFrame, epoch_id: int) -> DataFrame:
+    """Latest bars of the touched symbols, which this adds to ``latest_log``.
+
+    The batch's own bars are merged into the latest ones before it. Earlier bodies are parsed only
+    for symbols of which a late row moved a known content's first delivery to an earlier time: a
+    bar that was the latest may then give way to another.
+    """
+    label = batch_label(epoch_id)
+    order = ["payload_time", "payload_id", "entry_pos"]
+    columns = ["symbol", "date", *order, "open_price", "high_price", "low_price", "close_price", "trade_volume"]
+    bars = pl.payload_bars(pl.staged_as_payloads(store.read_unit("staged_log", label))).select(*columns)
+    known = store.read("latest_log", exclude=label)
+    if known is not None:
+        earlier = store.read("payload_symbols", exclude=label).select("data_hash")
+        moved = (store.read_unit("payload_symbols", label).where("symbol IS NOT NULL")
+                 .join(earlier, "data_hash", "left_semi").select("symbol").distinct())
+        kept = symbol_latest(known).join(touched, "symbol", "left_semi").withColumnRenamed("source_response_id", "payload_id")
+        if not moved.isEmpty():
+            kept = kept.join(moved, "symbol", "left_anti")
+            bars = bars.unionByName(touched_history(store, moved).select(*columns))
+        bars = bars.unionByName(kept.select(*columns))
+    store.append("latest_log", pl.latest_versions(bars).withColumn("batch", F.lit(epoch_id).cast("bigint")), label)
+    return store.read_unit("latest_log", label).drop("batch")
+
+
 def symbol_latest(log: DataFrame) -> DataFrame:
     """Rows of the newest batch per symbol.
 
@@ -92,13 +122,11 @@ def latest_batch(store: TableStore, price: DataFrame, epoch_id: int) -> None:
     """One batch of the streaming latest-bar job."""
     label = batch_label(epoch_id)
     stage_batch(store, price, label)
-    bars = touched_history(store, touched_symbols(store, label))
-    latest = pl.latest_from_payload_bars(bars).withColumn("batch", F.lit(epoch_id).cast("bigint"))
-    store.append("latest_log", latest, label)
+    touched_latest(store, touched_symbols(store, label), epoch_id)
 
 
 def latest_view(store: TableStore) -> DataFrame:
-    return symbol_latest(store.read("latest_log"))
+    return symbol_latest(store.read("latest_log")).drop("payload_time", "entry_pos")
 
 
 def refresh_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
@@ -121,8 +149,7 @@ def refresh_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
 
     touched = (touched_symbols(store, label)
                .unionByName(store.read_unit("staging_dimension", label).select("symbol")).distinct())
-    bars = touched_history(store, touched)
-    landing = landing_with_symbol(keyed_bars(pl.latest_from_payload_bars(bars), dimension))
+    landing = landing_with_symbol(keyed_bars(touched_latest(store, touched, epoch_id), dimension))
     store.append("landing_log", landing.withColumn("batch", F.lit(epoch_id).cast("bigint")), label)
 
     fresh = store.read_unit("landing_log", label).drop("unit", "batch", "symbol")
