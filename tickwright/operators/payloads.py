@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.json import canonical_json, hash_of, last_wins_members, looks_like_object, parsed_json, use_last_wins_members
 from tickwright.functions.text import parse_decimal, parse_iso_date, parse_whole_number
-from tickwright.schemas import BAR_SCHEMA, META, PAYLOAD_SCHEMA, SERIES
+from tickwright.schemas import BAR_FIELDS, BAR_SCHEMA, DOCUMENT_SCHEMA, META, PAYLOAD_SCHEMA, PRICE_COLUMNS, SERIES
+
+# Bodies are read as strictly as JSON demands; ``_broken`` is set where any part does not fit the schema.
+READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+ENTRY_VALUES = (*PRICE_COLUMNS, "trade_volume")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -28,6 +32,34 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def _without(text: str, character: str) -> Column:
+    return F.replace(F.col(text), F.lit(character), F.lit(""))
+
+
+def with_usual_text(df: DataFrame, body: str, out: str) -> DataFrame:
+    """Add the canonical text of bodies that have the vendor's usual form, NULL for all others.
+
+    Such a body is an object with a header and a daily series, all of whose leaves are strings
+    without escapes. Its text is written from the parsed fields, several times faster than
+    ``canonical_json`` writes the same text. A body with anything else in it shows by its length:
+    what the schema does not know is missing from the written text, and a leaf that is no string
+    gains quotes there. Blanks do not count.
+    """
+    text, document, entries = F.col(body), F.col("_document"), F.col("_entries")
+    read = df.withColumn("_document", F.from_json(text, f"struct<{DOCUMENT_SCHEMA}, _broken: string>", READING))
+    # Canonical JSON sorts names by UTF-16 code units, which is the order of the bytes in ASCII texts.
+    plain = document["_broken"].isNull() & (F.octet_length(text) == F.length(text)) & ~F.contains(text, F.lit("\\"))
+    read = read.withColumn("_entries", F.when(plain, F.sort_array(F.map_entries(document[SERIES]))))
+    once = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+    written = F.to_json(F.struct(document[META].alias(META), F.map_from_entries(entries).alias(SERIES)))
+    compared = (read.withColumn("_written", F.when(once, written))
+                .withColumns({"_bare_text": _without(body, '"'), "_bare_written": _without("_written", '"')}))
+    quotes = F.length(text) - F.length("_bare_text") == F.length("_written") - F.length("_bare_written")
+    others = F.length(_without("_bare_text", " ")) == F.length(_without("_bare_written", " "))
+    same = quotes & others & ~F.contains("_written", F.lit("\\"))
+    return compared.select(*df.columns, F.when(same, F.col("_written")).alias(out))
+
+
 def with_content_hash(df: DataFrame, body: str = "body", out: str = "data_hash") -> DataFrame:
     """Add the content hash of a body column (NULL for a NULL body) and a JSON-parse flag.
 
@@ -35,11 +67,12 @@ def with_content_hash(df: DataFrame, body: str = "body", out: str = "data_hash")
     text then, over the raw text otherwise.
     """
     use_last_wins_members(df.sparkSession)
-    hashed = df.withColumn("_canonical", canonical_json(F.col(body)))
+    usual = F.col("_usual")
+    hashed = with_usual_text(df, body, "_usual").withColumn("_canonical", F.when(usual.isNull(), canonical_json(F.col(body))))
     return (hashed
-            .withColumns({out: hash_of(F.col("_canonical"), F.col(body)),
-                          "is_json": F.col("_canonical").isNotNull()})
-            .drop("_canonical"))
+            .withColumns({out: F.when(usual.isNotNull(), F.sha2(usual, 256)).otherwise(hash_of(F.col("_canonical"), F.col(body))),
+                          "is_json": usual.isNotNull() | F.col("_canonical").isNotNull()})
+            .drop("_usual", "_canonical"))
 
 
 def payload_hashes(responses: DataFrame) -> DataFrame:
@@ -74,6 +107,47 @@ def is_json_object(body: Column) -> Column:
     return looks_like_object(body) & parsed_json(body).isNotNull()
 
 
+def _read_once(df: DataFrame, body: str) -> DataFrame:
+    """Add ``_documents``, whose only element is the parsed body where ``_fits``.
+
+    A body fits if it is one JSON object and every part that the schema knows has its type.
+    """
+    # Inside a list, text after the body is an error or a second element (see ``parsed_json``).
+    listed = F.from_json(F.concat(F.lit('{"v":['), F.col(body), F.lit("]}")), f"struct<v: array<struct<{DOCUMENT_SCHEMA}>>, _broken: string>", READING)
+    # As a generator, so that the text is parsed once and not again for every field and filter.
+    read = df.select("*", F.inline(F.array(listed)).alias("_documents", "_broken"))
+    fits = F.col("_broken").isNull() & (F.size("_documents") == 1) & ~F.contains(F.col(body), F.lit("]"))
+    return read.withColumn("_fits", F.coalesce(fits, F.lit(False)))
+
+
+def entry_texts(df: DataFrame, body: str = "body", json_flag: str | None = None) -> DataFrame:
+    """One row per entry of the body's daily series, for bodies that are JSON objects.
+
+    Keeps the input columns and adds symbol, date_text, entry_pos and the texts of the prices and
+    the volume. Bodies are read in one pass. Only where that finds a part that does not fit is
+    each entry read by itself, so that one odd entry cannot void the series.
+    """
+    keep = [c for c in df.columns if c not in (body, json_flag)]
+    text = F.col(body)
+    with last_wins_members(df.sparkSession):
+        objects = _read_once(df.where(looks_like_object(text)), body).where(F.col("_fits") | (F.col(json_flag) if json_flag else is_json_object(text)))
+    single = _parsed(text)
+    by_entry = F.transform_values(single.getField(SERIES), lambda _, entry: F.from_json(entry, BAR_SCHEMA))
+    document = F.col("_documents")[0]
+    series = objects.select(
+        *keep, F.when(F.col("_fits"), document.getField(META)).otherwise(single.getField(META)).getField("2. Symbol").alias("symbol"),
+        F.when(F.col("_fits"), document.getField(SERIES)).otherwise(by_entry).alias("_series"))
+    entries = series.select(*keep, "symbol", F.posexplode("_series").alias("_pos", "date_text", "_entry"))
+    return entries.select(*keep, "symbol", "date_text", (F.col("_pos") + 1).cast("int").alias("entry_pos"),
+                          *(F.col("_entry").getField(f).alias(c) for f, c in zip(BAR_FIELDS, ENTRY_VALUES)))
+
+
+def typed_entries(entries: DataFrame) -> DataFrame:
+    """Entries with their date (strict yyyy-mm-dd), prices and volume read from the texts."""
+    return entries.withColumns({"date": parse_iso_date(F.col("date_text")), **{c: parse_decimal(F.col(c)) for c in PRICE_COLUMNS},
+                                "trade_volume": parse_whole_number(F.col("trade_volume"))})
+
+
 def explode_entries(df: DataFrame, body: str = "body", json_flag: str | None = None) -> DataFrame:
     """One row per entry of the body's daily series, for bodies that are JSON objects.
 
@@ -82,30 +156,8 @@ def explode_entries(df: DataFrame, body: str = "body", json_flag: str | None = N
     the four prices and trade_volume. A repeated date gives one row per occurrence; an
     entry whose value is not an object (null included) has NULL prices and volume.
     """
-    if json_flag is not None:
-        objects = df.where(looks_like_object(F.col(body)) & F.col(json_flag))
-    else:
-        with last_wins_members(df.sparkSession):
-            objects = df.where(is_json_object(F.col(body)))
     keep = [c for c in df.columns if c not in (body, json_flag)]
-
-    def parsed(text: str, schema: str, *names: str) -> Column:
-        # As a generator, so that the text is parsed once and not again for every field and filter.
-        return F.inline(F.array(F.from_json(text, schema))).alias(*names)
-
-    series = objects.select(*keep, parsed(body, PAYLOAD_SCHEMA, "_meta", "_series"))
-    entries = series.select(*keep, F.col("_meta").getField("2. Symbol").alias("symbol"), F.posexplode("_series").alias("_pos", "date_text", "_entry"))
-    prices = ("open_price", "high_price", "low_price", "close_price")
-    bars = entries.select(*keep, "symbol", "date_text", "_pos", parsed("_entry", BAR_SCHEMA, *prices, "trade_volume"))
-    return bars.select(
-        *keep,
-        "symbol",
-        "date_text",
-        parse_iso_date(F.col("date_text")).alias("date"),
-        (F.col("_pos") + 1).cast("int").alias("entry_pos"),
-        *(parse_decimal(F.col(c)).alias(c) for c in prices),
-        parse_whole_number(F.col("trade_volume")).alias("trade_volume"),
-    )
+    return typed_entries(entry_texts(df, body, json_flag)).select(*keep, "symbol", "date_text", "date", "entry_pos", *ENTRY_VALUES)
 
 
 def parse_bars(responses: DataFrame) -> DataFrame:
@@ -116,6 +168,12 @@ def parse_bars(responses: DataFrame) -> DataFrame:
         "open_price", "high_price", "low_price", "close_price", "trade_volume")
 
 
+def _payload_rows(payloads: DataFrame) -> tuple[DataFrame, str | None]:
+    flag = "is_json" if "is_json" in payloads.columns else None
+    return payloads.select(F.col("response_id").alias("payload_id"), F.col("fetched_at").alias("payload_time"), "body",
+                           *([flag] if flag else [])), flag
+
+
 def payload_bars(payloads: DataFrame) -> DataFrame:
     """Bars of first-delivery bodies, with the payload's time and id.
 
@@ -123,13 +181,24 @@ def payload_bars(payloads: DataFrame) -> DataFrame:
     output of ``first_deliveries`` or a staged payload table renamed to those columns).
     Only entries with a symbol and a valid date are kept.
     """
-    flag = ["is_json"] if "is_json" in payloads.columns else []
-    rows = payloads.select(F.col("response_id").alias("payload_id"),
-                           F.col("fetched_at").alias("payload_time"), "body", *flag)
-    return (explode_entries(rows, json_flag="is_json" if flag else None)
+    rows, flag = _payload_rows(payloads)
+    return (explode_entries(rows, json_flag=flag)
             .where(F.col("symbol").isNotNull() & F.col("date").isNotNull()))
 
 
+def latest_payload_versions(payloads: DataFrame) -> DataFrame:
+    """``latest_versions`` of the payloads' bars.
+
+    A bar comes again with every delivery that reaches back to it, so the latest is chosen
+    among the texts, and only its own are read as date and numbers.
+    """
+    rows, flag = _payload_rows(payloads)
+    best = (entry_texts(rows, json_flag=flag).where(F.col("symbol").isNotNull()).groupBy("symbol", "date_text")
+            .agg(F.max(F.struct("payload_time", "payload_id", "entry_pos", F.col("date_text").alias("day"), *ENTRY_VALUES)).alias("b")))
+    return (typed_entries(best.select("symbol", "b.*").withColumnRenamed("day", "date_text")).where(F.col("date").isNotNull())
+            .select("symbol", "date", "payload_time", F.col("payload_id").alias("source_response_id"), "entry_pos", *ENTRY_VALUES))
+
+
 def latest_versions(bars: DataFrame) -> DataFrame:
     """Keep, per (symbol, date), the bar of the latest payload, then the later entry.
 
@@ -148,13 +217,17 @@ def latest_versions(bars: DataFrame) -> DataFrame:
 
 def latest_from_payload_bars(bars: DataFrame) -> DataFrame:
     """The values of ``latest_versions`` and the response that each bar came from."""
-    return latest_versions(bars).select("symbol", "date", "open_price", "high_price", "low_price", "close_price",
-                                        "trade_volume", "source_response_id")
+    return latest_versions(bars).select("symbol", "date", *ENTRY_VALUES, "source_response_id")
+
+
+def latest_of_payloads(payloads: DataFrame) -> DataFrame:
+    """The values of ``latest_payload_versions`` and the response that each bar came from."""
+    return latest_payload_versions(payloads).select("symbol", "date", *ENTRY_VALUES, "source_response_id")
 
 
 def latest_bars(responses: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the latest delivered version."""
-    return latest_from_payload_bars(payload_bars(first_deliveries(responses)))
+    return latest_of_payloads(first_deliveries(responses))
 
 
 def staged_as_payloads(staged: DataFrame) -> DataFrame:

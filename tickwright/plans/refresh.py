@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.calendar import date_id
 from tickwright.operators.keys import assert_unique
 from tickwright.operators.loads import absent_from, new_dimension_rows, new_fact_rows, new_staged_payloads, new_stocks
-from tickwright.operators.payloads import (first_deliveries, latest_versions, parse_bars, payload_bars, reject_payloads,
-                                           staged_as_payloads)
+from tickwright.operators.payloads import first_deliveries, latest_payload_versions, parse_bars, reject_payloads, staged_as_payloads
 from tickwright.operators.profiles import profile_blend, reject_profiles
 from tickwright.operators.quality import reject_responses
 from tickwright.plans.kept_bars import KEPT_COLUMNS, first_changes, merged, numbered, recomputed, unchanged
@@ -171,13 +170,13 @@ def transform(store: TableStore, window: int = MOVING_AVERAGE_BARS, whole: bool
         return store.read_whole("landing")
     new_payloads = store.read_units("staged_payloads", pending["staged_payloads"])
     if kept is None:
-        bars = touched = latest_versions(payload_bars(staged_as_payloads(store.read("staged_payloads")))).checkpoint()
+        bars = touched = latest_payload_versions(staged_as_payloads(store.read("staged_payloads"))).checkpoint()
         changed = numbered(bars, window)
         store.overwrite("bars", changed.select(*KEPT_COLUMNS), version)
         landing = landing_rows(with_reason(changed, dimension))
     else:
         fresh = (kept.drop("position").limit(0) if new_payloads is None
-                 else latest_versions(payload_bars(staged_as_payloads(new_payloads))).checkpoint())
+                 else latest_payload_versions(staged_as_payloads(new_payloads)).checkpoint())
         stocks = store.read_units("staging_dimension", pending["staging_dimension"])
         stocks = (dimension.limit(0) if stocks is None else stocks).select("symbol")
         bars = merged(kept, fresh).checkpoint()

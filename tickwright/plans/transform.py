@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators.bars import enrich, with_keys
 from tickwright.operators.loads import landing_key
-from tickwright.operators.payloads import latest_from_payload_bars, payload_bars, staged_as_payloads
+from tickwright.operators.payloads import latest_of_payloads, staged_as_payloads
 from tickwright.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, MOVING_AVERAGE_BARS
 
 KEYED_COLUMNS = ("symbol", "date", "source_response_id", "stock_id", "date_id") + FACT_COLUMNS[3:]
@@ -21,7 +21,7 @@ KEYED_COLUMNS = ("symbol", "date", "source_response_id", "stock_id", "date_id")
 
 def latest_staged_bars(staged: DataFrame) -> DataFrame:
     """Latest bar per (symbol, date) over a staged payload table."""
-    return latest_from_payload_bars(payload_bars(staged_as_payloads(staged)))
+    return latest_of_payloads(staged_as_payloads(staged))
 
 
 def keyed_bars(latest: DataFrame, dimension: DataFrame, window: int = MOVING_AVERAGE_BARS,

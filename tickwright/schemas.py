@@ -15,6 +15,9 @@ PAYLOAD_SCHEMA = (
     "`Time Series (Daily)`: map<string, string>>"
 )
 BAR_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in BAR_FIELDS) + ">"
+# The members of a document whose entries are all objects. Names are in order, as in canonical JSON.
+DOCUMENT_SCHEMA = (f"`{META}`: struct<" + ", ".join(f"`{f}`: string" for f in META_FIELDS) + ">, "
+                   f"`{SERIES}`: map<string, {BAR_SCHEMA}>")
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 
