@@ -25,7 +25,7 @@ from tickwright.operators.profiles import profile_blend
 from tickwright.plans.refresh import payload_symbols
 from tickwright.plans.state import TableStore
 from tickwright.plans.transform import keyed_bars, landing_with_symbol
-from tickwright.schemas import FACT_COLUMNS, STAGED_PAYLOAD_COLUMNS
+from tickwright.schemas import BAR_COLUMNS, FACT_COLUMNS, STAGED_PAYLOAD_COLUMNS
 
 
 def batch_label(epoch_id: int) -> str:
@@ -76,10 +76,14 @@ def touched_symbols(store: TableStore, label: str) -> DataFrame:
 
 
 def touched_history(store: TableStore, touched: DataFrame) -> DataFrame:
-    """Bars of every staged payload of the touched symbols (only those bodies are parsed)."""
+    """Latest bars over every staged payload of the touched symbols (only those bodies are parsed)."""
     hashes = store.read("payload_symbols").join(touched, "symbol", "left_semi").select("data_hash").distinct()
     payloads = staged_view(store).join(hashes, "data_hash", "left_semi")
-    return pl.payload_bars(pl.staged_as_payloads(payloads))
+    return _latest_staged(payloads)
+
+
+def _latest_staged(payloads: DataFrame) -> DataFrame:
+    return pl.latest_payload_versions(pl.staged_as_payloads(payloads)).withColumnRenamed("source_response_id", "payload_id")
 
 
 def touched_latest(store: TableStore, touched: DataFrame, epoch_id: int) -> DataFrame:
@@ -92,7 +96,7 @@ def touched_latest(store: TableStore, touched: DataFrame, epoch_id: int) -> Data
     label = batch_label(epoch_id)
     order = ["payload_time", "payload_id", "entry_pos"]
     columns = ["symbol", "date", *order, "open_price", "high_price", "low_price", "close_price", "trade_volume"]
-    bars = pl.payload_bars(pl.staged_as_payloads(store.read_unit("staged_log", label))).select(*columns)
+    bars = _latest_staged(store.read_unit("staged_log", label)).select(*columns)
     known = store.read("latest_log", exclude=label)
     if known is not None:
         earlier = store.read("payload_symbols", exclude=label).select("data_hash")
@@ -126,7 +130,7 @@ def latest_batch(store: TableStore, price: DataFrame, epoch_id: int) -> None:
 
 
 def latest_view(store: TableStore) -> DataFrame:
-    return symbol_latest(store.read("latest_log")).drop("payload_time", "entry_pos")
+    return symbol_latest(store.read("latest_log")).select(*BAR_COLUMNS, "source_response_id")
 
 
 def refresh_batch(store: TableStore, batch: DataFrame, epoch_id: int) -> None:
