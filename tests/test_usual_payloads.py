@@ -42,6 +42,21 @@ def test_usual_text_is_the_canonical_text(spark):
     assert len({r.data_hash for r in got[:3]}) == 1
 
 
+def test_text_is_canonical_wherever_the_series_and_its_text_stand(spark):
+    use_last_wins_members(spark)
+    names = ["2024-01-03", "2024-01-03 b", "2024-01-03!", "2024", ""]
+    series = {name: BAR for name in names}
+    inner = json.dumps(series, separators=(",", ":"))[1:-1]
+    bodies = [_body(series), _body({}), _body(series, {**META, "2. Symbol": ': , "'.replace('"', "'")}), _body(series, {"2. Symbol": ": x"}), _body(series, None),
+              _body(series, more=series), _body(series, {**META, "1. Information": 5, "": " "}), _body({**series, "a": {"1. open": "1"}}), {"Time Series (Daily)": series}]
+    texts = [json.dumps(b, separators=s) for b in bodies for s in ((",", ":"), (", ", ": "))] + [f'{{"Time Series (Daily)":{{{inner},{inner}}}}}']
+    rows = pl.with_content_hash(pl.with_usual_text(_texts(spark, texts), "body", "usual"))
+    got = rows.withColumns({"canonical": canonical_json(F.col("body")), "slow": content_hash(F.col("body"))}).orderBy("response_id").collect()
+    assert all(r.usual in (None, r.canonical) and r.data_hash == r.slow for r in got)
+    assert [r.usual is not None for r in got[:4]] == [True] * 4
+    assert all(a.data_hash == b.data_hash for a, b in zip(got[:-1:2], got[1:-1:2]))
+
+
 def test_one_odd_entry_does_not_void_the_series(spark):
     odd = [None, "text", "", 5, ["a"], [], {}, {"1. open": 3, "2. high": {"a": 1}}]
     bodies = [json.dumps(_body({"2024-01-03": BAR, "2024-01-02": entry, "2024-01-01": BAR})) for entry in odd]

@@ -32,32 +32,44 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def _without(text: str, character: str) -> Column:
-    return F.replace(F.col(text), F.lit(character), F.lit(""))
+def _without(text: Column, character: str) -> Column:
+    return F.replace(text, F.lit(character), F.lit(""))
+
+
+def _entry_text(key: Column, entry: Column) -> Column:
+    """An entry of the series as canonical JSON writes it, NULL where a value is missing."""
+    values = [part for f in BAR_FIELDS for part in (F.lit(f'"{f}":"'), entry.getField(f), F.lit('",'))]
+    bar = F.concat(F.lit('"'), key, F.lit('":{'), *values[:-1], F.lit('"}'))
+    return F.when(entry.isNull(), F.concat(F.lit('"'), key, F.lit('":null'))).otherwise(bar)
 
 
 def with_usual_text(df: DataFrame, body: str, out: str) -> DataFrame:
     """Add the canonical text of bodies that have the vendor's usual form, NULL for all others.
 
     Such a body is an object with a header and a daily series, all of whose leaves are strings
-    without escapes. Its text is written from the parsed fields, several times faster than
-    ``canonical_json`` writes the same text. A body with anything else in it shows by its length:
-    what the schema does not know is missing from the written text, and a leaf that is no string
-    gains quotes there. Blanks do not count.
+    without escapes. Its text is put together from the parsed fields, several times faster than
+    ``canonical_json`` writes the same text. The series must stand in the body just as its entries
+    are written, but for blanks between them. What is left of the body is short. Anything else in
+    it shows by its length: what the schema does not know is missing from the written header, and
+    a leaf that is no string gains quotes there. Blanks do not count.
     """
     text, document, entries = F.col(body), F.col("_document"), F.col("_entries")
     read = df.withColumn("_document", F.from_json(text, f"struct<{DOCUMENT_SCHEMA}, _broken: string>", READING))
-    # Canonical JSON sorts names by UTF-16 code units, which is the order of the bytes in ASCII texts.
     plain = document["_broken"].isNull() & (F.octet_length(text) == F.length(text)) & ~F.contains(text, F.lit("\\"))
-    read = read.withColumn("_entries", F.when(plain, F.sort_array(F.map_entries(document[SERIES]))))
+    listed = F.transform(F.map_entries(document[SERIES]), lambda e: F.struct(e["key"].alias("key"), _entry_text(e["key"], e["value"]).alias("text")))
+    close = F.replace(F.replace(text, F.lit('": '), F.lit('":')), F.lit(', "'), F.lit(',"'))
+    read = read.withColumns({"_entries": F.when(plain, listed), "_close": F.when(F.contains(text, F.lit('": ')), close).otherwise(text),
+                             "_header": F.to_json(F.struct(document[META].alias(META), F.create_map().cast("map<string, string>").alias(SERIES)))})
     once = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-    written = F.to_json(F.struct(document[META].alias(META), F.map_from_entries(entries).alias(SERIES)))
-    compared = (read.withColumn("_written", F.when(once, written))
-                .withColumns({"_bare_text": _without(body, '"'), "_bare_written": _without("_written", '"')}))
-    quotes = F.length(text) - F.length("_bare_text") == F.length("_written") - F.length("_bare_written")
-    others = F.length(_without("_bare_text", " ")) == F.length(_without("_bare_written", " "))
-    same = quotes & others & ~F.contains("_written", F.lit("\\"))
-    return compared.select(*df.columns, F.when(same, F.col("_written")).alias(out))
+    read = read.withColumn("_series", F.when(once, F.array_join(entries["text"], ",")))
+    read = read.withColumn("_rest", F.when(F.contains("_close", F.col("_series")), F.replace("_close", F.col("_series"), F.lit(""))))
+    rest, header = F.col("_rest"), F.col("_header")
+    quotes = F.length(rest) - F.length(_without(rest, '"')) == F.length(header) - F.length(_without(header, '"'))
+    others = F.length(_without(rest, " ")) == F.length(_without(header, " "))
+    # Canonical JSON sorts names by UTF-16 code units, which is the order of the bytes in ASCII texts.
+    in_order = F.array_join(F.sort_array(entries)["text"], ",")
+    written = F.concat(F.substr(header, F.lit(1), F.length(header) - 2), in_order, F.lit("}}"))
+    return read.select(*df.columns, F.when(quotes & others & ~F.contains(header, F.lit("\\")), written).alias(out))
 
 
 def with_content_hash(df: DataFrame, body: str = "body", out: str = "data_hash") -> DataFrame:
