@@ -57,6 +57,29 @@ def test_text_is_canonical_wherever_the_series_and_its_text_stand(spark):
     assert all(a.data_hash == b.data_hash for a, b in zip(got[:-1:2], got[1:-1:2]))
 
 
+def test_text_of_plain_series_is_canonical(spark):
+    use_last_wins_members(spark)
+    days = {"2024-01-03": BAR, "2024-01-02": {**BAR, "1. open": "1,234.50", "4. close": ""}, "2024-01-01": None}
+    body = _body(days)
+    plain = [json.dumps(b, ensure_ascii=False, separators=s) for b in (body, dict(reversed(body.items())), _body(days, note=["é", 5]), {"data": body})
+             for s in ((",", ":"), (", ", ": "))]
+    text, short = json.dumps(body), json.dumps(body, separators=(",", ":"))
+    inner = json.dumps(days, separators=(",", ":"))
+    twice = [f'{{"Time Series (Daily)":{inner},"Time Series (Daily)"{more}}}' for more in (":{}", " :{}", f":{inner}", ':{"a":"1"}')]
+    twice += [f'{{"Time Series (Daily)":{{}},"Time Series \\u0028Daily)":{inner}}}', text.replace("01-02", "01-03"), short.replace("01-01", "01-03")]
+    values = [": 5", ":5", "5, ", "5,", "é", "\n", "a}", 'a"', "\\", 5, None, {}]
+    odd = [json.dumps(_body({**days, "2024-01-02": {**BAR, field: v}}), ensure_ascii=False) for v in values for field in ("1. open", "5. volume")]
+    odd += [json.dumps(_body(days, {**META, "2. Symbol": v}), ensure_ascii=False) for v in (*values[:4], 1e30)]
+    odd += [json.dumps(_body({**days, v: BAR}), ensure_ascii=False) for v in (": 24-01-02", "2024-01-, ", "2024-01-é2", "2024")]
+    broken = [text[:-1], text[:-2], text + "]", text + " 1", text.replace("Compact", "Com\tpact"), text.replace("1.25", "1.\t5"), text.replace("null", "nul"), inner]
+    rows = pl.with_plain_series_text(_texts(spark, plain + twice + odd + broken), "body", "plain")
+    got = (pl.with_content_hash(rows).withColumns({"canonical": canonical_json(F.col("body")), "slow": content_hash(F.col("body"))})
+           .orderBy("response_id").collect())
+    assert [r.body for r in got if r.plain is not None and r.plain != r.canonical or r.data_hash != r.slow or r.is_json != (r.canonical is not None)] == []
+    assert all(r.plain is not None for r in got[:len(plain)])
+    assert len({r.data_hash for r in got[:4]}) == 1
+
+
 def test_one_odd_entry_does_not_void_the_series(spark):
     odd = [None, "text", "", 5, ["a"], [], {}, {"1. open": 3, "2. high": {"a": 1}}]
     bodies = [json.dumps(_body({"2024-01-03": BAR, "2024-01-02": entry, "2024-01-01": BAR})) for entry in odd]

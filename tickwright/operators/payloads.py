@@ -18,7 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.json import canonical_json, hash_of, last_wins_members, looks_like_object, parsed_json, use_last_wins_members
+from tickwright.functions.json import (
+    ODD_NUMBER,
+    canonical_json,
+    hash_of,
+    last_wins_members,
+    looks_like_object,
+    parsed_json,
+    use_last_wins_members,
+)
 from tickwright.functions.text import parse_decimal, parse_iso_date, parse_whole_number
 from tickwright.schemas import BAR_FIELDS, BAR_SCHEMA, DOCUMENT_SCHEMA, META, PAYLOAD_SCHEMA, PRICE_COLUMNS, SERIES
 
@@ -26,6 +34,15 @@ from tickwright.schemas import BAR_FIELDS, BAR_SCHEMA, DOCUMENT_SCHEMA, META, PA
 READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 ENTRY_VALUES = (*PRICE_COLUMNS, "trade_volume")
 
+# An entry of the series as canonical JSON writes it: a date of ten characters and a bar of plain
+# texts, or null. Plain texts have no colon and no closing comma, so that dropping the blanks
+# beside quotes cannot have changed them. Characters are listed singly, which matches faster.
+PLAIN = '[^"\\\\:}' + "".join(map(chr, range(32))) + "]"
+PLAIN_BAR = ",".join(f'"{f.replace(".", "[.]")}":"{PLAIN}*+(?<!,)"' for f in BAR_FIELDS)
+PLAIN_ENTRY = rf'"{PLAIN}{{10}}(?<!,)":(?:null|\{{{PLAIN_BAR}\}})'
+# A text, in JSON without blanks, that begins with a colon or ends with a comma.
+CHANGED_TEXT = r'[{\[:,]":|,"[}\],:]'
+
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; replayed copies carry identical values."""
@@ -36,6 +53,34 @@ def _without(text: Column, character: str) -> Column:
     return F.replace(text, F.lit(character), F.lit(""))
 
 
+def _without_blanks(text: Column) -> Column:
+    """A JSON text without the blanks that common writers put after colons and commas."""
+    close = F.replace(F.replace(text, F.lit('": '), F.lit('":')), F.lit(', "'), F.lit(',"'))
+    return F.when(F.contains(text, F.lit('": ')), close).otherwise(text)
+
+
+def with_plain_series_text(df: DataFrame, body: str, out: str) -> DataFrame:
+    """Add the canonical text of bodies whose daily series has only plain entries, NULL for all others.
+
+    The entries are cut out of the text by their pattern and sorted as texts; only the short
+    rest of the body is parsed.
+    """
+    name, series = f'"{SERIES}"', F.col("_series")
+    empty, whole = F.lit(name + ":{}"), F.concat(F.lit(name + ":{"), series, F.lit("}"))
+    cut = (df.withColumn("_close", _without_blanks(F.col(body)))
+           .withColumn("_entries", F.regexp_extract_all("_close", F.lit(PLAIN_ENTRY), F.lit(0)))
+           .withColumns({"_series": F.array_join("_entries", ","), "_sorted": F.array_join(F.sort_array("_entries"), ",")})
+           .withColumn("_rest", F.when(series != "", F.replace("_close", whole, empty))))
+    rest, header = F.col("_rest"), F.col("_header")
+    dates = F.transform("_entries", lambda entry: F.substring(entry, 1, 12))
+    # Texts outside ASCII are left out because canonical JSON sorts names by UTF-16 code units.
+    once = ((F.octet_length("_close") - F.octet_length(rest) == F.octet_length(series)) & (F.octet_length(series) == F.length(series))
+            & (F.octet_length(rest) - F.octet_length(_without(rest, name)) == len(name)) & (F.size(F.array_distinct(dates)) == F.size("_entries")))
+    cut = cut.withColumn("_header", F.when(once & ~F.contains(rest, F.lit("\\")) & ~rest.rlike(ODD_NUMBER), canonical_json(rest)))
+    written = F.replace(header, empty, F.concat(F.lit(name + ":{"), F.col("_sorted"), F.lit("}")))
+    return cut.select(*df.columns, F.when(~header.rlike(CHANGED_TEXT), written).alias(out))
+
+
 def _entry_text(key: Column, entry: Column) -> Column:
     """An entry of the series as canonical JSON writes it, NULL where a value is missing."""
     values = [part for f in BAR_FIELDS for part in (F.lit(f'"{f}":"'), entry.getField(f), F.lit('",'))]
@@ -57,8 +102,7 @@ def with_usual_text(df: DataFrame, body: str, out: str) -> DataFrame:
     read = df.withColumn("_document", F.from_json(text, f"struct<{DOCUMENT_SCHEMA}, _broken: string>", READING))
     plain = document["_broken"].isNull() & (F.octet_length(text) == F.length(text)) & ~F.contains(text, F.lit("\\"))
     listed = F.transform(F.map_entries(document[SERIES]), lambda e: F.struct(e["key"].alias("key"), _entry_text(e["key"], e["value"]).alias("text")))
-    close = F.replace(F.replace(text, F.lit('": '), F.lit('":')), F.lit(', "'), F.lit(',"'))
-    read = read.withColumns({"_entries": F.when(plain, listed), "_close": F.when(F.contains(text, F.lit('": ')), close).otherwise(text),
+    read = read.withColumns({"_entries": F.when(plain, listed), "_close": _without_blanks(text),
                              "_header": F.to_json(F.struct(document[META].alias(META), F.create_map().cast("map<string, string>").alias(SERIES)))})
     once = F.size(F.array_distinct(entries["key"])) == F.size(entries)
     read = read.withColumn("_series", F.when(once, F.array_join(entries["text"], ",")))
@@ -79,12 +123,13 @@ def with_content_hash(df: DataFrame, body: str = "body", out: str = "data_hash")
     text then, over the raw text otherwise.
     """
     use_last_wins_members(df.sparkSession)
-    usual = F.col("_usual")
-    hashed = with_usual_text(df, body, "_usual").withColumn("_canonical", F.when(usual.isNull(), canonical_json(F.col(body))))
+    usual = F.coalesce("_plain", "_usual")
+    hashed = with_plain_series_text(df, body, "_plain").withColumn("_other", F.when(F.col("_plain").isNull(), F.col(body)))
+    hashed = with_usual_text(hashed, "_other", "_usual").withColumn("_canonical", F.when(usual.isNull(), canonical_json(F.col(body))))
     return (hashed
             .withColumns({out: F.when(usual.isNotNull(), F.sha2(usual, 256)).otherwise(hash_of(F.col("_canonical"), F.col(body))),
                           "is_json": usual.isNotNull() | F.col("_canonical").isNotNull()})
-            .drop("_usual", "_canonical"))
+            .drop("_plain", "_other", "_usual", "_canonical"))
 
 
 def payload_hashes(responses: DataFrame) -> DataFrame:
