@@ -80,6 +80,17 @@ def test_text_of_plain_series_is_canonical(spark):
     assert len({r.data_hash for r in got[:4]}) == 1
 
 
+def test_texts_beside_a_plain_series_stay_as_they_are(spark):
+    use_last_wins_members(spark)
+    days = {"2024-01-03": {**BAR, "1. open": "1,5 é", "2. high": "{null"}, "2024-01-02": None, "2024-01-04": {**BAR, "5. volume": ","}}
+    headers = [{**META, "2. Symbol": text} for text in (": X", ":X", "X, ", "X,", ":{null}", ":null", "é", "\x7f", "")] + [None, {"b": [1, -2, None, True], "a": {}}]
+    texts = [json.dumps(_body(days, header), ensure_ascii=False, separators=s) for header in headers for s in ((",", ":"), (", ", ": "))]
+    rows = pl.with_content_hash(pl.with_plain_series_text(_texts(spark, texts), "body", "plain"))
+    got = rows.withColumns({"canonical": canonical_json(F.col("body")), "slow": content_hash(F.col("body"))}).orderBy("response_id").collect()
+    assert [r.body for r in got if r.plain is None or r.plain != r.canonical or r.data_hash != r.slow] == []
+    assert len({r.data_hash for r in got}) == len(headers)
+
+
 def test_one_odd_entry_does_not_void_the_series(spark):
     odd = [None, "text", "", 5, ["a"], [], {}, {"1. open": 3, "2. high": {"a": 1}}]
     bodies = [json.dumps(_body({"2024-01-03": BAR, "2024-01-02": entry, "2024-01-01": BAR})) for entry in odd]

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.json import (
-    ODD_NUMBER,
     canonical_json,
     hash_of,
     last_wins_members,
@@ -27,6 +26,7 @@ from tickwright.functions.json import (
     parsed_json,
     use_last_wins_members,
 )
+from tickwright.functions.series_text import plain_canonical_text
 from tickwright.functions.text import parse_decimal, parse_iso_date, parse_whole_number
 from tickwright.schemas import BAR_FIELDS, BAR_SCHEMA, DOCUMENT_SCHEMA, META, PAYLOAD_SCHEMA, PRICE_COLUMNS, SERIES
 
@@ -34,15 +34,6 @@ from tickwright.schemas import BAR_FIELDS, BAR_SCHEMA, DOCUMENT_SCHEMA, META, PA
 READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 ENTRY_VALUES = (*PRICE_COLUMNS, "trade_volume")
 
-# An entry of the series as canonical JSON writes it: a date of ten characters and a bar of plain
-# texts, or null. Plain texts have no colon and no closing comma, so that dropping the blanks
-# beside quotes cannot have changed them. Characters are listed singly, which matches faster.
-PLAIN = '[^"\\\\:}' + "".join(map(chr, range(32))) + "]"
-PLAIN_BAR = ",".join(f'"{f.replace(".", "[.]")}":"{PLAIN}*+(?<!,)"' for f in BAR_FIELDS)
-PLAIN_ENTRY = rf'"{PLAIN}{{10}}(?<!,)":(?:null|\{{{PLAIN_BAR}\}})'
-# A text, in JSON without blanks, that begins with a colon or ends with a comma.
-CHANGED_TEXT = r'[{\[:,]":|,"[}\],:]'
-
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; replayed copies carry identical values."""
@@ -60,25 +51,8 @@ def _without_blanks(text: Column) -> Column:
 
 
 def with_plain_series_text(df: DataFrame, body: str, out: str) -> DataFrame:
-    """Add the canonical text of bodies whose daily series has only plain entries, NULL for all others.
-
-    The entries are cut out of the text by their pattern and sorted as texts; only the short
-    rest of the body is parsed.
-    """
-    name, series = f'"{SERIES}"', F.col("_series")
-    empty, whole = F.lit(name + ":{}"), F.concat(F.lit(name + ":{"), series, F.lit("}"))
-    cut = (df.withColumn("_close", _without_blanks(F.col(body)))
-           .withColumn("_entries", F.regexp_extract_all("_close", F.lit(PLAIN_ENTRY), F.lit(0)))
-           .withColumns({"_series": F.array_join("_entries", ","), "_sorted": F.array_join(F.sort_array("_entries"), ",")})
-           .withColumn("_rest", F.when(series != "", F.replace("_close", whole, empty))))
-    rest, header = F.col("_rest"), F.col("_header")
-    dates = F.transform("_entries", lambda entry: F.substring(entry, 1, 12))
-    # Texts outside ASCII are left out because canonical JSON sorts names by UTF-16 code units.
-    once = ((F.octet_length("_close") - F.octet_length(rest) == F.octet_length(series)) & (F.octet_length(series) == F.length(series))
-            & (F.octet_length(rest) - F.octet_length(_without(rest, name)) == len(name)) & (F.size(F.array_distinct(dates)) == F.size("_entries")))
-    cut = cut.withColumn("_header", F.when(once & ~F.contains(rest, F.lit("\\")) & ~rest.rlike(ODD_NUMBER), canonical_json(rest)))
-    written = F.replace(header, empty, F.concat(F.lit(name + ":{"), F.col("_sorted"), F.lit("}")))
-    return cut.select(*df.columns, F.when(~header.rlike(CHANGED_TEXT), written).alias(out))
+    """Add the canonical text of bodies whose daily series has only plain entries, NULL for all others."""
+    return df.withColumn(out, plain_canonical_text(F.col(body)))
 
 
 def _entry_text(key: Column, entry: Column) -> Column:
